@@ -101,9 +101,11 @@ def parse_kv_sparse(lines: DataFrame, columns: list[str], text: str = "value",
     entries = F.transform(pairs, lambda p: F.struct(
         F.lower(F.trim(F.substring_index(p, kv_sep, 1))).alias("k"),
         F.lower(F.trim(F.regexp_extract(p, value_pattern, 1))).alias("v")))
-    return lines.select(*[
-        F.try_element_at(F.filter(entries, lambda e, c=c: e["k"] == F.lit(c)), F.lit(-1))["v"].alias(c)
-        for c in columns])
+    def last_value(name: str) -> Column:
+        matching = F.filter(entries, lambda e: e["k"] == F.lit(name))
+        return F.try_element_at(matching, F.lit(-1))["v"].alias(name)
+
+    return lines.select(*[last_value(c) for c in columns])
 
 
 def parse_records(lines: DataFrame, schema: StructType, text: str = "value", sep: str = ",",
