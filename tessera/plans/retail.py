@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import MONEY, cents, concat_text, date_prefix, money_sum
 from tessera.operators import aggregates as agg
 from tessera.operators import relational as rel
+from tessera.operators import scans
 from tessera.operators import windows as win
 from tessera.session import output_path
 from tessera.sources.files import write_csv, write_parquet
@@ -415,24 +416,36 @@ def returning_customer_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
-    """Per valid order with lines, the customer's cumulative spend by day (ties shared) and by order."""
+    """Per valid order with lines, the customer's cumulative spend by day (ties shared) and by order.
+
+    Both running sums are range-partitioned scans, so a customer with a large share
+    of the orders does not end up in a single task.
+    """
     o = valid(orders(spark, root)).select("order_id", "order_customer_id", "order_day")
-    per_order = order_totals(lines(spark, root)).join(o, "order_id")
-    by_day = Window.partitionBy("order_customer_id").orderBy("order_day")
-    by_order = (Window.partitionBy("order_customer_id").orderBy("order_day", "order_id")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_order.select("order_id", "order_customer_id", "order_day", "order_total",
-                            F.sum("order_total").over(by_day).cast(MONEY).alias("running_total_day"),
-                            F.sum("order_total").over(by_order).cast(MONEY).alias("running_total_order"))
+    per_order = order_totals(lines(spark, root)).join(o, "order_id").select(
+        "order_id", "order_customer_id", "order_day", "order_total")
+    by_order = scans.with_running_sum(
+        scans.range_layout(per_order, ["order_customer_id"], ["order_day", "order_id"]),
+        ["order_customer_id"], ["order_total"], suffix="_running")
+    daily = per_order.groupBy("order_customer_id", "order_day").agg(F.sum("order_total").cast(MONEY).alias("day_total"))
+    by_day = scans.with_running_sum(scans.range_layout(daily, ["order_customer_id"], ["order_day"]),
+                                    ["order_customer_id"], ["day_total"], suffix="_running")
+    by_day = scans.finish(by_day).select("order_customer_id", "order_day", "day_total_running")
+    return (scans.finish(by_order).join(by_day, ["order_customer_id", "order_day"])
+            .select("order_id", "order_customer_id", "order_day", "order_total",
+                    F.col("day_total_running").cast(MONEY).alias("running_total_day"),
+                    F.col("order_total_running").cast(MONEY).alias("running_total_order")))
 
 
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each order with the customer's previous and next order days and the gap in days."""
     o = orders(spark, root).select("order_id", "order_customer_id", "order_day")
-    w = Window.partitionBy("order_customer_id").orderBy("order_day", "order_id")
-    out = o.select("*", F.lag("order_day").over(w).alias("prev_order_day"),
-                   F.lead("order_day").over(w).alias("next_order_day"))
-    return out.withColumn("days_since_prev", F.datediff("order_day", "prev_order_day").cast("int"))
+    laid = scans.range_layout(o, ["order_customer_id"], ["order_day", "order_id"])
+    out = scans.with_lead(scans.with_lag(laid, ["order_customer_id"], ["order_day"]), ["order_customer_id"],
+                          ["order_day"])
+    return scans.finish(out).select(
+        "order_id", "order_customer_id", "order_day", F.col("prev_order_day"), F.col("next_order_day"),
+        F.datediff("order_day", "prev_order_day").cast("int").alias("days_since_prev"))
 
 
 def trailing_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
