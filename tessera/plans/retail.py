@@ -805,3 +805,34 @@ SELECT order_customer_id FROM {_ORDERS_SQL} o WHERE {_VALID} AND order_year = 20
 EXCEPT
 SELECT order_customer_id FROM {_ORDERS_SQL} o WHERE {_VALID} AND order_year = 2022
 """
+
+
+def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: purchases (order lines of existing orders, any status), distinct buyers,
+    exact revenue, and the most bought product by units (ties to the lowest id).
+
+    The top product is an uncorrelated scalar subquery over the per-product totals,
+    so the one-row result needs no join.
+    """
+    o = read_table(spark, root, "shop_orders", ["order_id", "order_customer_id"])
+    l = lines(spark, root)
+    joined = l.join(o, l.order_item_order_id == o.order_id)
+    per_product = joined.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
+        F.sum("order_item_quantity").cast("bigint").alias("units"))
+    best = F.struct(F.col("units"), (-F.col("product_id")).alias("_neg_id"))
+    top_id = per_product.select(F.max_by("product_id", best)).scalar()
+    top_units = per_product.select(F.max("units")).scalar()
+    return joined.agg(F.count(F.lit(1)).alias("purchases"), F.countDistinct("order_customer_id").alias("buyers"),
+                      F.sum("amount").cast(MONEY).alias("revenue")).select(
+        "purchases", "buyers", "revenue", top_id.alias("top_product_id"), top_units.alias("top_product_units"))
+
+
+PURCHASE_SUMMARY_SQL = f"""
+WITH j AS (SELECT l.*, o.order_customer_id FROM {_LINES_SQL} l JOIN shop_orders o ON l.order_item_order_id = o.order_id),
+p AS (SELECT order_item_product_id AS product_id, CAST(SUM(order_item_quantity) AS BIGINT) AS units FROM j GROUP BY 1)
+SELECT CAST(COUNT(*) AS BIGINT) AS purchases, CAST(COUNT(DISTINCT order_customer_id) AS BIGINT) AS buyers,
+       CAST(SUM(amount) AS DECIMAL(38,2)) AS revenue,
+       (SELECT product_id FROM p ORDER BY units DESC, product_id LIMIT 1) AS top_product_id,
+       (SELECT MAX(units) FROM p) AS top_product_units
+FROM j
+"""
