@@ -3,11 +3,22 @@
 
 Any streaming DataFrame with those columns works: a Kafka source (see
 :func:`kafka_feed`) or Parquet files arriving in a folder (:func:`file_feed`).
-Windows are by arrival time and aligned to the epoch. Aggregations run in
-complete mode and each micro-batch replaces the sink's contents, so a drained
-job leaves the final result and a replayed batch rewrites the same output.
-State (offsets and window counts) lives in the checkpoint folder, so a stopped
-job resumes where it left off without losing or repeating messages.
+Windows are by arrival time and aligned to the epoch.
+
+Two output modes:
+
+* default (``late_after=None``): complete mode, each micro-batch replaces the
+  sink with the whole result, so a drained replay leaves the final counts
+  including the newest windows;
+* ``late_after="10 minutes"`` (any interval): a watermark that far behind the
+  latest time seen; each window is emitted once, when the watermark passes its
+  end, into the folder of the micro-batch that finalised it, and its state is
+  then dropped. State stays bounded for a job that runs indefinitely, and rows
+  later than the watermark are not counted.
+
+Either way a replayed micro-batch rewrites the same output, and offsets and
+window state live in the checkpoint folder, so a stopped job resumes where it
+left off without losing or repeating messages.
 """
 
 from __future__ import annotations
@@ -69,20 +80,26 @@ def _drain(writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def _replace_each_batch(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def run_complete(agg: DataFrame, path: str, checkpoint: str,
-                 transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Drains a streaming aggregate in complete mode; each batch replaces ``path``
-    with the whole (optionally transformed) result."""
+                 transform: Callable[[DataFrame], DataFrame] | None = None, append: bool = False) -> None:
+    """Drains a streaming aggregate. In complete mode each batch replaces ``path`` with the
+    whole (optionally transformed) result; in append mode each batch writes the windows it
+    finalised under ``path/batch_id=<n>``, replacing only that folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(path)
-    _drain(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+        target = f"{path}/batch_id={batch_id}" if append else path
+        out.write.mode("overwrite").parquet(target)
+    mode = "append" if append else "complete"
+    _drain(agg.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
+
+
+def _read(spark: SparkSession, path: str, append: bool) -> DataFrame:
+    out = spark.read.parquet(path)
+    return out.drop("batch_id") if append else out
+
+
+def _late(df: DataFrame, ts: str, late_after: str | None) -> DataFrame:
+    return df.withWatermark(ts, late_after) if late_after else df
 
 
 def tumbling(ts: str, seconds: int):
@@ -120,80 +137,82 @@ def parse_tweets(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str
 
 
 def count_per_window(spark: SparkSession, feed: DataFrame, out: str, seconds: int = 5,
-                     checkpoint: str | None = None) -> DataFrame:
+                     checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Tweet-topic messages (decodable or not) per tumbling arrival window."""
-    t = feed.where(F.col("topic") == "tweets")
+    t = _late(feed.where(F.col("topic") == "tweets"), "arrival_ts", late_after)
     agg = t.groupBy(tumbling("arrival_ts", seconds).alias("window")).agg(F.count(F.lit(1)).alias("messages"))
-    run_complete(agg, out, _checkpoint(spark, "tweets_per_window", checkpoint), _flat_window)
-    return spark.read.parquet(out)
+    run_complete(agg, out, _checkpoint(spark, "tweets_per_window", checkpoint), _flat_window, bool(late_after))
+    return _read(spark, out, bool(late_after))
 
 
 def sliding_count(spark: SparkSession, feed: DataFrame, out: str, length: int = 60, slide: int = 5,
-                  checkpoint: str | None = None) -> DataFrame:
+                  checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Tweet-topic messages per sliding arrival window."""
-    t = feed.where(F.col("topic") == "tweets")
+    t = _late(feed.where(F.col("topic") == "tweets"), "arrival_ts", late_after)
     agg = t.groupBy(sliding("arrival_ts", length, slide).alias("window")).agg(F.count(F.lit(1)).alias("messages"))
-    run_complete(agg, out, _checkpoint(spark, "sliding_tweet_count", checkpoint), _flat_window)
-    return spark.read.parquet(out)
+    run_complete(agg, out, _checkpoint(spark, "sliding_tweet_count", checkpoint), _flat_window, bool(late_after))
+    return _read(spark, out, bool(late_after))
 
 
-def _author_counts(feed: DataFrame, window) -> DataFrame:
-    tweets = tweet_columns(decode_tweets(feed)).where(F.col("screen_name").isNotNull())
+def _author_counts(feed: DataFrame, window, late_after: str | None = None) -> DataFrame:
+    tweets = _late(tweet_columns(decode_tweets(feed)).where(F.col("screen_name").isNotNull()), "arrival_ts",
+                   late_after)
     return tweets.groupBy(window.alias("window"), "screen_name").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def author_counts_per_window(spark: SparkSession, feed: DataFrame, out: str, seconds: int = 5,
-                             checkpoint: str | None = None) -> DataFrame:
+                             checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Messages per author in each tumbling arrival window."""
-    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds)), out,
-                 _checkpoint(spark, "tweets_per_author_window", checkpoint), _flat_window)
-    return spark.read.parquet(out)
+    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds), late_after), out,
+                 _checkpoint(spark, "tweets_per_author_window", checkpoint), _flat_window, bool(late_after))
+    return _read(spark, out, bool(late_after))
 
 
 def top_authors_per_window(spark: SparkSession, feed: DataFrame, out: str, k: int = 5, seconds: int = 5,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """The ``k`` most active authors per window, ranked inside each micro-batch."""
     def rank(batch: DataFrame) -> DataFrame:
         flat = _flat_window(batch)
         w = Window.partitionBy("window_start").orderBy(F.col("messages").desc(), F.col("screen_name").asc())
         return (flat.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
                 .select("window_start", "position", "screen_name", "messages"))
-    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds)), out,
-                 _checkpoint(spark, "top_authors_per_window", checkpoint), rank)
-    return spark.read.parquet(out)
+    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds), late_after), out,
+                 _checkpoint(spark, "top_authors_per_window", checkpoint), rank, bool(late_after))
+    return _read(spark, out, bool(late_after))
 
 
 def flagged_authors_per_window(spark: SparkSession, feed: DataFrame, out: str, min_count: int = 1,
-                               prefix: str = "daily", seconds: int = 5, checkpoint: str | None = None) -> DataFrame:
+                               prefix: str = "daily", seconds: int = 5, checkpoint: str | None = None,
+                               late_after: str | None = None) -> DataFrame:
     """Authors seen more than ``min_count`` times in a window, or whose name starts with ``prefix`` (any case)."""
     def flag(batch: DataFrame) -> DataFrame:
         flat = _flat_window(batch).select(
             "window_start", "screen_name", "messages", (F.col("messages") > min_count).alias("repeat_flag"),
             F.lower("screen_name").startswith(prefix.lower()).alias("prefix_flag"))
         return flat.where(F.col("repeat_flag") | F.col("prefix_flag"))
-    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds)), out,
-                 _checkpoint(spark, "flagged_authors_per_window", checkpoint), flag)
-    return spark.read.parquet(out)
+    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds), late_after), out,
+                 _checkpoint(spark, "flagged_authors_per_window", checkpoint), flag, bool(late_after))
+    return _read(spark, out, bool(late_after))
 
 
 def words_per_window(spark: SparkSession, feed: DataFrame, out: str, seconds: int = 5,
-                     checkpoint: str | None = None) -> DataFrame:
+                     checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Raw single-space-separated words per tumbling window (no case folding)."""
-    tweets = tweet_columns(decode_tweets(feed)).where(F.col("text").isNotNull())
+    tweets = _late(tweet_columns(decode_tweets(feed)).where(F.col("text").isNotNull()), "arrival_ts", late_after)
     words = tweets.select("arrival_ts", F.explode(F.split("text", " ")).alias("word")).where(F.col("word") != "")
     agg = words.groupBy(tumbling("arrival_ts", seconds).alias("window"), "word").agg(
         F.count(F.lit(1)).alias("occurrences"))
     run_complete(agg, out, _checkpoint(spark, "tweet_words_per_window", checkpoint),
-                 lambda b: _flat_window(b).select("window_start", "word", "occurrences"))
-    return spark.read.parquet(out)
+                 lambda b: _flat_window(b).select("window_start", "word", "occurrences"), bool(late_after))
+    return _read(spark, out, bool(late_after))
 
 
 def sliding_author_counts(spark: SparkSession, feed: DataFrame, out: str, length: int = 60, slide: int = 5,
-                          checkpoint: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Rolling per-author counts over sliding windows; state survives restarts via the checkpoint."""
-    run_complete(_author_counts(feed, sliding("arrival_ts", length, slide)), out,
-                 _checkpoint(spark, "sliding_author_counts", checkpoint), _flat_window)
-    return spark.read.parquet(out)
+    run_complete(_author_counts(feed, sliding("arrival_ts", length, slide), late_after), out,
+                 _checkpoint(spark, "sliding_author_counts", checkpoint), _flat_window, bool(late_after))
+    return _read(spark, out, bool(late_after))
 
 
 def merged_counts(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str | None = None) -> DataFrame:
@@ -212,7 +231,7 @@ DEVICE_SCHEMA = ("device_id bigint, device_type string, ip string, cca3 string,
 
 
 def device_file_counts(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int = 2,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """JSON-lines device readings arriving as files, counted per country and hour of reading time.
 
     The file source has a declared schema and reads a bounded number of files per
@@ -220,10 +239,11 @@ def device_file_counts(spark: SparkSession, folder: str, out: str, max_files_per
     """
     s = (spark.readStream.schema(DEVICE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
          .option("mode", "PERMISSIVE").json(folder))
-    good = s.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
-        "reading_ts", F.timestamp_seconds("timestamp"))
+    good = _late(s.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
+        "reading_ts", F.timestamp_seconds("timestamp")), "reading_ts", late_after)
     agg = good.groupBy("cca3", F.window("reading_ts", "1 hour").alias("window")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("avg_temp"))
     run_complete(agg, out, _checkpoint(spark, "device_file_stream_counts", checkpoint),
-                 lambda b: b.select("cca3", F.col("window.start").alias("window_start"), "readings", "avg_temp"))
-    return spark.read.parquet(out)
+                 lambda b: b.select("cca3", F.col("window.start").alias("window_start"), "readings", "avg_temp"),
+                 bool(late_after))
+    return _read(spark, out, bool(late_after))
