@@ -116,3 +116,36 @@ def with_running_sum(laid: DataFrame, keys: Sequence[str], cols: Sequence[str],
 def finish(df: DataFrame) -> DataFrame:
     """Drops the layout's helper columns."""
     return df.drop(PID, MID)
+
+
+def fill_global(df: DataFrame, order: Sequence[str], c: str, direction: str = "forward", name: str | None = None,
+                num_partitions: int | None = None) -> DataFrame:
+    """Fills nulls of ``c`` along a whole-table ordering without a single-task window.
+
+    ``forward`` takes the last non-null value at or before each row, ``backward``
+    the next one at or after it. Each range partition fills locally; a table with
+    one row per partition carries the last (or first) non-null value across
+    partition boundaries.
+    """
+    out_name = name or f"{c}_filled"
+    laid = range_layout(df, [], order, num_partitions)
+    if direction == "forward":
+        w = Window.partitionBy(PID).orderBy(MID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = laid.withColumn(out_name, F.last(c, ignorenulls=True).over(w))
+        edge = laid.where(F.col(c).isNotNull()).groupBy(PID).agg(F.max_by(c, MID).alias("_edge"))
+        carry_w = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        w = Window.partitionBy(PID).orderBy(MID).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        local = laid.withColumn(out_name, F.first(c, ignorenulls=True).over(w))
+        edge = laid.where(F.col(c).isNotNull()).groupBy(PID).agg(F.min_by(c, MID).alias("_edge"))
+        carry_w = Window.orderBy(PID).rowsBetween(1, Window.unboundedFollowing)
+    pids = laid.select(PID).distinct()
+    # Partitions without any non-null value still need the carry from their neighbours.
+    all_edges = pids.join(edge, PID, "left")
+    if direction == "forward":
+        carry = all_edges.select(PID, F.last("_edge", ignorenulls=True).over(carry_w).alias("_carry"))
+    else:
+        carry = all_edges.select(PID, F.first("_edge", ignorenulls=True).over(carry_w).alias("_carry"))
+    filled = local.join(F.broadcast(carry), PID, "left").withColumn(
+        out_name, F.coalesce(F.col(out_name), F.col("_carry")))
+    return finish(filled.drop("_carry"))

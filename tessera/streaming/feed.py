@@ -72,12 +72,31 @@ def _checkpoint(spark: SparkSession, job: str, checkpoint: str | None) -> str:
     return checkpoint or output_path(spark, job, "_checkpoint")
 
 
-def _drain(writer, checkpoint: str) -> None:
-    """Runs a stream over everything available now, then stops."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def run_recoverable(writer, checkpoint: str, timeout_seconds: float | None = None,
+                    processing_time: str | None = None):
+    """Starts a stream job with its offsets and state in ``checkpoint`` (resuming it if the
+    folder holds an earlier run).
+
+    Without ``processing_time`` the job drains everything available now and stops.
+    With it, micro-batches run on that interval until ``timeout_seconds`` pass (or
+    forever when no timeout is given); the query is returned so callers can stop it.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time is None:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+    else:
+        q = writer.trigger(processingTime=processing_time).start()
+        if timeout_seconds is not None:
+            q.awaitTermination(timeout_seconds)
+            q.stop()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    return q
+
+
+def _drain(writer, checkpoint: str) -> None:
+    run_recoverable(writer, checkpoint)
 
 
 def run_complete(agg: DataFrame, path: str, checkpoint: str,

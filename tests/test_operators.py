@@ -184,3 +184,32 @@ def test_describe_and_correlation_laws(spark):
 def test_clip_keeps_null(spark):
     df = spark.createDataFrame([(0.5,), (6.0,), (None,)], "x double")
     assert [r.y for r in df.select(C.clip("x", 1, 5).alias("y")).collect()] == [1.0, 5.0, None]
+
+
+def test_fill_global_across_partitions(spark):
+    from tessera.operators import scans
+
+    vals = [None, 1.0, None, None, 5.0] + [None] * 40 + [7.0, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "t int, v double")
+    fwd = {r.t: r.f for r in scans.fill_global(df, ["t"], "v", "forward", "f", num_partitions=6).collect()}
+    bwd = {r.t: r.b for r in scans.fill_global(df, ["t"], "v", "backward", "b", num_partitions=6).collect()}
+    last, expect_f = None, {}
+    for i, v in enumerate(vals):
+        last = v if v is not None else last
+        expect_f[i] = last
+    nxt, expect_b = None, {}
+    for i in range(len(vals) - 1, -1, -1):
+        nxt = vals[i] if vals[i] is not None else nxt
+        expect_b[i] = nxt
+    assert fwd == expect_f and bwd == expect_b
+
+
+def test_sql_over_and_expand_map(spark):
+    from tessera.sources.sql import sql_over
+
+    a = spark.createDataFrame([(1, {"x": 1.0}), (2, {"y": 2.0})], "id int, m map<string,double>")
+    out = sql_over(spark, {"t": a}, "SELECT id, m FROM t WHERE id > 0")
+    assert not spark.catalog.tableExists("t")
+    wide = agg.expand_map(out, "m")
+    assert sorted(map(tuple, wide.collect())) == [(1, 1.0, None), (2, None, 2.0)]
+    assert sorted(map(tuple, agg.explode_map(a, "m").collect())) == [(1, "x", 1.0), (2, "y", 2.0)]
