@@ -418,22 +418,22 @@ def returning_customer_flags(spark: SparkSession, root: str) -> DataFrame:
 def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per valid order with lines, the customer's cumulative spend by day (ties shared) and by order.
 
-    Both running sums are range-partitioned scans, so a customer with a large share
-    of the orders does not end up in a single task.
+    The order-by-order running sum is a range-partitioned scan, so a customer with a
+    large share of the orders does not end up in a single task; the same-day total is
+    the running sum at that day's last order, found per (customer, day).
     """
     o = valid(orders(spark, root)).select("order_id", "order_customer_id", "order_day")
     per_order = order_totals(lines(spark, root)).join(o, "order_id").select(
         "order_id", "order_customer_id", "order_day", "order_total")
-    by_order = scans.with_running_sum(
+    by_order = scans.finish(scans.with_running_sum(
         scans.range_layout(per_order, ["order_customer_id"], ["order_day", "order_id"]),
-        ["order_customer_id"], ["order_total"], suffix="_running")
-    daily = per_order.groupBy("order_customer_id", "order_day").agg(F.sum("order_total").cast(MONEY).alias("day_total"))
-    by_day = scans.with_running_sum(scans.range_layout(daily, ["order_customer_id"], ["order_day"]),
-                                    ["order_customer_id"], ["day_total"], suffix="_running")
-    by_day = scans.finish(by_day).select("order_customer_id", "order_day", "day_total_running")
-    return (scans.finish(by_order).join(by_day, ["order_customer_id", "order_day"])
+        ["order_customer_id"], ["order_total"], suffix="_running"))
+    # Orders of one day share the running total reached by that day's last order.
+    day_end = by_order.groupBy("order_customer_id", "order_day").agg(
+        F.max_by("order_total_running", "order_id").alias("running_total_day"))
+    return (by_order.join(day_end, ["order_customer_id", "order_day"])
             .select("order_id", "order_customer_id", "order_day", "order_total",
-                    F.col("day_total_running").cast(MONEY).alias("running_total_day"),
+                    F.col("running_total_day").cast(MONEY).alias("running_total_day"),
                     F.col("order_total_running").cast(MONEY).alias("running_total_order")))
 
 
