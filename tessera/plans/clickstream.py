@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import sessions as ses
-from tessera.session import output_path
+from tessera.session import job_path
 from tessera.sources.files import write_parquet
 from tessera.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def _bounds(sev: DataFrame) -> DataFrame:
 
 def clickstream_sessionize(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the de-duplicated events with their session id and returns one row per session."""
-    path = out or output_path(spark, "clickstream_sessionize")
+    path = out or job_path(spark, "clickstream_sessionize", root)
     write_parquet(sessionized(spark, root), f"{path}/events")
     sev = spark.read.parquet(f"{path}/events")
     return _bounds(sev).select("session_id", "visitor_id", "session_number", "start_ms", "end_ms",
@@ -86,7 +86,7 @@ def session_funnel(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     The flags are written and the written table is returned.
     """
-    path = out or output_path(spark, "session_funnel")
+    path = out or job_path(spark, "session_funnel", root)
     write_parquet(_funnel(spark, root), path)
     return spark.read.parquet(path)
 

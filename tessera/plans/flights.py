@@ -19,7 +19,7 @@ from tessera.operators import metrics as met
 from tessera.operators import models as mdl
 from tessera.operators import profiling as prof
 from tessera.operators import windows as win
-from tessera.session import output_path
+from tessera.session import job_path
 from tessera.sources.files import write_parquet
 from tessera.sources.tables import read_table
 
@@ -49,8 +49,8 @@ def _is_test():
     return feat.hash_uniform(TEST_SEED, "flight_id") < TEST_FRACTION
 
 
-def _out(spark: SparkSession, job: str, out: str | None) -> str:
-    return out or output_path(spark, job)
+def _out(spark: SparkSession, job: str, out: str | None, root: str) -> str:
+    return out or job_path(spark, job, root)
 
 
 # --- reports ------------------------------------------------------------------
@@ -208,7 +208,7 @@ def flight_delay_tree(spark: SparkSession, root: str, out: str | None = None) ->
     Writes the cross-validation scores, the model, the scored test flights and
     their confusion matrix, classification report and majority baseline.
     """
-    path = _out(spark, "flight_delay_tree", out)
+    path = _out(spark, "flight_delay_tree", out, root)
     model, f = _fit_delay_tree(spark, root, path)
     scored = model.transform(f.where(_is_test())).select(
         "flight_id", "label", F.col("prediction").cast("int").alias("prediction"),
@@ -223,7 +223,7 @@ def flight_delay_tree(spark: SparkSession, root: str, out: str | None = None) ->
 
 def delay_feature_importance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Expanded features of the fitted delay tree ranked by importance, with readable names."""
-    path = _out(spark, "delay_feature_importance", out)
+    path = _out(spark, "delay_feature_importance", out, root)
     model, f = _fit_delay_tree(spark, root, path)
     names = mdl.feature_names(model, f)
     return mdl.rank_features(spark, names, model.stages[-1].featureImportances.toArray()).select(
@@ -235,7 +235,7 @@ def delay_weighted_logistic(spark: SparkSession, root: str, out: str | None = No
 
     Writes the loss history and a summary with the area under ROC and the threshold of highest F1.
     """
-    path = _out(spark, "delay_weighted_logistic", out)
+    path = _out(spark, "delay_weighted_logistic", out, root)
     f = labelled(spark, root)
     train = feat.class_weights(f.where(~_is_test()), "label")
     stages = mdl.feature_stages(CATEGORICAL, NUMERIC, scale=True, one_hot=True, on_unseen="keep")
@@ -253,7 +253,7 @@ def delay_weighted_logistic(spark: SparkSession, root: str, out: str | None = No
 
 def delay_forest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Random forest (60 trees, depth 10, 25 bins, Gini); saved, then scored on held-out flights."""
-    path = _out(spark, "delay_forest", out)
+    path = _out(spark, "delay_forest", out, root)
     f = labelled(spark, root)
     model = mdl.Pipeline(stages=[*_tree_stages(), mdl.random_forest()]).fit(f.where(~_is_test()))
     model = mdl.save_and_reload(model, f"{path}/model")
@@ -266,7 +266,7 @@ def delay_forest(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def arrival_delay_regression(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Elastic-net model of arrival delay; writes coefficients and test RMSE, MAE and R squared."""
-    path = _out(spark, "arrival_delay_regression", out)
+    path = _out(spark, "arrival_delay_regression", out, root)
     f = flights(spark, root).where(F.col("depdelay").isNotNull() & F.col("arrdelay").isNotNull())
     numeric = ["depdelay", "dist", "crselapsedtime", "crsdephour"]
     model = mdl.Pipeline(stages=[*mdl.feature_stages([], numeric, scale=True), mdl.linear("arrdelay")]).fit(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as tx
-from tessera.session import output_path
+from tessera.session import job_path
 from tessera.sources.files import write_text_pairs
 from tessera.sources.tables import read_table
 from tessera.streaming.feed import decode_tweets, tweet_columns
@@ -31,7 +31,7 @@ def _word_counts(spark: SparkSession, root: str) -> DataFrame:
 def tweet_word_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Normalized word frequencies over all tweets; also written as ``(word,count)`` text lines."""
     counts = _word_counts(spark, root)
-    write_text_pairs(counts, out or output_path(spark, "tweet_word_counts"), "word", "occurrences")
+    write_text_pairs(counts, out or job_path(spark, "tweet_word_counts", root), "word", "occurrences")
     return counts
 
 

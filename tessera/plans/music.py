@@ -20,7 +20,7 @@ from tessera.operators import aggregates as agg
 from tessera.operators import models as mdl
 from tessera.operators import profiling as prof
 from tessera.operators import windows as win
-from tessera.session import output_path
+from tessera.session import job_path
 from tessera.sources.files import write_json, write_parquet
 from tessera.sources.tables import read_table
 
@@ -57,14 +57,14 @@ def listeners(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listeners")
 
 
-def _out(spark: SparkSession, job: str, out: str | None) -> str:
-    return out or output_path(spark, job)
+def _out(spark: SparkSession, job: str, out: str | None, root: str) -> str:
+    return out or job_path(spark, job, root)
 
 
 def plays_curate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parses play times, drops redeliveries, quarantines unparseable times and writes plays
     partitioned by play date (a rerun replaces only the partitions it covers)."""
-    path = _out(spark, "plays_curate", out)
+    path = _out(spark, "plays_curate", out, root)
     p = plays(spark, root)
     write_parquet(p.where(F.col("played_at").isNull()).drop("played_at", "hour"), f"{path}/quarantine")
     good = p.where(F.col("played_at").isNotNull()).select(
@@ -77,7 +77,7 @@ def plays_curate(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def listener_daypart_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes and returns the per-listener daypart profile."""
-    path = _out(spark, "listener_daypart_profile", out)
+    path = _out(spark, "listener_daypart_profile", out, root)
     write_parquet(profile(spark, root), path)
     return spark.read.parquet(path)
 
@@ -173,7 +173,7 @@ NESTED_SCHEMA = ("customer_id bigint, info struct<level:int,gender:int,zip:int>,
 def listener_profile_nested(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Packs each known listener's profile into a struct, a map and an array, writes JSON
     lines and reads them back with the declared nested schema."""
-    path = _out(spark, "listener_profile_nested", out)
+    path = _out(spark, "listener_profile_nested", out, root)
     nested = _known_profile(spark, root).select(
         "customer_id", F.struct("level", "gender", "zip").alias("info"),
         F.create_map(*[x for d in DAYPARTS for x in (F.lit(d), F.col(d))]).alias("dayparts"),
@@ -200,7 +200,7 @@ def _centres(spark: SparkSession, centres, kind: str) -> DataFrame:
 def listener_clusters(spark: SparkSession, root: str, k: int = 8, out: str | None = None) -> DataFrame:
     """k-means on standardized daypart counts; writes assignments and centres, returns
     one row per cluster with its size and centre (in standard units)."""
-    path = _out(spark, "listener_clusters", out)
+    path = _out(spark, "listener_clusters", out, root)
     data = _cluster_input(spark, root)
     model = mdl.kmeans(k).fit(data)
     assigned = model.transform(data).select("customer_id", F.col("prediction").alias("cluster"))
@@ -215,7 +215,7 @@ def listener_mixture_clusters(spark: SparkSession, root: str, k: int = 4, out: s
     """Gaussian mixture on standardized daypart counts (weights, means, covariances and
     memberships written) and a bisecting k-means variant; returns mixture components with
     weights and means beside the bisecting cluster sizes."""
-    path = _out(spark, "listener_mixture_clusters", out)
+    path = _out(spark, "listener_mixture_clusters", out, root)
     data = _cluster_input(spark, root)
     gmm = mdl.mixture(k).fit(data)
     members = gmm.transform(data).select("customer_id", F.col("prediction").alias("component"),
@@ -242,7 +242,7 @@ def listener_mixture_clusters(spark: SparkSession, root: str, k: int = 4, out: s
 
 def cluster_activity(spark: SparkSession, root: str, k: int = 8, out: str | None = None) -> DataFrame:
     """Play counts by listener cluster, by hour of day and by both, in one grouping-sets pass."""
-    path = _out(spark, "cluster_activity", out)
+    path = _out(spark, "cluster_activity", out, root)
     listener_clusters(spark, root, k, out=f"{path}/clusters")
     assigned = spark.read.parquet(f"{path}/clusters/assignments")
     scored = plays(spark, root).join(assigned, "customer_id")

@@ -8,7 +8,6 @@ of the pairs chosen by a hash of (user_id, movie_id).
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tessera.operators import features as feat
 from tessera.operators import metrics as met
 from tessera.operators import recommend as rec
 from tessera.operators import windows as win
-from tessera.session import output_path
+from tessera.session import job_path
 from tessera.sources.files import write_parquet
 from tessera.sources.tables import read_table
 
@@ -34,13 +33,13 @@ def curated(spark: SparkSession, root: str) -> DataFrame:
                          F.timestamp_seconds(F.col("_l.rated_at")).alias("rated_ts"))
 
 
-def _out(spark: SparkSession, job: str, out: str | None) -> str:
-    return out or output_path(spark, job)
+def _out(spark: SparkSession, job: str, out: str | None, root: str) -> str:
+    return out or job_path(spark, job, root)
 
 
 def ratings_curate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the curated ratings (replacing earlier output) and returns them."""
-    path = _out(spark, "ratings_curate", out)
+    path = _out(spark, "ratings_curate", out, root)
     write_parquet(curated(spark, root), path)
     return spark.read.parquet(path)
 
@@ -98,7 +97,7 @@ def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _model_path(spark: SparkSession, root: str) -> str:
-    return output_path(spark, "rating_model", hashlib.sha1(root.encode()).hexdigest()[:12])
+    return job_path(spark, "rating_model", root)
 
 
 def model(spark: SparkSession, root: str) -> ALSModel:
@@ -121,7 +120,7 @@ def _test_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def movie_recommendations(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
     """Top ``k`` movies for every trained user; writes both factor tables and test RMSE, MAE and R squared."""
-    path = _out(spark, "movie_recommendations", out)
+    path = _out(spark, "movie_recommendations", out, root)
     m = model(spark, root)
     write_parquet(m.userFactors, f"{path}/user_factors")
     write_parquet(m.itemFactors, f"{path}/movie_factors")

@@ -21,12 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import MONEY, cents, concat_text, date_prefix, money_sum
+from tessera.functions.columns import MONEY, cents, concat_text, date_prefix
 from tessera.operators import aggregates as agg
 from tessera.operators import relational as rel
 from tessera.operators import scans
 from tessera.operators import windows as win
-from tessera.session import output_path
+from tessera.session import job_path
 from tessera.sources.files import write_csv, write_parquet
 from tessera.sources.tables import read_table
 
@@ -90,8 +90,8 @@ def _lines_with_orders(spark: SparkSession, root: str, o: DataFrame) -> DataFram
     return l.join(o, l.order_item_order_id == o.order_id)
 
 
-def _output(spark: SparkSession, job: str, out: str | None) -> str:
-    return out or output_path(spark, job)
+def _output(spark: SparkSession, job: str, out: str | None, root: str) -> str:
+    return out or job_path(spark, job, root)
 
 
 # --- curation ---------------------------------------------------------------
@@ -135,7 +135,7 @@ def retail_curate(spark: SparkSession, root: str, out: str | None = None) -> Dat
     also cuts the lineage between stages. Returns one row per table with
     ``rows_read = rows_kept + rows_quarantined``.
     """
-    base = _output(spark, "retail_curate", out)
+    base = _output(spark, "retail_curate", out, root)
     summaries = []
     for table in CURATION_ORDER:
         raw = read_table(spark, root, table)
@@ -190,7 +190,7 @@ def department_revenue(spark: SparkSession, root: str, out: str | None = None) -
     a map-side partial aggregate. The report is written as CSV with a header,
     replacing earlier output, and the written report is returned.
     """
-    path = _output(spark, "department_revenue", out)
+    path = _output(spark, "department_revenue", out, root)
     write_csv(department_revenue_frame(spark, root), path, header=True)
     return spark.read.schema(DEPARTMENT_REVENUE_SCHEMA).option("header", True).csv(path)
 

@@ -65,3 +65,14 @@ def output_path(spark: SparkSession, job: str, *parts: str) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for intermediate tables."""
     return "/".join([shared_dir(spark).rstrip("/"), "scratch", f"{label}-{uuid.uuid4().hex}"])
+
+
+def job_path(spark: SparkSession, job: str, root: str) -> str:
+    """The default output folder of ``job`` run on the tables under ``root``.
+
+    Keyed by the input folder as well, so runs on different inputs in one session
+    never share (or replace) each other's output.
+    """
+    import hashlib
+
+    return output_path(spark, job, hashlib.sha1(root.encode()).hexdigest()[:12])
