@@ -52,15 +52,19 @@ def fit_pipeline(df: DataFrame, categorical: Sequence[str], numeric: Sequence[st
 
 
 def cross_validate(df: DataFrame, stages: list, estimator, grid: dict, folds: int = 3,
-                   metric: str = "areaUnderROC", label: str = "label", seed: int = 42):
-    """Grid search by k-fold cross-validation; returns the best pipeline model and a score table."""
+                   metric: str = "areaUnderROC", label: str = "label", seed: int = 42, parallelism: int = 4):
+    """Grid search by k-fold cross-validation; returns the best pipeline model and a score table.
+
+    Up to ``parallelism`` candidate fits are submitted at once; each fit is itself a
+    distributed Spark job.
+    """
     builder = ParamGridBuilder()
     for param, values in grid.items():
         builder = builder.addGrid(getattr(estimator, param), list(values))
     maps = builder.build()
     cv = CrossValidator(estimator=Pipeline(stages=[*stages, estimator]), estimatorParamMaps=maps,
                         evaluator=BinaryClassificationEvaluator(labelCol=label, metricName=metric),
-                        numFolds=folds, seed=seed)
+                        numFolds=folds, seed=seed, parallelism=max(1, min(parallelism, len(maps))))
     model = cv.fit(df)
     rows = [(*[float(m[getattr(estimator, p)]) for p in grid], float(score))
             for m, score in zip(maps, model.avgMetrics)]
