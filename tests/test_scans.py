@@ -34,3 +34,14 @@ def test_hot_key_is_split_over_partitions(spark):
     laid = scans.range_layout(_skewed(spark), ["k"], ["t"], num_partitions=7)
     parts = {r[0] for r in laid.where("k = 0").select(scans.PID).distinct().collect()}
     assert len(parts) >= 3
+
+
+def test_unkeyed_lag_and_running_sum(spark):
+    df = spark.range(0, 500).select(F.col("id").alias("t"), (F.col("id") % 7).alias("v"))
+    laid = scans.range_layout(df, [], ["t"], num_partitions=5)
+    out = scans.finish(scans.with_running_sum(scans.with_lag(laid, [], ["v"]), [], ["v"]))
+    rows = {r.t: (r.prev_v, r.v_cum) for r in out.collect()}
+    running = 0
+    for t in range(500):
+        running += t % 7
+        assert rows[t] == ((t - 1) % 7 if t else None, running)
