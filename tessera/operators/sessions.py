@@ -72,21 +72,23 @@ def session_event_counts(sessionized: DataFrame, kind: str, types: Mapping[str,
 
 
 def funnel_flags(sessionized: DataFrame, kind: str, steps: Sequence[str], time: str, horizon: int,
-                 session_id: str = "session_id", start: str = "start_ms") -> DataFrame:
+                 session_id: str = "session_id") -> DataFrame:
     """Step n is 1 when steps 1..n all occur, in any order, within ``horizon`` of the session start.
 
-    ``sessionized`` must carry the session's start time in column ``start``.
+    A step occurs within the horizon exactly when its earliest occurrence does, so one
+    aggregation per session (its start and the first time of each step) gives the flags
+    without joining events back to their session.
     """
-    early = sessionized.where(F.col(time) <= F.col(start) + F.lit(horizon))
-    present = early.groupBy(session_id).agg(
-        *[F.max(F.when(F.col(kind) == s, 1).otherwise(0)).alias(f"_has{i}") for i, s in enumerate(steps)])
+    firsts = sessionized.groupBy(session_id).agg(
+        F.min(time).alias("_start"), *[F.min(F.when(F.col(kind) == s, F.col(time))).alias(f"_t{i}")
+                                       for i, s in enumerate(steps)])
     flags: list[Column] = []
     cond = None
     for i in range(len(steps)):
-        has = F.col(f"_has{i}") == 1
+        has = F.coalesce(F.col(f"_t{i}") <= F.col("_start") + F.lit(horizon), F.lit(False))
         cond = has if cond is None else cond & has
         flags.append(F.when(cond, 1).otherwise(0).alias(f"step{i + 1}"))
-    return present.select(session_id, *flags)
+    return firsts.select(session_id, *flags)
 
 
 def funnel_totals(flags: DataFrame, steps: int) -> DataFrame:

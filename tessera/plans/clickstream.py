@@ -75,10 +75,7 @@ def session_conversions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _funnel(spark: SparkSession, root: str) -> DataFrame:
-    sev = sessionized(spark, root)
-    starts = sev.groupBy("session_id").agg(F.min("event_time_ms").alias("start_ms"))
-    with_start = sev.join(starts, "session_id")
-    return ses.funnel_flags(with_start, "event", FUNNEL_STEPS, "event_time_ms", GAP_MS)
+    return ses.funnel_flags(sessionized(spark, root), "event", FUNNEL_STEPS, "event_time_ms", GAP_MS)
 
 
 def session_funnel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

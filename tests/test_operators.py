@@ -84,7 +84,7 @@ def test_sessions_split_only_after_more_than_gap(spark):
 def test_funnel_ignores_order_and_never_grows(spark):
     rows = [("s1", "transaction", 0), ("s1", "view", 1), ("s2", "view", 0), ("s2", "addtocart", 5),
             ("s2", "transaction", 10_000_000)]
-    df = spark.createDataFrame(rows, "session_id string, event string, t long").withColumn("start_ms", F.lit(0))
+    df = spark.createDataFrame(rows, "session_id string, event string, t long")
     flags = {r.session_id: (r.step1, r.step2, r.step3)
              for r in ses.funnel_flags(df, "event", ["view", "addtocart", "transaction"], "t", 1_800_000).collect()}
     assert flags == {"s1": (1, 0, 0), "s2": (1, 1, 0)}
