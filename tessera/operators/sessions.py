@@ -4,9 +4,9 @@ A session starts at a user's first event and at every event more than ``gap``
 after the previous one; events at the same instant share a session. Sessions
 are numbered per user with a running sum of start flags, so each event gets its
 session directly (no range join of events against session intervals). The
-previous-event lookups and running sums use range-partitioned scans
-(:mod:`tessera.operators.scans`), so a user with a large share of all events is
-spread over many tasks instead of one.
+previous-event lookups and running sums switch to range-partitioned scans
+(:mod:`tessera.operators.scans`) when a user holds more than one partition's share
+of the events, so such a user is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -20,23 +20,46 @@ from tessera.operators import scans
 
 
 def inactivity_gaps(events: DataFrame, user: str, time: str, tie_break: Sequence[str] = (),
-                    name: str = "minutes_since_prev", unit: float = 60000.0) -> DataFrame:
-    """Time since the user's previous event, in ``unit`` (minutes of epoch milliseconds by default)."""
+                    name: str = "minutes_since_prev", unit: float = 60000.0,
+                    split_hot_keys: bool | None = None) -> DataFrame:
+    """Time since the user's previous event, in ``unit`` (minutes of epoch milliseconds by default).
+
+    ``split_hot_keys`` chooses the range-partitioned scan; by default it is used when a
+    user holds more than one partition's share of the events.
+    """
+    if split_hot_keys is None:
+        split_hot_keys = scans.has_hot_key(events, [user])
+    if not split_hot_keys:
+        w = Window.partitionBy(user).orderBy(time, *tie_break)
+        return events.withColumn(name, (F.col(time) - F.lag(time).over(w)) / F.lit(unit))
     laid = scans.range_layout(events, [user], [time, *tie_break])
     lagged = scans.with_lag(laid, [user], [time], prefix="_prev_")
     out = lagged.withColumn(name, (F.col(time) - F.col(f"_prev_{time}")) / F.lit(unit))
     return scans.finish(out).drop(f"_prev_{time}")
 
 
-def sessionize(events: DataFrame, user: str, time: str, gap: int,
-               number: str = "session_number", session_id: str = "session_id") -> DataFrame:
-    """Adds the session number (1, 2, ... per user) and ``<user>-<number>`` id to each event."""
-    laid = scans.range_layout(events, [user], [time])
-    lagged = scans.with_lag(laid, [user], [time], prefix="_prev_")
-    prev = F.col(f"_prev_{time}")
-    starts = lagged.withColumn("_start", F.when(prev.isNull() | ((F.col(time) - prev) > gap), 1).otherwise(0))
-    numbered = scans.finish(scans.with_running_sum(starts, [user], ["_start"]))
-    numbered = numbered.withColumn(number, F.col("_start_cum").cast("int")).drop("_start", "_start_cum", f"_prev_{time}")
+def sessionize(events: DataFrame, user: str, time: str, gap: int, number: str = "session_number",
+               session_id: str = "session_id", split_hot_keys: bool | None = None) -> DataFrame:
+    """Adds the session number (1, 2, ... per user) and ``<user>-<number>`` id to each event.
+
+    ``split_hot_keys`` chooses the range-partitioned scan; by default it is used when a
+    user holds more than one partition's share of the events.
+    """
+    if split_hot_keys is None:
+        split_hot_keys = scans.has_hot_key(events, [user])
+    if split_hot_keys:
+        laid = scans.range_layout(events, [user], [time])
+        lagged = scans.with_lag(laid, [user], [time], prefix="_prev_")
+        prev = F.col(f"_prev_{time}")
+        starts = lagged.withColumn("_start", F.when(prev.isNull() | ((F.col(time) - prev) > gap), 1).otherwise(0))
+        numbered = scans.finish(scans.with_running_sum(starts, [user], ["_start"])).drop(f"_prev_{time}")
+    else:
+        w = Window.partitionBy(user).orderBy(time)
+        prev = F.lag(time).over(w)
+        starts = events.withColumn("_start", F.when(prev.isNull() | ((F.col(time) - prev) > gap), 1).otherwise(0))
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        numbered = starts.withColumn("_start_cum", F.sum("_start").over(running))
+    numbered = numbered.withColumn(number, F.col("_start_cum").cast("int")).drop("_start", "_start_cum")
     return numbered.withColumn(session_id, F.concat_ws("-", F.col(user).cast("string"), F.col(number).cast("string")))
 
 

@@ -418,16 +418,22 @@ def returning_customer_flags(spark: SparkSession, root: str) -> DataFrame:
 def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per valid order with lines, the customer's cumulative spend by day (ties shared) and by order.
 
-    The order-by-order running sum is a range-partitioned scan, so a customer with a
-    large share of the orders does not end up in a single task; the same-day total is
-    the running sum at that day's last order, found per (customer, day).
+    When a customer holds more than one partition's share of the orders, the running
+    sum is a range-partitioned scan so that customer does not end up in a single task;
+    otherwise a keyed window. The same-day total is the running sum at that day's last
+    order, found per (customer, day).
     """
     o = valid(orders(spark, root)).select("order_id", "order_customer_id", "order_day")
     per_order = order_totals(lines(spark, root)).join(o, "order_id").select(
         "order_id", "order_customer_id", "order_day", "order_total")
-    by_order = scans.finish(scans.with_running_sum(
-        scans.range_layout(per_order, ["order_customer_id"], ["order_day", "order_id"]),
-        ["order_customer_id"], ["order_total"], suffix="_running"))
+    if scans.has_hot_key(per_order, ["order_customer_id"]):
+        by_order = scans.finish(scans.with_running_sum(
+            scans.range_layout(per_order, ["order_customer_id"], ["order_day", "order_id"]),
+            ["order_customer_id"], ["order_total"], suffix="_running"))
+    else:
+        w = (Window.partitionBy("order_customer_id").orderBy("order_day", "order_id")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        by_order = per_order.withColumn("order_total_running", F.sum("order_total").over(w))
     # Orders of one day share the running total reached by that day's last order.
     day_end = by_order.groupBy("order_customer_id", "order_day").agg(
         F.max_by("order_total_running", "order_id").alias("running_total_day"))
@@ -438,11 +444,20 @@ def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Each order with the customer's previous and next order days and the gap in days."""
+    """Each order with the customer's previous and next order days and the gap in days.
+
+    Like the running spend, a customer with more than one partition's share of the
+    orders switches the lookups to a range-partitioned scan.
+    """
     o = orders(spark, root).select("order_id", "order_customer_id", "order_day")
-    laid = scans.range_layout(o, ["order_customer_id"], ["order_day", "order_id"])
-    out = scans.with_lead(scans.with_lag(laid, ["order_customer_id"], ["order_day"]), ["order_customer_id"],
-                          ["order_day"])
+    if scans.has_hot_key(o, ["order_customer_id"]):
+        laid = scans.range_layout(o, ["order_customer_id"], ["order_day", "order_id"])
+        out = scans.with_lead(scans.with_lag(laid, ["order_customer_id"], ["order_day"]), ["order_customer_id"],
+                              ["order_day"])
+    else:
+        w = Window.partitionBy("order_customer_id").orderBy("order_day", "order_id")
+        out = o.select("*", F.lag("order_day").over(w).alias("prev_order_day"),
+                       F.lead("order_day").over(w).alias("next_order_day"))
     return scans.finish(out).select(
         "order_id", "order_customer_id", "order_day", F.col("prev_order_day"), F.col("next_order_day"),
         F.datediff("order_day", "prev_order_day").cast("int").alias("days_since_prev"))
