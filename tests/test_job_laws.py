@@ -111,3 +111,18 @@ def test_forecast_bounds_contain_prediction(spark, small, tmp_out):
     assert all(r.lower <= r.predicted <= r.upper for r in out)
     best = devices.latest_best_runs(spark.read.parquet(f"{tmp_out}/log")).collect()
     assert len(best) == len({r.device_id for r in out})
+
+
+def test_retail_curate_quarantines_dangling_references(spark, odd, tmp_out):
+    summary = {r.table_name: r for r in retail.retail_curate(spark, odd, out=tmp_out).collect()}
+    con = duck(odd)
+    bad_categories = con.execute("SELECT COUNT(*) FROM categories WHERE category_department_id NOT IN "
+                                 "(SELECT department_id FROM departments)").fetchone()[0]
+    assert bad_categories > 0 and summary["categories"].rows_quarantined >= bad_categories
+    reasons = {r.reason for r in spark.read.parquet(f"{tmp_out}/quarantine/categories").collect()}
+    assert "missing category_department_id" in reasons
+    kept_orders = spark.read.parquet(f"{tmp_out}/curated/shop_orders")
+    assert dict(kept_orders.dtypes)["order_date"] == "date"
+    orphans = kept_orders.join(spark.read.parquet(f"{tmp_out}/curated/shop_customers"),
+                               kept_orders.order_customer_id == F.col("customer_id"), "left_anti").count()
+    assert orphans == 0
