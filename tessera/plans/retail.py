@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import MONEY, cents, concat_text, date_prefix
 from tessera.operators import aggregates as agg
+from tessera.operators import profiling as prof
 from tessera.operators import relational as rel
 from tessera.operators import scans
 from tessera.operators import windows as win
@@ -518,10 +519,9 @@ def order_value_box_stats(spark: SparkSession, root: str) -> DataFrame:
     o = orders(spark, root).select("order_id", F.substring("order_date", 1, 7).alias("order_month"))
     totals = (order_totals(lines(spark, root)).join(o, "order_id")
               .select("order_month", F.col("order_total").cast("double").alias("t")))
-    stats = (totals.groupBy("order_month")
-             .agg(F.count(F.lit(1)).alias("orders"), F.avg("t").alias("mean"),
-                  F.percentile("t", 0.25).alias("q1"), F.percentile("t", 0.5).alias("median"),
-                  F.percentile("t", 0.75).alias("q3"))
+    quartiles = prof.exact_quantiles(totals, ["order_month"], "t", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    stats = (totals.groupBy("order_month").agg(F.count(F.lit(1)).alias("orders"), F.avg("t").alias("mean"))
+             .join(quartiles, "order_month")
              .withColumn("iqr", F.col("q3") - F.col("q1")))
     fences = stats.select("order_month", (F.col("q1") - 1.5 * F.col("iqr")).alias("lo_fence"),
                           (F.col("q3") + 1.5 * F.col("iqr")).alias("hi_fence"))

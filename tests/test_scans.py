@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -65,3 +67,22 @@ def test_hot_key_detection(spark):
     assert scans.has_hot_key(_skewed(spark), ["k"], num_partitions=8)
     even = spark.range(0, 800).select((F.col("id") % 100).alias("k"))
     assert not scans.has_hot_key(even, ["k"], num_partitions=8)
+
+
+def test_ranked_quantiles_equal_numpy(spark):
+    import numpy as np
+
+    from tessera.operators import profiling as prof
+
+    rows = [("a", float(v)) for v in np.random.default_rng(5).integers(0, 50, 400)] + \
+           [("b", 3.0), ("b", 3.0), ("b", 7.0)] + [("c", 1.5)] + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs, names = [0.25, 0.5, 0.75, 0.99], ["q1", "q2", "q3", "q99"]
+    ranked = {r.g: r for r in prof.exact_quantiles(df, ["g"], "x", probs, names, buffer_rows=0).collect()}
+    builtin = {r.g: r for r in prof.exact_quantiles(df, ["g"], "x", probs, names).collect()}
+    for g in "abc":
+        values = np.array([v for k, v in rows if k == g])
+        for p, name in zip(probs, names):
+            assert math.isclose(ranked[g][name], float(np.percentile(values, p * 100)), rel_tol=1e-12)
+            assert math.isclose(builtin[g][name], ranked[g][name], rel_tol=1e-12)
+    assert "d" not in ranked
