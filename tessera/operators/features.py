@@ -76,9 +76,24 @@ def class_weights(df: DataFrame, label: str, weight: str = "weight", places: int
     return df.withColumn(weight, F.when(F.col(label) == 1, share).otherwise(F.lit(1.0) - share))
 
 
-def holdout_per_user(df: DataFrame, user: str, order: Sequence[Column | str], start: int, stop: int,
-                     position: str = "position", part: str = "part") -> DataFrame:
-    """Numbers each user's rows 1.. in ``order``; positions ``start..stop`` are ``test``, the rest ``train``."""
-    w = Window.partitionBy(user).orderBy(*order)
-    numbered = df.withColumn(position, F.row_number().over(w))
+def holdout_per_user(df: DataFrame, user: str, order: Sequence[str], start: int, stop: int,
+                     position: str = "position", part: str = "part",
+                     split_hot_keys: bool | None = None) -> DataFrame:
+    """Numbers each user's rows 1.. in ``order``; positions ``start..stop`` are ``test``, the rest ``train``.
+
+    ``order`` should be a total order within a user. When a user holds more than one
+    partition's share of the rows, the numbering is a running count over a
+    range-partitioned scan instead of a per-user window.
+    """
+    from tessera.operators import scans
+
+    if split_hot_keys is None:
+        split_hot_keys = scans.has_hot_key(df, [user])
+    if split_hot_keys:
+        laid = scans.range_layout(df.withColumn("_one", F.lit(1)), [user], list(order))
+        numbered = scans.finish(scans.with_running_sum(laid, [user], ["_one"]))
+        numbered = numbered.withColumn(position, F.col("_one_cum").cast("int")).drop("_one", "_one_cum")
+    else:
+        w = Window.partitionBy(user).orderBy(*order)
+        numbered = df.withColumn(position, F.row_number().over(w))
     return numbered.withColumn(part, F.when(F.col(position).between(start, stop), "test").otherwise("train"))

@@ -86,3 +86,14 @@ def test_ranked_quantiles_equal_numpy(spark):
             assert math.isclose(ranked[g][name], float(np.percentile(values, p * 100)), rel_tol=1e-12)
             assert math.isclose(builtin[g][name], ranked[g][name], rel_tol=1e-12)
     assert "d" not in ranked
+
+
+def test_holdout_paths_agree(spark, small):
+    from tessera.operators import features as feat
+    from tessera.plans import ratings
+
+    c = ratings.curated(spark, small)
+    cols = ["user_id", "movie_id", "position", "part"]
+    split = feat.holdout_per_user(c, "user_id", ["rated_at", "movie_id"], 1, 10, split_hot_keys=True).select(*cols)
+    keyed = feat.holdout_per_user(c, "user_id", ["rated_at", "movie_id"], 1, 10, split_hot_keys=False).select(*cols)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, keyed.collect()))
