@@ -126,3 +126,26 @@ def test_retail_curate_quarantines_dangling_references(spark, odd, tmp_out):
     orphans = kept_orders.join(spark.read.parquet(f"{tmp_out}/curated/shop_customers"),
                                kept_orders.order_customer_id == F.col("customer_id"), "left_anti").count()
     assert orphans == 0
+
+
+def test_written_outputs_keep_their_shape(spark, small, tmp_out):
+    import glob
+
+    nested = music.listener_profile_nested(spark, small, out=f"{tmp_out}/nested")
+    profile = {r.customer_id: r for r in music.profile(spark, small).collect()}
+    for r in nested.collect():
+        p = profile[r.customer_id]
+        assert r.dayparts == {d: p[d] for d in music.DAYPARTS}
+        assert r.counts == [p.distinct_tracks, p.mobile_plays, p.total_plays]
+    assert nested.schema.simpleString().startswith("struct<customer_id:bigint,info:struct<level:int")
+
+    from tessera.plans import messages
+
+    counts = {r.word: r.occurrences for r in messages.tweet_word_counts(spark, small, out=f"{tmp_out}/words").collect()}
+    lines = [line.strip() for f in glob.glob(f"{tmp_out}/words/part-*") for line in open(f, encoding="utf-8")]
+    parsed = {line[1:-1].rsplit(",", 1)[0]: int(line[1:-1].rsplit(",", 1)[1]) for line in lines}
+    assert parsed == counts
+
+    curated = music.plays_curate(spark, small, out=f"{tmp_out}/plays")
+    folders = {p.split("play_date=")[1] for p in glob.glob(f"{tmp_out}/plays/plays/play_date=*")}
+    assert folders == {str(r.play_date) for r in curated.select("play_date").distinct().collect()}
