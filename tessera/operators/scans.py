@@ -166,3 +166,35 @@ def has_hot_key(df: DataFrame, keys: Sequence[str], num_partitions: int | None =
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     row = counts.agg(F.max("_n").alias("top"), F.sum("_n").alias("total")).first()
     return bool(row["total"]) and row["top"] * n > row["total"]
+
+
+def global_lags(df: DataFrame, order: Sequence[str], c: str, lags: Sequence[int] = (1, 2, 3),
+                diff: bool = True, num_partitions: int | None = None) -> DataFrame:
+    """Lags of ``c`` along a whole-table ordering (and ``diff1 = c - lag1``) without a single-task window.
+
+    Each range partition takes its lags locally; its first rows look back into earlier
+    partitions through a table with one row per partition holding the last
+    ``max(lags)`` values seen before it.
+    """
+    k = max(lags)
+    laid = range_layout(df, [], order, num_partitions)
+    w = Window.partitionBy(PID).orderBy(MID)
+    local = laid.withColumns({f"lag{j}": F.lag(c, j).over(w) for j in lags}).withColumn("_i", F.row_number().over(w))
+    # The last k rows of each partition (a per-partition limit, so at most k rows are collected).
+    newest = Window.partitionBy(PID).orderBy(F.col(MID).desc())
+    last_rows = laid.select(PID, MID, c).withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= k)
+    tails = last_rows.groupBy(PID).agg(F.sort_array(F.collect_list(F.struct(F.col(MID), F.col(c)))).alias("_tail"))
+    before = Window.orderBy(PID).rowsBetween(-k, -1)
+    carry = tails.select(PID, F.flatten(F.collect_list(F.transform("_tail", lambda s: s[c])).over(before))
+                         .alias("_carry"))
+    joined = local.join(F.broadcast(carry), PID)
+    size = F.size("_carry")
+    filled = {}
+    for j in lags:
+        from_carry = F.when(size >= F.lit(j) - F.col("_i") + 1,
+                            F.element_at("_carry", size - (F.lit(j) - F.col("_i"))))
+        filled[f"lag{j}"] = F.when(F.col("_i") > j, F.col(f"lag{j}")).otherwise(from_carry)
+    out = joined.withColumns(filled)
+    if diff and 1 in lags:
+        out = out.withColumn("diff1", F.col(c) - F.col("lag1"))
+    return finish(out.drop("_i", "_carry"))

@@ -97,3 +97,13 @@ def test_holdout_paths_agree(spark, small):
     split = feat.holdout_per_user(c, "user_id", ["rated_at", "movie_id"], 1, 10, split_hot_keys=True).select(*cols)
     keyed = feat.holdout_per_user(c, "user_id", ["rated_at", "movie_id"], 1, 10, split_hot_keys=False).select(*cols)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, keyed.collect()))
+
+
+def test_global_lags_cross_small_partitions(spark):
+    vals = [float((i * 13) % 17) for i in range(40)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "t int, v double")
+    out = {r.t: r for r in scans.global_lags(df, ["t"], "v", num_partitions=15).collect()}
+    for i, v in enumerate(vals):
+        for j in (1, 2, 3):
+            assert out[i][f"lag{j}"] == (vals[i - j] if i >= j else None)
+        assert out[i].diff1 == (v - vals[i - 1] if i else None)
