@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
 
 
+def _of_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda secret: secret["kind"] == kind
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document: how many of the basic kinds, where all of them lie, and a digest of the basic ones."""
     def joined(kinds: Column) -> Column:
@@ -31,7 +36,7 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
     found = secrets.find_secrets(read_table(spark, root, "documents"))
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    counts = [F.size(F.filter("secrets", _of_kind(k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
