@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import running_total
 from tessera.llm.text_blocks import blocks
 from tessera.llm.token_ids import BLOCK_BYTES, encoder
+from tessera.session import shared_dir
 
 STEPS = 128
 
@@ -134,5 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end: int
     it), length, ids_crc32, doc_tokens, sequence_id and offset. Each id of a document, and the ``end`` id after it, lies in
     one piece. Null and empty texts are pieces of one id. Repeated rows are packed like others.
     """
-    pieces = cut_documents(docs, tokenizer, window, end)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), window)
+    shared_dir(docs.sparkSession)
+    pieces = cut_documents(docs, tokenizer, window, end).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens").checkpoint()  # else finding ranges encodes all texts again
+    return pack_pieces(pieces, window)
