@@ -24,6 +24,7 @@ from tessera.session import scratch_path, shared_dir
 LEAST_BYTES, RUN = 40, 12
 BANDS, ROWS = 8, 4
 KEYS = [f"k{i}" for i in range(BANDS)]
+MARK_WORDS = 1 << 20
 
 
 def _lines(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -74,27 +75,50 @@ def _placed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, "doc_id long, line long, h1 long, h2 long")
 
 
-def _run_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, runs): the distinct runs of the lines named in ``wanted``."""
+def _marks(names: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which each named line has its bit, to pass over most other lines early."""
+    word, bit = F.pmod("h1", F.lit(MARK_WORDS)), F.expr("shiftleft(1L, cast(pmod(h2, 64) as int))")
+    marks = np.zeros(MARK_WORDS, np.int64)
+    found = names.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return marks
+
+
+def _texts_of(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """(node, line): the text of each line in ``names`` (h1, h2)."""
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(names))  # 8 bytes for each of MARK_WORDS
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             raw, start, end, _, _, h1, h2, _ = _lines(block)
+            hit = (marks.value[h1 % MARK_WORDS] >> (h2 % 64) & 1).astype(bool)
             data = raw.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(h1), pa.array(h2), pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
-                                             ["h1", "h2", "line"])
+            lines = pa.array([data[a:b] for a, b in zip(start[hit].tolist(), end[hit].tolist())], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(h1[hit]), pa.array(h2[hit]), lines], ["h1", "h2", "line"])
+
+    lines = docs.select(F.col("text").cast("string")).mapInArrow(work, "h1 long, h2 long, line binary")
+    return lines.join(names, ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"]).select(_node(), "line")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _similar(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (node, other, x, y) whose lines x and y share at least ``percent`` of their runs."""
+    def runs(line: bytes) -> np.ndarray:
+        sums = prefix_sums(np.frombuffer(line, np.uint8))
+        first = np.arange(len(sums) - RUN)
+        return np.unique(run_hashes(sums, first, first + RUN))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for line in batch.column("line"):
-                sums = prefix_sums(np.frombuffer(line.as_py(), np.uint8))
-                first = np.arange(len(sums) - RUN)
-                sets.append(np.unique(run_hashes(sums, first, first + RUN)).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "runs"])
+            keep = []
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                a, b = runs(x), runs(y)
+                both = np.sort(np.concatenate([a, b]))
+                shared = int((both[1:] == both[:-1]).sum())
+                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            yield batch.select(["node", "other"]).filter(pa.array(keep, pa.bool_()))
 
-    lines = docs.select(F.col("text").cast("string")).mapInArrow(work, "h1 long, h2 long, line binary")
-    found = lines.join(wanted, ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"])
-    return found.select(_node(), "line").mapInArrow(cut, "node struct<h1: long, h2: long>, runs array<long>")
+    node = "struct<h1: long, h2: long>"
+    return pairs.select("node", "other", "x", "y").mapInArrow(work, f"node {node}, other {node}")
 
 
 def _node(a: str = "h1", b: str = "h2") -> Column:
@@ -122,11 +146,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     wanted = pairs.select("node.*").union(pairs.select("other.*")).distinct()
     path = scratch_path(spark, "line-names")
     wanted.write.parquet(path)
-    sets = _run_sets(docs, spark.read.parquet(path)).checkpoint()
-    both = pairs.join(sets.withColumnRenamed("runs", "x"), "node").join(
-        sets.select(F.col("node").alias("other"), F.col("runs").alias("y")), "other")
-    shared = F.size(F.array_intersect("x", "y"))
-    links = both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select(F.col("node").alias("a"), F.col("other").alias("b"))
+    texts = _texts_of(docs, spark.read.parquet(path)).checkpoint()
+    both = pairs.join(texts.withColumnRenamed("line", "x"), "node").join(
+        texts.select(F.col("node").alias("other"), F.col("line").alias("y")), "other")
+    links = _similar(both, percent).select(F.col("node").alias("a"), F.col("other").alias("b"))
     groups = connected_components(links).select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2"))
     path = scratch_path(spark, "line-groups")
     groups.write.parquet(path)
