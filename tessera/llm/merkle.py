@@ -49,7 +49,7 @@ def likeness(a: Column, b: Column) -> Column:
 def changed_sections(a: Column, b: Column) -> Column:
     """Numbers, from 0, of the sections in which two fingerprints differ; none if the roots are equal."""
     def split(p: Column) -> Column:
-        return F.slice(F.split(p, "/"), 2, 2**31 - 1)
+        return F.split(F.substring(p, 34, 1 << 30), "/")
 
     return F.when(F.substring(a, 1, 32) == F.substring(b, 1, 32), F.array().cast("array<int>")).otherwise(
         bind(F.arrays_zip(split(a).alias("a"), split(b).alias("b")), lambda both: F.filter(F.transform(
