@@ -109,7 +109,7 @@ def clean_text(c: ColumnOrName) -> Column:
 
 def split_field(c: ColumnOrName, sep: str, i: int) -> Column:
     """Part ``i`` (1-based) of a delimited string; null when absent."""
-    return F.split_part(col(c), F.lit(sep), F.lit(i))
+    return F.get(F.split(col(c), rf"\Q{sep}\E"), i - 1)
 
 
 def extract(c: ColumnOrName, pattern: str, group: int = 1, on_miss: str | None = None) -> Column:

@@ -82,6 +82,7 @@ def parse_kv_strict(lines: DataFrame, columns: list[str], text: str = "value",
     A line with any pair that is not exactly ``key<sep>value`` is dropped, and so
     is a line with the wrong number of pairs.
     """
+    pair_sep, kv_sep = _regex_quote(pair_sep), _regex_quote(kv_sep)
     pairs = F.split(F.col(text), pair_sep)
     well_formed = F.forall(pairs, lambda p: F.size(F.split(p, kv_sep)) == 2)
     values = F.transform(pairs, lambda p: F.split(p, kv_sep).getItem(1))
@@ -141,6 +142,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True,
     """
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("overwrite").option("header", header).option("sep", sep)
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     parts = list(partition_by)
     if parts:
         writer = writer.partitionBy(*parts)

@@ -32,7 +32,7 @@ from tessera.session import output_path
 
 FEED_SCHEMA = ("topic string, kafka_partition int, msg_offset bigint, arrival_ts timestamp, "
                "msg_key string, msg_value string")
-TWEET_SCHEMA = ("id bigint, created_at string, user struct<screen_name:string,followers:bigint>, "
+TWEET_SCHEMA = ("id bigint, created_at string, user string, "
                 "text string, lang string, _corrupt string")
 # Malformed JSON (for example a cut-off message) lands in _corrupt instead of yielding partial fields.
 JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
@@ -65,7 +65,7 @@ def tweet_columns(decoded: DataFrame) -> DataFrame:
     return decoded.where("decoded").select(
         "kafka_partition", "msg_offset", "arrival_ts", F.col("j.id").alias("tweet_id"),
         F.upper(F.col("j.created_at")).try_cast("timestamp").alias("created_at"),
-        F.col("j.user.screen_name").alias("screen_name"), F.col("j.text").alias("text"), F.col("j.lang").alias("lang"))
+        F.get_json_object("j.user", "$.screen_name").alias("screen_name"), F.col("j.text").alias("text"), F.col("j.lang").alias("lang"))
 
 
 def _checkpoint(spark: SparkSession, job: str, checkpoint: str | None) -> str:
