@@ -4,6 +4,10 @@ Lines are compared by their runs of 12 characters. Sketches of these are banded;
 band are candidates, and their full sets of runs are compared. Equal and similar lines form
 components, of each of which the first line by document and place stays.
 
+A line is first compared with the first and the previous one of its buckets, which links nearly all
+copies at the cost of rows, not pairs. Buckets that still hold several components are then searched for
+links that this left out.
+
 Lines under ``LEAST_BYTES`` say too little to be copies of each other, and always stay.
 """
 
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.near_dedup import band_keys, fast_sketch
+from tessera.llm.near_dedup import band_keys, compared, fast_sketch, links_beside_hubs
 from tessera.llm.text_blocks import blocks, offsets, prefix_sums, run_hashes
 from tessera.session import scratch_path, shared_dir
 
@@ -25,6 +29,7 @@ LEAST_BYTES, RUN = 40, 12
 BANDS, ROWS = 8, 4
 KEYS = [f"k{i}" for i in range(BANDS)]
 MARK_WORDS = 1 << 20
+NODE = "struct<h1: long, h2: long>"
 
 
 def _lines(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -100,25 +105,44 @@ def _texts_of(docs: DataFrame, names: DataFrame) -> DataFrame:
     return lines.join(names, ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"]).select(_node(), "line")
 
 
+def _run_set(line: bytes) -> np.ndarray:
+    sums = prefix_sums(np.frombuffer(line, np.uint8))
+    first = np.arange(len(sums) - RUN)
+    return np.unique(run_hashes(sums, first, first + RUN))
+
+
+def _run_sets(texts: DataFrame) -> DataFrame:
+    """(node, shingles): the distinct runs of each line in ``texts`` (node, line)."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([_run_set(x).view(np.int64) for x in batch.column("line").to_pylist()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), sets], ["node", "shingles"])
+
+    return texts.select("node", "line").mapInArrow(work, f"node {NODE}, shingles array<long>")
+
+
 def _similar(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (node, other, x, y) whose lines x and y share at least ``percent`` of their runs."""
-    def runs(line: bytes) -> np.ndarray:
-        sums = prefix_sums(np.frombuffer(line, np.uint8))
-        first = np.arange(len(sums) - RUN)
-        return np.unique(run_hashes(sums, first, first + RUN))
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                a, b = runs(x), runs(y)
+                a, b = _run_set(x), _run_set(y)
                 both = np.sort(np.concatenate([a, b]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["node", "other"]).filter(pa.array(keep, pa.bool_()))
 
-    node = "struct<h1: long, h2: long>"
-    return pairs.select("node", "other", "x", "y").mapInArrow(work, f"node {node}, other {node}")
+    return pairs.select("node", "other", "x", "y").mapInArrow(work, f"node {NODE}, other {NODE}")
+
+
+def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members a and hubs b of buckets that hold several components, with more members than were compared with each other."""
+    stars = pairs.where("is_hub").select(F.col("node").alias("a"), F.col("other").alias("b"))
+    stars = stars.union(stars.select(F.col("b").alias("a"), "b").distinct())
+    named = stars.join(groups.withColumnRenamed("node", "a"), "a", "left").select("a", "b", F.coalesce("component", "a").alias("component"))
+    mixed = named.groupBy("b").agg(F.min("component").alias("c0"), F.max("component").alias("c1"), F.count("*").alias("members"))
+    return stars.join(mixed.where("c0 != c1 and members > 3").select("b"), "b", "left_semi").select("a", "b")
 
 
 def _node(a: str = "h1", b: str = "h2") -> Column:
@@ -138,8 +162,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     bucket = Window.partitionBy("key").orderBy("h1", "h2")
     met = spread.select(_node(), F.struct(F.first("h1").over(bucket).alias("h1"), F.first("h2").over(bucket).alias("h2")).alias("hub"),
                         F.struct(F.lag("h1").over(bucket).alias("h1"), F.lag("h2").over(bucket).alias("h2")).alias("last"))
-    # a member is compared with the first and the previous one of its bucket, so buckets cost rows, not pairs
-    pairs = met.where("last.h1 is not null").select("node", F.explode(F.array_distinct(F.array("hub", "last"))).alias("other")).distinct()
+    others = F.array(F.struct(F.col("hub").alias("other"), F.lit(True).alias("is_hub")), F.struct(F.col("last").alias("other"), F.lit(False).alias("is_hub")))
+    others = F.when(F.col("hub") == F.col("last"), F.slice(others, 1, 1)).otherwise(others)
+    pairs = met.where("last.h1 is not null").select("node", F.inline(others)).groupBy("node", "other").agg(F.max("is_hub").alias("is_hub"))
     path = scratch_path(spark, "line-pairs")
     pairs.write.parquet(path)  # from the size of a table, Spark knows whether it can be sent to all tasks
     pairs = spark.read.parquet(path)
@@ -150,7 +175,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     both = pairs.join(texts.withColumnRenamed("line", "x"), "node").join(
         texts.select(F.col("node").alias("other"), F.col("line").alias("y")), "other")
     links = _similar(both, percent).select(F.col("node").alias("a"), F.col("other").alias("b"))
-    groups = connected_components(links).select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2"))
+    groups = connected_components(links)
+    unsettled = _unsettled(pairs, groups).checkpoint()
+    if not unsettled.isEmpty():
+        sets = _run_sets(texts.join(unsettled.select(F.col("a").alias("node")).distinct(), "node", "left_semi")).checkpoint()
+        more = links_beside_hubs(compared(unsettled, sets).checkpoint(), groups, sets, percent)
+        groups = connected_components(groups.toDF("a", "b").union(more))
+    groups = groups.select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2"))
     path = scratch_path(spark, "line-groups")
     groups.write.parquet(path)
 

@@ -101,7 +101,7 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) with both sizes, the number of shared shingles, and those of a that b lacks."""
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -139,12 +139,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     members = met.select("key", "node").join(central, "node")
     hubs = members.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
     sets = _shingles_of(docs, central, words).checkpoint()
-    stars = _compared(members.join(hubs, "key").select(F.col("node").alias("a"), "b").distinct(), sets).checkpoint()
+    stars = compared(members.join(hubs, "key").select(F.col("node").alias("a"), "b").distinct(), sets).checkpoint()
     links = stars.where(_similar("shared", "n", "n_b", percent)).select("a", "b")
     groups = connected_components(links).checkpoint()
 
-    rest = _compared(_open_pairs(stars, groups, percent), sets)
-    more = rest.where(_similar("shared", "n", "n_b", percent)).select("a", "b").checkpoint()
+    more = links_beside_hubs(stars, groups, sets, percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.union(more)).checkpoint()
 
@@ -157,6 +156,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def links_beside_hubs(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of one bucket that those to its hub leave in different components.
+
+    ``stars`` is what :func:`compared` returns for each member a and its hub b, the hub itself included;
+    ``groups`` holds the components (node, component) so far, and ``sets`` the shingles of each node.
+    """
+    rest = compared(_open_pairs(stars, groups, percent), sets)
+    return rest.where(_similar("shared", "n", "n_b", percent)).select("a", "b")
+
+
 def _open_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs that met in a bucket, lie in different components and may still be linked.
 
