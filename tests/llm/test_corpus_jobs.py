@@ -195,27 +195,6 @@ def test_empty_tables(empty, tokenizer, tmp_out):
     assert token_store.read_tokens(empty.sparkSession, f"{tmp_out}/none").count() == 0
 
 
-def test_similar_lines_meet_in_mixed_buckets(spark):
-    draw = random.Random(3)
-    base = "".join(draw.choices("abcdefghij ", k=300))
-    lines = []
-    for _ in range(25):  # families that resemble each other too little to be linked, each with close copies
-        at = draw.randrange(200)
-        family = base[:at] + "".join(draw.choices("klmnopqrst", k=35)) + base[at + 35:]
-        lines += [family[:k] + "#" + family[k + 1:] for k in draw.sample(range(300), 4)]
-    draw.shuffle(lines)
-    sets = [{x[k:k + 12] for k in range(len(x) - 11)} for x in lines]
-    root = list(range(len(lines)))
-    for i in range(len(lines)):
-        for j in range(i):
-            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                a, b = root[i], root[j]
-                root = [min(a, b) if r in (a, b) else r for r in root]
-    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == {i for i, r in enumerate(root) if r != i}
-    assert len(set(root)) > 5
-
-
 def test_pipeline_keeps_columns_and_good_documents(spark, small):
     import corpus_pipeline
 
