@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,16 +57,16 @@ def random_split(df: DataFrame, weights: Sequence[float], seed: int, key: Sequen
 
 def bucketize(df: DataFrame, c: str, splits: Sequence[float], out: str, labels: Sequence[str] | None = None,
               skip_invalid: bool = False) -> DataFrame:
-    """Left-closed bins of ``c`` with optional names; invalid values are kept as null or skipped."""
-    b = Bucketizer(splits=list(splits), inputCol=c, outputCol=f"{out}_idx",
-                   handleInvalid="skip" if skip_invalid else "keep")
-    binned = b.transform(df.withColumn(c, F.col(c).cast("double")))
-    if labels:
-        m = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(float(i)), F.lit(lab))])
-        binned = binned.withColumn(out, F.try_element_at(m, F.col(f"{out}_idx"))).drop(f"{out}_idx")
-    else:
-        binned = binned.withColumnRenamed(f"{out}_idx", out)
-    return binned
+    """Left-closed bins of ``c``, the last closed on both sides, numbered from 0 or named by ``labels``.
+
+    Values outside all bins, null and NaN give null, or lose their row with ``skip_invalid``.
+    """
+    x, last = F.col(c).cast("double"), len(splits) - 2
+    names = labels or [float(i) for i in range(last + 1)]
+    binned = df.withColumn(out, F.coalesce(*[
+        F.when((x >= splits[i]) & ((x <= splits[i + 1]) if i == last else (x < splits[i + 1])) & ~F.isnan(x), F.lit(names[i]))
+        for i in range(last + 1)]))
+    return binned.where(F.col(out).isNotNull()) if skip_invalid else binned
 
 
 def class_weights(df: DataFrame, label: str, weight: str = "weight", places: int = 2) -> DataFrame:

@@ -224,14 +224,9 @@ def flight_delay_tree(spark: SparkSession, root: str, out: str | None = None) ->
 def delay_feature_importance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Expanded features of the fitted delay tree ranked by importance, with readable names.
 
-    Uses the tree saved by :func:`flight_delay_tree` for the same input when this
-    session has one, and fits it otherwise.
+    Fits the tree of :func:`flight_delay_tree` to the flights as they are.
     """
-    saved = f"{_out(spark, 'flight_delay_tree', None, root)}/model"
-    try:
-        model, f = mdl.PipelineModel.load(saved), labelled(spark, root)
-    except Exception:
-        model, f = _fit_delay_tree(spark, root, _out(spark, "delay_feature_importance", out, root))
+    model, f = _fit_delay_tree(spark, root, _out(spark, "delay_feature_importance", out, root))
     names = mdl.feature_names(model, f)
     return mdl.rank_features(spark, names, model.stages[-1].featureImportances.toArray()).select(
         F.col("position").cast("int").alias("position"), "feature", "importance")

@@ -17,7 +17,7 @@ from tessera.operators import features as feat
 from tessera.operators import metrics as met
 from tessera.operators import recommend as rec
 from tessera.operators import windows as win
-from tessera.session import job_path
+from tessera.session import job_path, scratch_path
 from tessera.sources.files import write_parquet
 from tessera.sources.tables import read_table
 
@@ -96,62 +96,61 @@ def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return c.where(~is_test), c.where(is_test)
 
 
-def _model_path(spark: SparkSession, root: str) -> str:
-    return job_path(spark, "rating_model", root)
+def model(spark: SparkSession, root: str) -> tuple[ALSModel, DataFrame]:
+    """The factorisation fitted to the training ratings, and its users (user_id, user).
 
-
-def model(spark: SparkSession, root: str) -> ALSModel:
-    """The fitted factorisation for ``root``: loaded when this session already trained it, else fitted and saved."""
-    path = _model_path(spark, root)
-    try:
-        return ALSModel.load(path)
-    except Exception:
-        train, _ = _split(spark, root)
-        fitted = rec.fit_als(train.withColumn("user_id", F.col("user_id").cast("int")), "user_id", "movie_id", "rating",
-                             rank=10, reg=0.1, seed=42)
-        fitted.write().overwrite().save(path)
-        return ALSModel.load(path)
+    Users are numbered from 1, since a factorisation takes 32-bit ids only. Each call fits anew,
+    so the model always belongs to the ratings as they are.
+    """
+    train, _ = _split(spark, root)
+    users = win.global_row_number(train.where("user_id is not null").select("user_id").distinct(), ["user_id"], name="user")
+    users = users.select("user_id", F.col("user").cast("int").alias("user"))
+    fitted = rec.fit_als(train.join(users, "user_id"), "user", "movie_id", "rating", rank=10, reg=0.1, seed=42)
+    path = scratch_path(spark, "rating-model")
+    fitted.save(path)
+    return ALSModel.load(path), users
 
 
-def _test_pairs(spark: SparkSession, root: str) -> DataFrame:
+def _scored_test(spark: SparkSession, root: str, fitted: ALSModel, users: DataFrame) -> DataFrame:
     _, test = _split(spark, root)
-    return test.withColumn("user_id", F.col("user_id").cast("int"))
+    return rec.predict_ratings(fitted, test.join(users, "user_id"))
 
 
 def movie_recommendations(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
     """Top ``k`` movies for every trained user; writes both factor tables and test RMSE, MAE and R squared."""
     path = _out(spark, "movie_recommendations", out, root)
-    m = model(spark, root)
-    write_parquet(m.userFactors, f"{path}/user_factors")
+    m, users = model(spark, root)
+    factors = m.userFactors.join(users, F.col("id") == F.col("user")).select(F.col("user_id").alias("id"), "features")
+    write_parquet(factors, f"{path}/user_factors")
     write_parquet(m.itemFactors, f"{path}/movie_factors")
-    scored = rec.predict_ratings(m, _test_pairs(spark, root))
+    scored = _scored_test(spark, root, m, users)
     write_parquet(met.regression_metrics(scored, "rating", "prediction"), f"{path}/test_metrics")
-    recs = rec.recommend_items(m, k, "user_id", "movie_id")
-    write_parquet(recs, f"{path}/recommendations")
-    return spark.read.parquet(f"{path}/recommendations").select(
-        F.col("user_id").cast("bigint").alias("user_id"), "position", "movie_id", "score")
+    recs = rec.recommend_items(m, k, "user", "movie_id").join(users, "user")
+    write_parquet(recs.select("user_id", "position", "movie_id", "score"), f"{path}/recommendations")
+    return spark.read.parquet(f"{path}/recommendations")
 
 
 def movie_audiences(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` users predicted to rate each trained movie highest."""
-    recs = rec.recommend_users(model(spark, root), k, "user_id", "movie_id")
-    return recs.select("movie_id", "position", F.col("user_id").cast("bigint").alias("user_id"), "score")
+    m, users = model(spark, root)
+    return rec.recommend_users(m, k, "user", "movie_id").join(users, "user").select("movie_id", "position", "user_id", "score")
 
 
 def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Held-out pairs of known users and movies, scored, clipped to 1-5 and rounded half to even."""
-    scored = rec.predict_ratings(model(spark, root), _test_pairs(spark, root))
-    return scored.select(F.col("user_id").cast("bigint").alias("user_id"), "movie_id", "rating", "prediction", "rounded",
-                         ((F.col("rating") <= 1) & (F.col("prediction") >= 4)).alias("false_positive"))
+    return _scored_test(spark, root, *model(spark, root)).select(
+        "user_id", "movie_id", "rating", "prediction", "rounded",
+        ((F.col("rating") <= 1) & (F.col("prediction") >= 4)).alias("false_positive"))
 
 
 def recommendation_ranking_metrics(spark: SparkSession, root: str, k: int = 5, depth: int = 15) -> DataFrame:
     """MAP and precision at ``k`` of each test user's top ``depth`` list against their
     held-out movies rated above 2.5."""
-    test = _test_pairs(spark, root)
+    _, test = _split(spark, root)
     relevant = test.where(F.col("rating") > 2.5).select("user_id", "movie_id")
-    recs = rec.recommend_items(model(spark, root), depth, "user_id", "movie_id",
-                               users=test.select("user_id").distinct())
+    m, users = model(spark, root)
+    tested = users.join(test.select("user_id"), "user_id", "left_semi")
+    recs = rec.recommend_items(m, depth, "user", "movie_id", users=tested.select("user")).join(users, "user").drop("user")
     return rec.ranking_metrics(recs, relevant, "user_id", "movie_id", k).select(
         "users", "map", F.col(f"precision_at_{k}").alias("precision_at_5"))
 
