@@ -12,9 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest table broadcast by lookup_join without a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def project(df: DataFrame, exprs: Sequence[Column | str] | None = None,
             rename: Mapping[str, str] | None = None, add: Mapping[str, Column] | None = None,
@@ -57,34 +54,22 @@ def replace_values(df: DataFrame, mapping: Mapping, cols: Sequence[str] | None =
     return df.replace(dict(mapping), subset=list(cols) if cols else None)
 
 
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking its row count against ``max_rows``."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
 def inner_join(a: DataFrame, b: DataFrame, on, how: str = "inner") -> DataFrame:
     """Equi-join by expression, shared column name(s) or composite key."""
     return a.join(b, on, how)
 
 
-def snowflake_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, object]],
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Chains fact -> dimension joins; each small dimension is broadcast after a size check."""
+def snowflake_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, object]]) -> DataFrame:
+    """Chains fact -> dimension joins."""
     out = fact
     for dim, on in dims:
-        out = out.join(broadcast_if_small(dim, max_rows), on, "inner")
+        out = out.join(dim, on, "inner")
     return out
 
 
-def lookup_join(df: DataFrame, dim: DataFrame, key, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Adds columns from a small table; broadcast when it is proven small."""
-    return df.join(broadcast_if_small(dim, max_rows), key, how)
+def lookup_join(df: DataFrame, dim: DataFrame, key, how: str = "left") -> DataFrame:
+    """Adds columns from another table, by default keeping rows without a match."""
+    return df.join(dim, key, how)
 
 
 def join_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],

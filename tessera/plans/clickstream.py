@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import scans
 from tessera.operators import sessions as ses
+from tessera.operators import windows as win
 from tessera.session import job_path
 from tessera.sources.files import write_parquet
 from tessera.sources.tables import read_table
@@ -93,6 +95,34 @@ def funnel_totals(spark: SparkSession, root: str) -> DataFrame:
     return ses.funnel_totals(_funnel(spark, root), len(FUNNEL_STEPS))
 
 
+def purchase_lead_up(spark: SparkSession, root: str, span_ms: int = GAP_MS) -> DataFrame:
+    """For every purchase, what the visitor viewed and put in the cart in the ``span_ms`` before it.
+
+    Rows meet by visitor and stretch of time, each purchase looking into its own stretch and the one before,
+    so the events of a busy visitor are spread over many tasks.
+    """
+    e = events(spark, root)
+    stretch = F.floor(F.col("event_time_ms") / span_ms)
+    bought = e.where("event = 'transaction'").select("visitor_id", "event_time_ms", "item_id", "transaction_id")
+    seen = e.where("event in ('view', 'addtocart')").select(
+        F.col("visitor_id").alias("_visitor"), F.col("event_time_ms").alias("_ms"), "event", stretch.alias("_stretch"))
+    near = bought.withColumn("_at", F.explode(F.array(stretch, stretch - 1))).join(
+        seen, (F.col("visitor_id") == F.col("_visitor")) & (F.col("_at") == F.col("_stretch"))
+        & F.col("_ms").between(F.col("event_time_ms") - span_ms, F.col("event_time_ms")), "left")
+    return near.groupBy(*bought.columns).agg(
+        F.count_if(F.col("event") == "view").alias("views"), F.count_if(F.col("event") == "addtocart").alias("cart_adds"),
+        F.min("_ms").alias("first_ms")).withColumn("minutes", (F.col("event_time_ms") - F.col("first_ms")) / 60000)
+
+
+def longest_site_silences(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` longest spells without any event on the whole site, the earlier first among equally long ones."""
+    times = read_table(spark, root, "web_events").select("event_time_ms").where("event_time_ms is not null").distinct()
+    gaps = scans.global_lags(times, ["event_time_ms"], "event_time_ms", lags=(1,)).where("lag1 is not null")
+    top = win.top_k(gaps, [F.col("diff1").desc(), F.col("lag1").asc()], k)
+    return top.select(F.col("position").cast("int").alias("position"), F.col("lag1").alias("start_ms"),
+                      F.col("event_time_ms").alias("end_ms"), (F.col("diff1") / 60000).alias("minutes"))
+
+
 # --- reference SQL ------------------------------------------------------------
 
 SESSIONIZED_EVENTS_SQL = """
@@ -170,3 +200,20 @@ SELECT CAST(COUNT(*) AS BIGINT) AS sessions, CAST(SUM(step1) AS BIGINT) AS step1
        CAST(SUM(step2) AS BIGINT) AS step2_sessions, CAST(SUM(step3) AS BIGINT) AS step3_sessions
 FROM ({SESSION_FUNNEL_SQL}) f
 """
+
+PURCHASE_LEAD_UP_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_events), p AS (SELECT * FROM e WHERE event = 'transaction')
+SELECT p.visitor_id, p.event_time_ms, p.item_id, p.transaction_id, COUNT(*) FILTER (s.event = 'view') AS views,
+       COUNT(*) FILTER (s.event = 'addtocart') AS cart_adds, MIN(s.event_time_ms) AS first_ms,
+       (p.event_time_ms - MIN(s.event_time_ms)) / 60000 AS minutes
+FROM p LEFT JOIN e s ON s.visitor_id = p.visitor_id AND s.event IN ('view', 'addtocart')
+  AND s.event_time_ms BETWEEN p.event_time_ms - 1800000 AND p.event_time_ms
+GROUP BY p.visitor_id, p.event_time_ms, p.item_id, p.transaction_id
+"""
+
+LONGEST_SITE_SILENCES_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY end_ms - start_ms DESC, start_ms) AS INTEGER) AS position, start_ms, end_ms,
+       (end_ms - start_ms) / 60000 AS minutes
+FROM (SELECT LAG(t) OVER (ORDER BY t) AS start_ms, t AS end_ms FROM (SELECT DISTINCT event_time_ms AS t FROM web_events) d)
+WHERE start_ms IS NOT NULL QUALIFY position <= 10
+"""

@@ -47,6 +47,20 @@ def tweet_style_counts(spark: SparkSession, root: str) -> DataFrame:
     return t.select("tweet_id", kept.alias("kept_words"), punct.alias("punctuation"))
 
 
+def audit_operations_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and action: operations, failures, bytes and mean logging delay; redelivered messages count once."""
+    tx.register_audit_parsers(spark)
+    lines = read_table(spark, root, "feed_messages").where(F.col("topic") == "audit").select("msg_key", "msg_value").distinct()
+    return spark.sql("""
+        SELECT CAST(log_time AS DATE) AS day, action, COUNT(*) AS operations, COUNT_IF(status = 'FAILED') AS failed,
+               COUNT_IF(status = 'FAILED') / COUNT(*) AS failed_share, COUNT_IF(bytes IS NULL) AS no_bytes,
+               SUM(bytes) AS total_bytes, AVG((unix_micros(log_time) - unix_micros(event_time)) / 1e6D) AS avg_delay_s
+        FROM (SELECT audit_time(msg_value) AS log_time, upper(audit_field(msg_value, 'action')) AS action,
+                     upper(audit_field(msg_value, 'status')) AS status, try_cast(audit_field(msg_value, 'bytes') AS BIGINT) AS bytes,
+                     try_cast(upper(audit_field(msg_value, 'at')) AS TIMESTAMP) AS event_time FROM {lines})
+        GROUP BY 1, 2""", lines=lines)
+
+
 # --- reference SQL ---------------------------------------------------------------
 
 def _audit_field_sql(name: str) -> str:
@@ -89,3 +103,15 @@ LEFT JOIN (SELECT tweet_id, COUNT(*) AS kept FROM {_WORDS_SQL} w WHERE length(wo
   ON t.tweet_id = k.tweet_id
 WHERE t.text IS NOT NULL
 """
+
+AUDIT_OPERATIONS_REPORT_SQL = f"""
+WITH m AS (SELECT upper({_audit_field_sql('action')}) AS action, upper({_audit_field_sql('status')}) AS status,
+       TRY_CAST({_audit_field_sql('bytes')} AS BIGINT) AS bytes,
+       try_strptime(substr(trim(msg_value), 1, 23), '%Y-%m-%d %H:%M:%S.%g') AS log_time,
+       TRY_CAST(upper({_audit_field_sql('at')}) AS TIMESTAMPTZ) AS event_time
+   FROM (SELECT DISTINCT msg_key, msg_value FROM feed_messages WHERE topic = 'audit') d)
+SELECT CAST(log_time AS DATE) AS day, action, COUNT(*) AS operations, COUNT(*) FILTER (status = 'FAILED') AS failed,
+       COUNT(*) FILTER (status = 'FAILED') / COUNT(*) AS failed_share, COUNT(*) FILTER (bytes IS NULL) AS no_bytes,
+       CAST(SUM(bytes) AS BIGINT) AS total_bytes, AVG((epoch_us(log_time) - epoch_us(event_time)) / 1e6) AS avg_delay_s
+FROM m GROUP BY 1, 2
+"""

@@ -155,6 +155,29 @@ def recommendation_ranking_metrics(spark: SparkSession, root: str, k: int = 5, d
         "users", "map", F.col(f"precision_at_{k}").alias("precision_at_5"))
 
 
+# --- titles and genres ----------------------------------------------------------------
+
+def _movies(spark: SparkSession, root: str) -> DataFrame:
+    """(movie_id, title, genres): the names of the genre columns, ``unknown`` to ``western``, that are 1."""
+    m = read_table(spark, root, "movies")
+    names = m.columns[m.columns.index("unknown"):m.columns.index("western") + 1]
+    marked = F.array_compact(F.array(*[F.when(F.col(g) == 1, F.lit(g)) for g in names]))
+    return m.select("movie_id", "title", marked.alias("genres"))
+
+
+def describe_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The recommended movies of each user with title, genres and the rounded rating; unlisted movies are left out."""
+    recs = movie_recommendations(spark, root).join(_movies(spark, root), "movie_id")
+    return recs.select("user_id", "position", "movie_id", "score", F.round("score").alias("rating"), "title", "genres")
+
+
+def user_genre_tastes(spark: SparkSession, root: str) -> DataFrame:
+    """How many movies of each genre every user has rated, and their mean rating."""
+    rated = curated(spark, root).join(_movies(spark, root), "movie_id")
+    return rated.select("user_id", F.explode("genres").alias("genre"), "rating").groupBy("user_id", "genre").agg(
+        F.count("*").alias("movies"), F.avg("rating").alias("avg_rating"))
+
+
 # --- reference SQL ------------------------------------------------------------------
 
 _CURATED_SQL = """(SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating, MAX(rated_at) AS rated_at,
@@ -202,3 +225,11 @@ SELECT user_id, movie_id, rating,
             THEN 'test' ELSE 'train' END AS part
 FROM {_CURATED_SQL} c
 """
+
+USER_GENRE_TASTES_SQL = f"""
+SELECT c.user_id, g.genre, COUNT(*) AS movies, AVG(c.rating) AS avg_rating
+FROM {_CURATED_SQL} c
+JOIN (UNPIVOT (SELECT * EXCLUDE (title, release_date) FROM movies) ON COLUMNS(* EXCLUDE (movie_id)) INTO NAME genre VALUE flag) g
+  ON g.movie_id = c.movie_id AND g.flag = 1
+GROUP BY c.user_id, g.genre
+"""

@@ -13,11 +13,13 @@ Conventions shared by the reports:
 Plan shape: order lines are first reduced to one row per order
 (:func:`order_totals`), so the large join with ``shop_orders`` sees one row per
 order and reuses the aggregate's hash partitioning on the order id. The three
-fixed dimension tables are broadcast after a row-count check.
+dimension tables are joined plainly: Spark broadcasts them while their size allows it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +30,11 @@ from tessera.operators import relational as rel
 from tessera.operators import scans
 from tessera.operators import windows as win
 from tessera.session import job_path
-from tessera.sources.files import write_csv, write_parquet
+from tessera.sources.files import (read_csv_inferred, read_escaped, read_pairs, write_csv, write_escaped, write_pairs,
+                                   write_parquet)
 from tessera.sources.tables import read_table
 
 INVALID_STATUSES = ("CANCELED", "SUSPECTED_FRAUD")
-DIMENSION_MAX_ROWS = 1_000_000
 
 
 # --- inputs -----------------------------------------------------------------
@@ -68,8 +70,8 @@ def product_dims(spark: SparkSession, root: str) -> DataFrame:
     p = read_table(spark, root, "products", ["product_id", "product_name", "product_category_id"])
     c = read_table(spark, root, "categories", ["category_id", "category_department_id", "category_name"])
     d = read_table(spark, root, "departments", ["department_id", "department_name"])
-    return (p.join(rel.broadcast_if_small(c, DIMENSION_MAX_ROWS), p.product_category_id == c.category_id)
-            .join(rel.broadcast_if_small(d, DIMENSION_MAX_ROWS), F.col("category_department_id") == d.department_id)
+    return (p.join(c, p.product_category_id == c.category_id)
+            .join(d, F.col("category_department_id") == d.department_id)
             .select("product_id", "product_name", "category_name", "department_name"))
 
 
@@ -77,7 +79,7 @@ def product_categories(spark: SparkSession, root: str) -> DataFrame:
     """Product -> category name, products whose category is missing left out."""
     p = read_table(spark, root, "products", ["product_id", "product_name", "product_category_id"])
     c = read_table(spark, root, "categories", ["category_id", "category_name"])
-    return (p.join(rel.broadcast_if_small(c, DIMENSION_MAX_ROWS), p.product_category_id == c.category_id)
+    return (p.join(c, p.product_category_id == c.category_id)
             .select("product_id", "product_name", "category_name"))
 
 
@@ -173,7 +175,7 @@ def department_revenue_frame(spark: SparkSession, root: str) -> DataFrame:
     """Valid revenue by department and order year (no output written)."""
     o = valid(orders(spark, root)).select("order_id", "order_year")
     l = lines(spark, root)
-    dims = rel.broadcast_if_small(product_dims(spark, root), DIMENSION_MAX_ROWS)
+    dims = product_dims(spark, root)
     joined = (l.join(dims, l.order_item_product_id == dims.product_id)
               .join(o, l.order_item_order_id == o.order_id))
     return (joined.groupBy("department_name", F.col("order_year").cast("int").alias("order_year"))
@@ -295,7 +297,7 @@ def _valid_product_revenue(spark: SparkSession, root: str) -> DataFrame:
 def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` products earning most over valid orders."""
     p = read_table(spark, root, "products", ["product_id", "product_name"])
-    revenue = _valid_product_revenue(spark, root).join(rel.broadcast_if_small(p, DIMENSION_MAX_ROWS), "product_id")
+    revenue = _valid_product_revenue(spark, root).join(p, "product_id")
     ranked = win.top_k(revenue, [F.col("revenue").desc(), F.col("product_id").asc()], k)
     return ranked.select(F.col("position").cast("int").alias("position"), "product_id", "product_name", "revenue")
 
@@ -305,7 +307,7 @@ def top_products_by_month(spark: SparkSession, root: str, k: int = 5) -> DataFra
     o = valid(orders(spark, root)).select("order_id", "order_year", "order_month")
     p = read_table(spark, root, "products", ["product_id", "product_name"])
     l = lines(spark, root)
-    by_name = (l.join(rel.broadcast_if_small(p, DIMENSION_MAX_ROWS), l.order_item_product_id == p.product_id)
+    by_name = (l.join(p, l.order_item_product_id == p.product_id)
                .join(o, l.order_item_order_id == o.order_id)
                .groupBy(F.col("order_year").cast("int").alias("order_year"),
                         F.col("order_month").cast("int").alias("order_month"), "product_name")
@@ -316,7 +318,7 @@ def top_products_by_month(spark: SparkSession, root: str, k: int = 5) -> DataFra
 def popular_categories(spark: SparkSession, root: str, k: int = 10, measure: str = "line_count") -> DataFrame:
     """The ``k`` most ordered category names with line counts and units; ``measure`` ranks."""
     l = lines(spark, root)
-    pc = rel.broadcast_if_small(product_categories(spark, root), DIMENSION_MAX_ROWS)
+    pc = product_categories(spark, root)
     counts = (l.join(pc, l.order_item_product_id == pc.product_id).groupBy("category_name")
               .agg(F.count(F.lit(1)).alias("line_count"), F.sum("order_item_quantity").cast("bigint").alias("units")))
     ranked = win.top_k(counts, [F.col(measure).desc(), F.col("category_name").asc()], k)
@@ -327,7 +329,7 @@ def category_quarters(spark: SparkSession, root: str) -> DataFrame:
     """Valid revenue per category name and year in four quarter columns and a total."""
     o = valid(orders(spark, root)).select("order_id", "order_year", F.quarter("order_day").alias("q"))
     l = lines(spark, root)
-    pc = rel.broadcast_if_small(product_categories(spark, root), DIMENSION_MAX_ROWS)
+    pc = product_categories(spark, root)
     joined = (l.join(pc, l.order_item_product_id == pc.product_id)
               .join(o, l.order_item_order_id == o.order_id)
               .withColumn("order_year", F.col("order_year").cast("int")))
@@ -525,7 +527,7 @@ def order_value_box_stats(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("iqr", F.col("q3") - F.col("q1")))
     fences = stats.select("order_month", (F.col("q1") - 1.5 * F.col("iqr")).alias("lo_fence"),
                           (F.col("q3") + 1.5 * F.col("iqr")).alias("hi_fence"))
-    whiskers = (totals.join(rel.broadcast_if_small(fences, DIMENSION_MAX_ROWS), "order_month")
+    whiskers = (totals.join(fences, "order_month")
                 .groupBy("order_month")
                 .agg(F.min(F.when(F.col("t") >= F.col("lo_fence"), F.col("t"))).alias("whisker_low"),
                      F.max(F.when(F.col("t") <= F.col("hi_fence"), F.col("t"))).alias("whisker_high"),
@@ -557,6 +559,57 @@ def order_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: in
     return o.where(hash_uniform(seed, "order_id") < fraction)
 
 
+# --- customer value -----------------------------------------------------------
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: number and value of valid orders, the first and the latest of them, and days since the latest."""
+    o = valid(orders(spark, root)).where("order_day is not null").select("order_id", "order_customer_id", "order_day")
+    per_order = order_totals(lines(spark, root)).join(o, "order_id")
+    place = F.struct("order_day", "order_id")
+    found = per_order.groupBy("order_customer_id").agg(
+        F.count("*").alias("orders"), F.sum("order_total").cast("double").alias("spend"),
+        F.min("order_day").alias("first_day"), F.max("order_day").alias("last_day"),
+        F.min_by("order_total", place).cast("double").alias("first_value"),
+        F.max_by("order_total", place).cast("double").alias("last_value"))
+    return found.withColumn("days_since_last", F.datediff(per_order.agg(F.max("order_day")).scalar(), "last_day"))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new customers who order again in every later month.
+
+    Orders are first reduced to one row per customer and month, so no customer weighs more than the calendar.
+    """
+    months = valid(orders(spark, root)).where("order_day is not null").select(
+        "order_customer_id", F.trunc("order_day", "month").alias("month")).distinct()
+    joined = months.groupBy("order_customer_id").agg(F.min("month").alias("cohort_month"))
+    active = months.join(joined, "order_customer_id").groupBy("cohort_month", "month").agg(F.count("*").alias("active"))
+    last = F.months_between(months.agg(F.max("month")).scalar(), "cohort_month").cast("int")
+    cohorts = joined.groupBy("cohort_month").agg(F.count("*").alias("customers")).select(
+        "cohort_month", "customers", F.explode(F.sequence(F.lit(0), last)).alias("months_after"))
+    cohorts = cohorts.withColumn("month", F.add_months("cohort_month", F.col("months_after")))
+    count = F.coalesce("active", F.lit(0).cast("bigint"))
+    return cohorts.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", "months_after", "customers", count.alias("active"), (count / F.col("customers")).alias("retention"))
+
+
+def customer_file_exchange(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Exports the customers as comma, tab and bar separated files and as ``column=value`` lines, and reads all back.
+
+    Replaces earlier output. The types that a receiver would infer from the comma separated files are written beside them.
+    """
+    path = _output(spark, "customer_file_exchange", out, root)
+    c = read_table(spark, root, "shop_customers")
+    received = []
+    for name, sep in (("csv", ","), ("tsv", "\t"), ("psv", "|")):
+        write_escaped(c, f"{path}/{name}", sep)
+        received.append(read_escaped(spark, f"{path}/{name}", c.schema, sep).select(F.lit(name).alias("format"), "*"))
+    write_pairs(c, f"{path}/kv")
+    received.append(read_pairs(spark, f"{path}/kv", c.schema).select(F.lit("kv").alias("format"), "*"))
+    types = read_csv_inferred(spark, f"{path}/csv").dtypes
+    write_csv(spark.createDataFrame(types, "column_name string, inferred_type string"), f"{path}/csv_types")
+    return reduce(DataFrame.unionByName, received)
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ----
 
 _ORDERS_SQL = """(SELECT order_id, order_customer_id, order_status, order_date,
@@ -851,3 +904,31 @@ SELECT CAST(COUNT(*) AS BIGINT) AS purchases, CAST(COUNT(DISTINCT order_customer
        (SELECT MAX(units) FROM p) AS top_product_units
 FROM j
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH v AS (SELECT o.order_id, o.order_customer_id, o.order_day, SUM(l.amount) AS amount
+   FROM {_ORDERS_SQL} o JOIN {_LINES_SQL} l ON l.order_item_order_id = o.order_id
+   WHERE o.{_VALID} AND o.order_day IS NOT NULL GROUP BY ALL)
+SELECT order_customer_id, COUNT(*) AS orders, CAST(SUM(amount) AS DOUBLE) AS spend, MIN(order_day) AS first_day,
+       MAX(order_day) AS last_day, CAST(arg_min(amount, (order_day, order_id)) AS DOUBLE) AS first_value,
+       CAST(arg_max(amount, (order_day, order_id)) AS DOUBLE) AS last_value,
+       CAST((SELECT MAX(order_day) FROM v) - MAX(order_day) AS INTEGER) AS days_since_last
+FROM v GROUP BY order_customer_id
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH v AS (SELECT DISTINCT order_customer_id AS c, date_trunc('month', order_day) AS m FROM {_ORDERS_SQL} o
+   WHERE {_VALID} AND order_day IS NOT NULL),
+n AS (SELECT c, MIN(m) AS cohort FROM v GROUP BY c),
+s AS (SELECT cohort, COUNT(*) AS customers FROM n GROUP BY cohort),
+g AS (SELECT cohort, customers, unnest(range(date_diff('month', cohort, (SELECT MAX(m) FROM v)) + 1)) AS k FROM s)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(k AS INTEGER) AS months_after, customers, COUNT(v.c) AS active,
+       COUNT(v.c) / customers AS retention
+FROM g JOIN n ON n.cohort = g.cohort
+LEFT JOIN v ON v.c = n.c AND date_diff('month', g.cohort, v.m) = k
+GROUP BY g.cohort, k, customers
+"""
+
+CUSTOMER_FILE_EXCHANGE_SQL = """
+SELECT f.format, c.* FROM shop_customers c, (VALUES ('csv'), ('tsv'), ('psv'), ('kv')) f(format)
+"""

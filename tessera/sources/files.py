@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
@@ -178,3 +178,59 @@ def write_text_pairs(df: DataFrame, path: str, key: str, value: str) -> None:
     """Writes ``(key,value)`` lines, one per row."""
     line: Column = F.format_string("(%s,%s)", F.col(key), F.col(value))
     df.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+# --- text that survives any value ------------------------------------------------
+
+#: What stands for characters that would end a line or a field, and for null.
+ESCAPES = {"\n": r"\n", "\r": r"\r", ",": r"\c", "=": r"\e"}
+NULL_MARK = r"\N"
+
+
+def escape_text(c: Column, chars: str = "\n\r") -> Column:
+    """Doubles backslashes and writes each of ``chars`` as a backslash and a letter."""
+    c = F.replace(c, F.lit("\\"), F.lit("\\\\"))
+    for ch in chars:
+        c = F.replace(c, F.lit(ch), F.lit(ESCAPES[ch]))
+    return c
+
+
+def unescape_text(c: Column) -> Column:
+    """Reverses :func:`escape_text`. Between doubled backslashes, every other backslash begins an escape."""
+    def plain(part: Column) -> Column:
+        for ch, code in ESCAPES.items():
+            part = F.replace(part, F.lit(code), F.lit(ch))
+        return part
+
+    return F.array_join(F.transform(F.split(c, r"\\\\"), plain), "\\")
+
+
+def write_escaped(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Separated text with a header that keeps every value: null apart from empty text, blanks, quotes and line breaks.
+
+    Each row takes one line, so large files can still be read by many tasks.
+    """
+    text = [F.coalesce(escape_text(F.col(c).cast("string")), F.lit(NULL_MARK)).alias(c) for c in df.columns]
+    df.select(*text).write.mode("overwrite").csv(path, sep=sep, header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                                 ignoreTrailingWhiteSpace=False)
+
+
+def read_escaped(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Reads what :func:`write_escaped` wrote, as ``schema``."""
+    text = StructType([StructField(f.name, StringType()) for f in schema])
+    rows = spark.read.schema(text).csv(path, sep=sep, header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                       ignoreTrailingWhiteSpace=False)
+    value = {f.name: F.coalesce(f.name, F.lit("")) for f in schema}
+    return rows.select(*[F.when(value[f.name] != NULL_MARK, unescape_text(value[f.name])).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def write_pairs(df: DataFrame, path: str) -> None:
+    """One line of ``column=value`` pairs per row, separated by commas; a null value has no pair."""
+    pairs = [F.concat(F.lit(f"{c}="), escape_text(F.col(c).cast("string"), "\n\r,=")) for c in df.columns]
+    df.select(F.concat_ws(",", *pairs).alias("value")).write.mode("overwrite").text(path)
+
+
+def read_pairs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Reads what :func:`write_pairs` wrote, as ``schema``; pairs may stand in any order."""
+    pairs = spark.read.text(path).select(F.str_to_map("value", F.lit(","), F.lit("=")).alias("pairs"))
+    return pairs.select(*[unescape_text(F.col("pairs")[f.name]).cast(f.dataType).alias(f.name) for f in schema])
