@@ -4,6 +4,11 @@ Lines are compared by their runs of 12 characters. Sketches of these are banded;
 band are candidates, and their full sets of runs are compared. Equal and similar lines form
 components, of each of which the first line by document and place stays.
 
+A line is first compared with the first and the previous one of its buckets, which links nearly all
+copies at the cost of rows, not pairs. Lines of buckets that still hold several components are then
+searched for the links that this left out: similar lines share one of their rarest runs, so only lines
+that meet in one of these are paired.
+
 Lines under ``LEAST_BYTES`` say too little to be copies of each other, and always stay.
 """
 
@@ -25,6 +30,8 @@ LEAST_BYTES, RUN = 40, 12
 BANDS, ROWS = 8, 4
 KEYS = [f"k{i}" for i in range(BANDS)]
 MARK_WORDS = 1 << 20
+NODE = "struct<h1: long, h2: long>"
+BITS = [f"b{i}" for i in range(4)]
 
 
 def _lines(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -100,25 +107,98 @@ def _texts_of(docs: DataFrame, names: DataFrame) -> DataFrame:
     return lines.join(names, ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"]).select(_node(), "line")
 
 
-def _similar(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (node, other, x, y) whose lines x and y share at least ``percent`` of their runs."""
-    def runs(line: bytes) -> np.ndarray:
-        sums = prefix_sums(np.frombuffer(line, np.uint8))
-        first = np.arange(len(sums) - RUN)
-        return np.unique(run_hashes(sums, first, first + RUN))
+def _run_set(line: bytes) -> np.ndarray:
+    sums = prefix_sums(np.frombuffer(line, np.uint8))
+    first = np.arange(len(sums) - RUN)
+    return np.unique(run_hashes(sums, first, first + RUN))
+
 
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (node, other) whose lines, in ``texts`` (node, line), share at least ``percent`` of their runs."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                a, b = runs(x), runs(y)
+                a, b = _run_set(x), _run_set(y)
                 both = np.sort(np.concatenate([a, b]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["node", "other"]).filter(pa.array(keep, pa.bool_()))
 
-    node = "struct<h1: long, h2: long>"
-    return pairs.select("node", "other", "x", "y").mapInArrow(work, f"node {node}, other {node}")
+    both = pairs.join(texts.withColumnRenamed("line", "x"), "node").join(
+        texts.select(F.col("node").alias("other"), F.col("line").alias("y")), "other")
+    return both.select("node", "other", "x", "y").mapInArrow(work, f"node {NODE}, other {NODE}")
+
+
+def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, component) of the lines in buckets that hold several components, and more lines than were all compared with each other."""
+    stars = pairs.where("is_hub").select("node", F.col("other").alias("hub"))
+    stars = stars.union(stars.select(F.col("hub").alias("node"), "hub").distinct())
+    named = stars.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = named.groupBy("hub").agg(F.min("component").alias("c0"), F.max("component").alias("c1"), F.count("*").alias("members"))
+    return named.join(mixed.where("c0 != c1 and members > 3").select("hub"), "hub", "left_semi").select("node", "component").distinct()
+
+
+def _run_counts(lines: DataFrame) -> np.ndarray:
+    """How many runs of the lines fall on each of MARK_WORDS places; a run is at most as frequent as its place."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(MARK_WORDS, np.int64)
+        for block in blocks(batches, "line"):
+            runs = np.concatenate([_run_set(x) for x in block.column("line").to_pylist()])
+            total += np.bincount((runs % MARK_WORDS).view(np.int64), minlength=MARK_WORDS)
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
+
+    counts = np.zeros(MARK_WORDS, np.int64)
+    found = lines.select("line").mapInArrow(work, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_runs(lines: DataFrame, percent: int) -> DataFrame:
+    """(node, component, n, b0, ..., run): for each line the number of its runs, their parities, and its rarest runs.
+
+    Lines of n runs that share ``percent`` of them with another share one of their n - ceil(percent n) + 1 first runs in any order that
+    holds for all lines; by rarity, few others do. Runs that only one line has are left out. The 256 parities tell for each last byte of
+    a hash whether an odd number of runs has it: two lines differ in at least as many runs as parities.
+    """
+    counts = lines.sparkSession.sparkContext.broadcast(_run_counts(lines))  # 8 bytes for each of MARK_WORDS
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "line"):
+            sizes, bits, rare = [], [], []
+            for line in block.column("line").to_pylist():
+                runs = _run_set(line)
+                often = counts.value[(runs % MARK_WORDS).view(np.int64)]
+                first = np.argsort(often, kind="stable")[:len(runs) + percent * len(runs) // -100 + 1]
+                rare.append(runs[first[often[first] > 1]])
+                sizes.append(len(runs))
+                bits.append(np.packbits(np.bincount((runs % 256).view(np.int64), minlength=256) & 1).view(np.int64))
+            row = pa.array(np.repeat(np.arange(len(rare)), [len(r) for r in rare]))
+            known = [block.column("node"), block.column("component"), pa.array(sizes, pa.int64()), *[pa.array(b) for b in np.array(bits).T.copy()]]
+            yield pa.RecordBatch.from_arrays([*[x.take(row) for x in known], pa.array(np.concatenate(rare).view(np.int64))],
+                                             ["node", "component", "n", *BITS, "run"])
+
+    bits = ", ".join(f"{b} long" for b in BITS)
+    return lines.select("node", "component", "line").mapInArrow(work, f"node {NODE}, component {NODE}, n long, {bits}, run long")
+
+
+def _meetings(rare: DataFrame, percent: int) -> DataFrame:
+    """(node, other, c1, c2): lines of different components that share a rare run and, by size and parities, may be similar."""
+    one, two = (rare.select("run", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "component", "n", *BITS)]) for k in "12")
+    apart = F.greatest(sum(F.bit_count(F.col(f"{b}_1").bitwiseXOR(F.col(f"{b}_2"))) for b in BITS), F.abs(F.col("n_1") - F.col("n_2")))
+    both = F.col("n_1") + F.col("n_2")
+    return one.join(two, "run").where(
+        (F.col("node_1") < F.col("node_2")) & (F.col("component_1") != F.col("component_2"))
+        & (100 * (both - apart) >= percent * (both + apart))).select(
+        F.col("node_1").alias("node"), F.col("node_2").alias("other"), F.col("component_1").alias("c1"), F.col("component_2").alias("c2")).distinct()
+
+
+def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after joining the components a and b of each row in ``joined``; a line without links is its own."""
+    names = connected_components(joined).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    renamed = groups.join(names, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+    return renamed.union(names.select("component", "whole")).distinct()
 
 
 def _node(a: str = "h1", b: str = "h2") -> Column:
@@ -138,8 +218,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     bucket = Window.partitionBy("key").orderBy("h1", "h2")
     met = spread.select(_node(), F.struct(F.first("h1").over(bucket).alias("h1"), F.first("h2").over(bucket).alias("h2")).alias("hub"),
                         F.struct(F.lag("h1").over(bucket).alias("h1"), F.lag("h2").over(bucket).alias("h2")).alias("last"))
-    # a member is compared with the first and the previous one of its bucket, so buckets cost rows, not pairs
-    pairs = met.where("last.h1 is not null").select("node", F.explode(F.array_distinct(F.array("hub", "last"))).alias("other")).distinct()
+    others = F.array(F.struct(F.col("hub").alias("other"), F.lit(True).alias("is_hub")), F.struct(F.col("last").alias("other"), F.lit(False).alias("is_hub")))
+    others = F.when(F.col("hub") == F.col("last"), F.slice(others, 1, 1)).otherwise(others)
+    pairs = met.where("last.h1 is not null").select("node", F.inline(others)).groupBy("node", "other").agg(F.max("is_hub").alias("is_hub"))
     path = scratch_path(spark, "line-pairs")
     pairs.write.parquet(path)  # from the size of a table, Spark knows whether it can be sent to all tasks
     pairs = spark.read.parquet(path)
@@ -147,10 +228,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     path = scratch_path(spark, "line-names")
     wanted.write.parquet(path)
     texts = _texts_of(docs, spark.read.parquet(path)).checkpoint()
-    both = pairs.join(texts.withColumnRenamed("line", "x"), "node").join(
-        texts.select(F.col("node").alias("other"), F.col("line").alias("y")), "other")
-    links = _similar(both, percent).select(F.col("node").alias("a"), F.col("other").alias("b"))
-    groups = connected_components(links).select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2"))
+    groups = connected_components(_similar(pairs, texts, percent), "node", "other")
+    unsettled = texts.join(_unsettled(pairs, groups), "node").checkpoint()
+    if not unsettled.isEmpty():
+        maybe = _meetings(_rare_runs(unsettled, percent), percent).checkpoint()
+        more = maybe.join(_similar(maybe, unsettled.select("node", "line"), percent), ["node", "other"])
+        groups = _merged(groups, more.select(F.col("c1").alias("a"), F.col("c2").alias("b")))
+    groups = groups.select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2"))
     path = scratch_path(spark, "line-groups")
     groups.write.parquet(path)
 
