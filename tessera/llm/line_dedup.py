@@ -9,7 +9,8 @@ copies at the cost of rows, not pairs. Lines of buckets that still hold several
 searched for the links that this left out: similar lines share one of their rarest runs, so only lines
 that meet in one of these are paired.
 
-Lines under ``LEAST_BYTES`` say too little to be copies of each other, and always stay.
+Lines too short for a run are copies only if they are equal. Blank lines, brackets and other lines under
+``LEAST_BYTES`` without a letter or digit give a text its form, and always stay.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ MARK_WORDS = 1 << 20
 NODE = "struct<h1: long, h2: long>"
 BITS = [f"b{i}" for i in range(4)]
 
+#: Letters, digits and all bytes of characters beyond ASCII.
+SPEAKS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+
 
 def _lines(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Bytes of a block; start, end, text and place in its text of each line that is long enough; its two hashes; prefix sums."""
+    """Bytes of a block; start, end, text and place in its text of each line that can be a copy; its two hashes; prefix sums."""
     raw, at = offsets(block.column("text"))
     cut = np.zeros(len(raw) + 1, bool)
     cut[at] = True
@@ -45,8 +49,9 @@ def _lines(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     end = end - (raw[end - 1] == 10) if len(raw) else end
     text = np.searchsorted(at, start, "right") - 1
     place = np.arange(len(start)) - np.searchsorted(start, at[text], "left")
-    long_ = end - start >= LEAST_BYTES
-    start, end, text, place = start[long_], end[long_], text[long_], place[long_]
+    if len(start):
+        taken = (end - start >= LEAST_BYTES) | np.logical_or.reduceat(SPEAKS[raw], start)
+        start, end, text, place = start[taken], end[taken], text[taken], place[taken]
     sums = prefix_sums(raw)
     names = [run_hashes(s, start, end).view(np.int64) for s in (sums, prefix_sums(raw, 1))]
     return raw, start, end, text, place, *names, sums
@@ -60,10 +65,12 @@ def _runs(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """(h1, h2, k0, ...): the name and band keys of each distinct line."""
+    """(h1, h2, k0, ...): the name and band keys of each distinct line that has a run."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, limit=1 << 20):
             _, start, end, _, _, h1, h2, sums = _lines(block)
+            long_ = end - start >= RUN
+            start, end, h1, h2 = start[long_], end[long_], h1[long_], h2[long_]
             keys = band_keys(fast_sketch(*_runs(sums, start, end), BANDS * ROWS), BANDS, ROWS)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (h1, h2, *np.ascontiguousarray(keys.T))], ["h1", "h2", *KEYS])
 
@@ -72,7 +79,7 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 
 def _placed(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, h1, h2) of every line that is long enough."""
+    """(doc_id, line, h1, h2) of every line that can be a copy."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             _, _, _, text, place, h1, h2, _ = _lines(block)

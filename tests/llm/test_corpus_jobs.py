@@ -166,9 +166,9 @@ def test_lines_that_repeat_go(spark):
             (3, line), (4, None), (5, ""), (6, "short\nshort"), (None, line)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, lines string")
     repeated = line_dedup.repeated_lines(docs)
-    assert {r["doc_id"]: r["lines"] for r in repeated.collect()} == {2: [0], 3: [0]}
+    assert {r["doc_id"]: r["lines"] for r in repeated.collect()} == {2: [0], 3: [0], 6: [1]}
     left = {r["doc_id"]: r["text"] for r in line_dedup.remove_lines(docs, repeated).collect()}
-    assert left == {1: rows[0][1], 2: rows[1][1].split("\n")[1], 4: None, 5: "", 6: "short\nshort", None: line}
+    assert left == {1: rows[0][1], 2: rows[1][1].split("\n")[1], 4: None, 5: "", 6: "short", None: line}
 
 
 def test_quality_model_on_held_out_rows(spark, small):
@@ -195,6 +195,12 @@ def test_empty_tables(empty, tokenizer, tmp_out):
     assert token_store.read_tokens(empty.sparkSession, f"{tmp_out}/none").count() == 0
 
 
+def test_short_lines_that_repeat_go(spark):
+    texts = ["All rights reserved.\nMIT\n{\n\n}", "mit\n{\n\n}\nAll rights reserved", "版权\n--\nMIT.", "--\n版权\n            \n            "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["lines"] for r in line_dedup.repeated_lines(docs).collect()} == {1: [0, 4], 3: [1]}
+
+
 def test_similar_lines_meet_in_mixed_buckets(spark):
     draw = random.Random(3)
     base = "".join(draw.choices("abcdefghij ", k=300))
