@@ -28,7 +28,7 @@ from tessera.llm.text_blocks import blocks, offsets, prefix_sums, run_hashes
 from tessera.session import scratch_path, shared_dir
 
 LEAST_BYTES, RUN = 40, 12
-BANDS, ROWS = 8, 4
+BANDS, ROWS = 16, 4
 KEYS = [f"k{i}" for i in range(BANDS)]
 MARK_WORDS = 1 << 20
 NODE = "struct<h1: long, h2: long>"
@@ -216,7 +216,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, lines): per document the places, from 0, of lines that repeat an earlier line of the corpus.
 
     Takes doc_id and text; other columns are ignored. Two lines count as the same if they are equal but for the case of A-Z or if
-    ``percent`` of their runs are shared. Documents without such lines, without text or without an id have no row. Rows that repeat an
+    ``percent`` of their runs are shared; a pair at 80 % similarity is missed with a probability of 0.02 %, unless other lines link it.
+    Documents without such lines, without text or without an id have no row. Rows that repeat an
     id and a text are one document; its lines don't repeat each other.
     """
     spark = docs.sparkSession
