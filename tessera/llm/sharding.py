@@ -1,17 +1,17 @@
 """Placing documents into shards of equal size so that linked documents stay together.
 
-Balanced label propagation: every document starts in a shard by hash. In rounds, linked documents
-move to the shard that holds most of their group, under quotas: a shard takes in as much linked text
-as it has room for and gives away. Documents without links fill the shards up in the end, so that
-sizes are even to within a document.
+All documents are laid on one line: groups of linked documents first, by size from the largest, then the
+others. The linked part is cut into one stretch per shard, between groups where the others can fill the
+gap that this leaves, so only a group larger than a shard, or one for which there is no such filling, is
+spread over several shards, and over neighbouring ones. Sizes are even to within a document.
 
-What is decided for all at once is a number per shard. Documents compare it with their own hash, or
-with their place in a running total.
+What is decided for all at once is a number per shard. Documents compare it with their place on the line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,75 +20,37 @@ from tessera.llm.tables import running_total
 from tessera.session import shared_dir
 
 
-def _chance(seed: int) -> Column:
-    """A number from 0 to 1 that a document keeps for a round."""
-    return F.pmod(F.xxhash64("doc_id", "group", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-
-
-def _array(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
-def _admitted(flows: list[tuple[int, int, float]], held: list[float], quota: float) -> list[float]:
-    """For each shard the share of incoming text it may admit, so that none ends above its quota."""
-    share = [1.0] * len(held)
-    for _ in range(100):
-        after = list(held)
-        into = [0.0] * len(held)
-        for a, b, w in flows:
-            after[a] -= w * share[b]
-            after[b] += w * share[b]
-            into[b] += w * share[b]
-        over = [s for s in range(len(held)) if into[s] > 0 and after[s] > quota * 1.001]
-        if not over:
-            break
-        for s in over:
-            share[s] *= max(0.0, 1 - (after[s] - quota) / into[s])
-    return share
-
-
-def propagate_labels(nodes: DataFrame, shards: int, rounds: int = 6, slack: float = 0.02) -> DataFrame:
-    """Adds ``shard`` to ``nodes`` (doc_id, size, group, linked): groups gather, within quotas."""
-    now = nodes.withColumn("shard", F.floor(_chance(0) * shards).cast("int")).checkpoint()
-    quota = float(now.agg(F.sum("size")).first()[0] or 0) / shards * (1 + slack)
-    for turn in range(1, rounds + 1):
-        # a shard that one group fills keeps it, and the rest of that group gathers in the next one
-        seats = now.where("linked").groupBy("group", "shard").agg(F.sum("size").alias("w"))
-        seat = F.struct("w", F.xxhash64("group", "shard").alias("tie"), "shard")
-        wishes = seats.groupBy("group").agg(F.max(F.when(F.col("w") < 0.9 * quota, seat))["shard"].alias("wish"),
-                                            F.collect_set(F.when(F.col("w") >= 0.9 * quota, F.col("shard"))).alias("full"))
-        moving = now.join(wishes, "group", "left").withColumn("wish", F.when(
-            F.col("linked") & ~F.array_contains("full", F.col("shard")) & (F.col("wish") != F.col("shard")), F.col("wish"))
-        ).drop("full").checkpoint()
-        flows = [(r[0], r[1], float(r[2])) for r in moving.where("wish is not null").groupBy("shard", "wish").agg(F.sum("size")).collect()]
-        if not flows:
-            break
-        held = dict(now.where("linked").groupBy("shard").agg(F.sum("size").cast("double")).collect())
-        share = _admitted(flows, [held.get(s, 0.0) for s in range(shards)], quota)
-        if max(share[b] for _, b, _ in flows) < 0.001:
-            break
-        goes = _chance(turn) < F.get(_array(share), F.col("wish"))
-        now = moving.withColumn("shard", F.when(goes, F.col("wish")).otherwise(F.col("shard"))).drop("wish").checkpoint()
-    return now
-
-
-def even_out(placed: DataFrame, shards: int) -> DataFrame:
-    """Moves text from shards above the mean size to those below, documents without links first."""
-    held = dict(placed.groupBy("shard").agg(F.sum("size").cast("double")).collect())
-    mean = sum(held.values()) / shards
-    excess = [held.get(s, 0.0) - mean for s in range(shards)]
-    start, ends, given, taken = [], [], 0.0, 0.0
-    for e in excess:  # what leaves the large shards is one line, of which each small shard takes a stretch
-        start.append(given)
-        given += max(e, 0.0)
-        taken += max(-e, 0.0)
-        ends.append(taken)
-    large = F.get(_array(excess), F.col("shard")) > 0
-    line = running_total(placed.where(large).withColumn("tie", _chance(-1)), ["shard"], ["linked", "tie", "doc_id"], "size", "before")
+def _stretch(ends: Sequence[float], place: Column) -> Column:
+    """The number of the stretch, from 0, in which ``place`` lies; what is beyond the last end is in one more."""
+    return F.size(F.filter(F.array(*[F.lit(float(e)) for e in ends]).cast("array<double>"), lambda e: e <= place))
+
+
+def _cuts(spans: DataFrame, linked: int, mean: float, spare: float, shards: int) -> list[float]:
+    """Where the linked part of the line is cut; ``spans`` (start, width) are its groups, ``spare`` the size of all other documents."""
+    cuts, at = [], 0.0
+    for _ in range(shards - 1):
+        at = min(at + mean, float(linked))
+        over = spans.where((F.col("start") < at) & (F.col("start") + F.col("width") > at)).first() if at < linked else None
+        if over and over["width"] <= mean and at - over["start"] <= spare:
+            spare -= at - over["start"]
+            at = float(over["start"])
+        cuts.append(at)
+    return cuts
+
+
+def place_groups(nodes: DataFrame, shards: int) -> DataFrame:
+    """Adds ``shard`` to ``nodes`` (doc_id, size, group): groups stay together, in shards of equal size."""
+    several = nodes.groupBy("group").agg(F.count("*").alias("n"), F.sum("size").alias("width")).where("n > 1").select("group", "width")
+    ranked = nodes.join(several, "group", "left").withColumn("rank", -F.coalesce("width", F.lit(0)))
+    line = running_total(ranked, [], ["rank", "group", "doc_id"], "size", "before").checkpoint()
+    total, linked = (int(x or 0) for x in line.agg(F.sum("size"), F.sum(F.when(F.col("width").isNotNull(), F.col("size")))).first())
+    mean = total / shards
+    spans = line.where("width is not null").groupBy("group").agg(F.min("before").alias("start"), F.first("width").alias("width")).checkpoint()
+    cuts = _cuts(spans, linked, mean, total - linked, shards)
+    fill = list(accumulate(mean - (b - a) for a, b in pairwise([0.0, *cuts])))
     middle = F.col("before") + F.col("size") / 2
-    goal = F.least(F.size(F.filter(_array(ends), lambda e: e <= F.get(_array(start), F.col("shard")) + middle)), F.lit(shards - 1))
-    line = line.withColumn("shard", F.when(middle < F.get(_array(excess), F.col("shard")), goal).otherwise(F.col("shard")))
-    return placed.where(~large).union(line.select(*placed.columns))
+    shard = F.when(F.col("width").isNotNull(), _stretch(cuts, middle)).otherwise(_stretch(fill, middle - linked))
+    return line.withColumn("shard", shard).select(*nodes.columns, "shard")
 
 
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -102,7 +64,5 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     nodes = docs.select(F.col("doc_id").cast("long"), (F.octet_length(text) + 1).cast("long").alias("size"),
                         F.crc32(text).alias("text_crc32"), F.unhex(F.md5(text)).alias("group")).checkpoint()
-    several = nodes.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group", F.lit(True).alias("linked"))
-    nodes = nodes.join(several, "group", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
-    placed = even_out(propagate_labels(nodes, shards), shards).withColumn("one", F.lit(1))
+    placed = place_groups(nodes, shards).withColumn("one", F.lit(1))
     return running_total(placed, ["shard"], ["doc_id", "group"], "one", "slot").select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -114,6 +114,14 @@ def test_shards_are_even_and_keep_copies_together(docs):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_shards_split_only_groups_that_do_not_fit(spark):
+    texts = ["a" * 99] * 2000 + [f"{i % 400:099}" for i in range(2000)] + [f"only {i:094}" for i in range(2000)]
+    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).toPandas()
+    spread = found.groupby("text_crc32")["shard"].nunique().sort_values()
+    assert spread.iloc[-1] == 3 and spread.iloc[-2] == 1
+    assert set(found.groupby("shard")["size"].sum()) <= {74900, 75000, 75100}
+
+
 def test_mix_meets_targets(docs):
     found = mixing.mix_sources(docs, (3, 1, 2), 1.5, 2.0)
     rows = found.toPandas()
