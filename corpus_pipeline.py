@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import jobs, line_dedup, mixing, near_dedup, packing, quality_rules
-from tessera.llm.tables import without_rejected
+from tessera.llm.tables import running_total, without_rejected
 from tessera.session import scratch_path
 
 
@@ -23,8 +23,14 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return without_rejected(docs, near_dedup.near_duplicates(docs, words=5, percent=80))
+    """Keeps one row of each group of near copies; one without an id only where no member has an id."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return without_rejected(docs, near_dedup.near_duplicates(docs, words=5, percent=80))
+    # ids don't tell these rows apart, so they are judged by number; rows without an id come last
+    rows = docs.dropDuplicates(["doc_id", "text"]).select("*", F.col("doc_id").isNull().alias("_last"), F.md5("text").alias("_text"), F.lit(1).alias("_one"))
+    rows = running_total(rows, [], ["_last", "doc_id", "_text"], "_one", "_row").withColumnsRenamed({"doc_id": "_id", "_row": "doc_id"})
+    kept = without_rejected(rows, near_dedup.near_duplicates(rows, words=5, percent=80))
+    return kept.drop("doc_id").withColumnRenamed("_id", "doc_id").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

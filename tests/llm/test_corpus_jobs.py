@@ -230,6 +230,16 @@ def test_similar_lines_meet_in_mixed_buckets(spark):
     assert len(set(root)) > 5
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    import corpus_pipeline
+
+    a, b, c = (" ".join(f"{k}{i}" for i in range(90)) for k in "abc")
+    rows = [(1, a), (1, a), (1, b), (2, a + " more"), (None, a), (None, c), (None, c), (None, c + " more"), (3, b)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, source string")
+    left = [(r["doc_id"], r["text"][0]) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert sorted(left, key=str) == [(1, "a"), (1, "b"), (None, "c")]
+
+
 def test_pipeline_keeps_columns_and_good_documents(spark, small):
     import corpus_pipeline
 
