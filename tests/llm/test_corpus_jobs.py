@@ -209,6 +209,25 @@ def test_short_lines_that_repeat_go(spark):
     assert {r["doc_id"]: r["lines"] for r in line_dedup.repeated_lines(docs).collect()} == {1: [0, 4], 3: [1]}
 
 
+def test_close_pairs_are_found_among_many_alike(spark):
+    draw = random.Random(7)
+    base, lines = "".join(draw.choices("abcdefghij ", k=300)), []
+    for _ in range(150):  # two close copies each, which resemble all others too little to be linked
+        at = draw.randrange(20, 270)
+        one = base[:at] + "".join(draw.choices("klmnopqrst", k=28)) + base[at + 28:]
+        lines += [one, "".join(draw.choices("uvwxyz", k=12)) + one[12:]]
+    sets = [{x[k:k + 12] for k in range(len(x) - 11)} for x in lines]
+    root = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                a, b = root[i], root[j]
+                root = [min(a, b) if r in (a, b) else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()} == {i for i, r in enumerate(root) if r != i}
+    assert len(set(root)) == 150
+
+
 def test_similar_lines_meet_in_mixed_buckets(spark):
     draw = random.Random(3)
     base = "".join(draw.choices("abcdefghij ", k=300))
