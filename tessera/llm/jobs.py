@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, merkle, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets, sharding, token_store
+from tessera.llm import line_dedup, merkle, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets, sharding, token_store, whitening
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -93,3 +93,8 @@ def repeated_line_places(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts that tell bad documents, and whether to keep each by its own text and by its source."""
     return quality_rules.judge_documents(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen strongest components of all embeddings, without correlation and with equal variance."""
+    return whitening.whiten_embeddings(read_table(spark, root, "embeddings"), components=16)

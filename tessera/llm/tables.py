@@ -57,3 +57,17 @@ def without_rejected(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """
     gone = judged.groupBy(F.col("doc_id").alias("_gone")).agg(F.max("kept").alias("_kept")).where("not _kept")
     return docs.join(gone.select("_gone"), F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+
+
+def join_spread(rows: DataFrame, facts: DataFrame, on: str, count: str) -> DataFrame:
+    """Joins ``facts``, which has one row for each value of ``on`` and the ``count`` of rows with it, to ``rows``.
+
+    A value with more than a thousandth of all rows is dealt over several tasks by a hash of its rows, and its
+    facts are repeated for each. There are fewer than a thousand such values, so their list can be broadcast.
+    """
+    total = facts.agg(F.sum(count)).first()[0] or 0
+    slices = F.ceil(F.col(count) * 1000 / F.lit(max(total, 1000)))
+    hot = facts.where(slices > 1).select(on, slices.alias("_slices"))
+    dealt = rows.withColumn("_row", F.xxhash64(*rows.columns)).join(F.broadcast(hot), on, "left").withColumn(
+        "_slice", F.pmod("_row", F.coalesce("_slices", F.lit(1)))).drop("_row", "_slices")
+    return dealt.join(facts.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))), [on, "_slice"]).drop("_slice")
