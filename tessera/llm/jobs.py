@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, merkle, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets, sharding, token_store, whitening
+from tessera.llm import line_dedup, merkle, mixing, near_dedup, packing, personal_data, quality_classifier, quality_rules, secrets, sharding, token_store, whitening
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -29,15 +29,16 @@ def _of_kind(kind: str) -> Callable[[Column], Column]:
     return lambda secret: secret["kind"] == kind
 
 
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document: how many of the basic kinds, where all of them lie, and a digest of the basic ones."""
-    def joined(kinds: Column) -> Column:
-        return F.array_join(F.transform(kinds, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     found = secrets.find_secrets(read_table(spark, root, "documents"))
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
     counts = [F.size(F.filter("secrets", _of_kind(k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +99,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen strongest components of all embeddings, without correlation and with equal variance."""
     return whitening.whiten_embeddings(read_table(spark, root, "embeddings"), components=16)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: how many of the kinds with a fixed form, where all of it lies, and a digest of the former."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    base = F.filter("found", lambda s: s["kind"].isin(*personal_data.KINDS))
+    counts = [F.size(F.filter("found", _of_kind(k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
