@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.stretches import running_sum
+
 
 def hash_uniform(seed: int, *cols: str) -> Column:
     """A number in [0, 1) fixed by the seed and the key columns."""
@@ -76,23 +78,11 @@ def class_weights(df: DataFrame, label: str, weight: str = "weight", places: int
 
 
 def holdout_per_user(df: DataFrame, user: str, order: Sequence[str], start: int, stop: int,
-                     position: str = "position", part: str = "part",
-                     split_hot_keys: bool | None = None) -> DataFrame:
+                     position: str = "position", part: str = "part", stretch: int = 7 * 86_400) -> DataFrame:
     """Numbers each user's rows 1.. in ``order``; positions ``start..stop`` are ``test``, the rest ``train``.
 
-    ``order`` should be a total order within a user. When a user holds more than one
-    partition's share of the rows, the numbering is a running count over a
-    range-partitioned scan instead of a per-user window.
+    ``order`` should be a total order within a user and begin with a number, such as a time in seconds; ``stretch`` of
+    these are handled together.
     """
-    from tessera.operators import scans
-
-    if split_hot_keys is None:
-        split_hot_keys = scans.has_hot_key(df, [user])
-    if split_hot_keys:
-        laid = scans.range_layout(df.withColumn("_one", F.lit(1)), [user], list(order))
-        numbered = scans.finish(scans.with_running_sum(laid, [user], ["_one"]))
-        numbered = numbered.withColumn(position, F.col("_one_cum").cast("int")).drop("_one", "_one_cum")
-    else:
-        w = Window.partitionBy(user).orderBy(*order)
-        numbered = df.withColumn(position, F.row_number().over(w))
+    numbered = running_sum(df, [user], F.floor(F.col(order[0]) / stretch), order, F.lit(1), position).withColumn(position, F.col(position).cast("int"))
     return numbered.withColumn(part, F.when(F.col(position).between(start, stop), "test").otherwise("train"))

@@ -3,10 +3,8 @@
 A session starts at a user's first event and at every event more than ``gap``
 after the previous one; events at the same instant share a session. Sessions
 are numbered per user with a running sum of start flags, so each event gets its
-session directly (no range join of events against session intervals). The
-previous-event lookups and running sums switch to range-partitioned scans
-(:mod:`tessera.operators.scans`) when a user holds more than one partition's share
-of the events, so such a user is spread over many tasks instead of one.
+session directly (no range join of events against session intervals). Both work by user and
+stretch of time (:mod:`tessera.operators.stretches`), so a user with many events is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,53 +14,43 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import scans
+from tessera.operators import stretches as st
 
+STRETCH_MS = 6 * 3_600_000
 
-def inactivity_gaps(events: DataFrame, user: str, time: str, tie_break: Sequence[str] = (),
-                    name: str = "minutes_since_prev", unit: float = 60000.0,
-                    split_hot_keys: bool | None = None) -> DataFrame:
-    """Time since the user's previous event, in ``unit`` (minutes of epoch milliseconds by default).
 
-    ``split_hot_keys`` chooses the range-partitioned scan; by default it is used when a
-    user holds more than one partition's share of the events.
-    """
-    if split_hot_keys is None:
-        split_hot_keys = scans.has_hot_key(events, [user])
-    if not split_hot_keys:
-        w = Window.partitionBy(user).orderBy(time, *tie_break)
-        return events.withColumn(name, (F.col(time) - F.lag(time).over(w)) / F.lit(unit))
-    laid = scans.range_layout(events, [user], [time, *tie_break])
-    lagged = scans.with_lag(laid, [user], [time], prefix="_prev_")
-    out = lagged.withColumn(name, (F.col(time) - F.col(f"_prev_{time}")) / F.lit(unit))
-    return scans.finish(out).drop(f"_prev_{time}")
+def inactivity_gaps(events: DataFrame, user: str, time: str, tie_break: Sequence[str] = (),
+                    name: str = "minutes_since_prev", unit: float = 60000.0, stretch: int = STRETCH_MS) -> DataFrame:
+    """Time since the user's previous event, in ``unit`` (minutes of epoch milliseconds by default)."""
+    found = st.previous(events, [user], F.floor(F.col(time) / stretch), [time, *tie_break], {time: "_previous"})
+    return found.withColumn(name, (F.col(time) - F.col("_previous")) / F.lit(unit)).drop("_previous")
 
 
 def sessionize(events: DataFrame, user: str, time: str, gap: int, number: str = "session_number",
-               session_id: str = "session_id", split_hot_keys: bool | None = None) -> DataFrame:
-    """Adds the session number (1, 2, ... per user) and ``<user>-<number>`` id to each event.
-
-    ``split_hot_keys`` chooses the range-partitioned scan; by default it is used when a
-    user holds more than one partition's share of the events.
-    """
-    if split_hot_keys is None:
-        split_hot_keys = scans.has_hot_key(events, [user])
-    if split_hot_keys:
-        laid = scans.range_layout(events, [user], [time])
-        lagged = scans.with_lag(laid, [user], [time], prefix="_prev_")
-        prev = F.col(f"_prev_{time}")
-        starts = lagged.withColumn("_start", F.when(prev.isNull() | ((F.col(time) - prev) > gap), 1).otherwise(0))
-        numbered = scans.finish(scans.with_running_sum(starts, [user], ["_start"])).drop(f"_prev_{time}")
-    else:
-        w = Window.partitionBy(user).orderBy(time)
-        prev = F.lag(time).over(w)
-        starts = events.withColumn("_start", F.when(prev.isNull() | ((F.col(time) - prev) > gap), 1).otherwise(0))
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        numbered = starts.withColumn("_start_cum", F.sum("_start").over(running))
-    numbered = numbered.withColumn(number, F.col("_start_cum").cast("int")).drop("_start", "_start_cum")
+               session_id: str = "session_id", stretch: int = STRETCH_MS) -> DataFrame:
+    """Adds the session number (1, 2, ... per user) and ``<user>-<number>`` id to each event."""
+    marked = events.withColumn(st.STRETCH, F.struct(F.col(user).alias("user"), F.floor(F.col(time) / stretch).alias("at")))
+    idle = F.col(time) - F.lag(time).over(st.inside(time))
+    marked = marked.withColumn("_start", F.coalesce((idle > gap).cast("int"), F.lit(0)))
+    # per user and stretch: whether its first event starts a session, and the sessions before its first event
+    parts = marked.groupBy(st.STRETCH).agg(F.min(time).alias("first"), F.max(time).alias("last"), F.sum("_start").alias("starts"))
+    by_user = Window.partitionBy(F.col(f"{st.STRETCH}.user")).orderBy(F.col(f"{st.STRETCH}.at"))
+    opens = F.coalesce((F.col("first") - F.lag("last").over(by_user) > gap).cast("int"), F.lit(1))
+    before = F.sum(F.col("opens") + F.col("starts")).over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("starts")
+    parts = parts.withColumn("opens", opens).select(st.STRETCH, before.alias("_before"))
+    own = F.sum("_start").over(st.inside(time).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = marked.withColumn("_start", own).join(parts, st.STRETCH).withColumn(
+        number, (F.col("_start") + F.col("_before")).cast("int")).drop("_start", "_before", st.STRETCH)
     return numbered.withColumn(session_id, F.concat_ws("-", F.col(user).cast("string"), F.col(number).cast("string")))
 
 
+def session_spans(sessionized: DataFrame, user: str, time: str, number: str = "session_number",
+                  session_id: str = "session_id") -> DataFrame:
+    """One row per session: first and last event and the event count."""
+    return sessionized.groupBy(session_id, user, number).agg(
+        F.min(time).alias("start_ms"), F.max(time).alias("end_ms"), F.count(F.lit(1)).alias("events"))
+
+
 def session_bounds(sessionized: DataFrame, user: str, time: str, number: str = "session_number",
                    session_id: str = "session_id") -> DataFrame:
     """One row per session: first and last event, the next session's start and the event count.
@@ -70,8 +58,7 @@ def session_bounds(sessionized: DataFrame, user: str, time: str, number: str = "
     The next start comes from an equi-join on (user, number + 1), which has a unique
     key per session, rather than from another per-user window.
     """
-    s = (sessionized.groupBy(session_id, user, number)
-         .agg(F.min(time).alias("start_ms"), F.max(time).alias("end_ms"), F.count(F.lit(1)).alias("events")))
+    s = session_spans(sessionized, user, time, number, session_id)
     nxt = s.select(F.col(user).alias("_u"), (F.col(number) - 1).alias("_n"), F.col("start_ms").alias("next_start_ms"))
     return (s.join(nxt, (s[user] == nxt["_u"]) & (s[number] == nxt["_n"]), "left")
             .select(session_id, user, number, "start_ms", "end_ms", "next_start_ms", "events"))

@@ -7,11 +7,12 @@ keeps one copy of each row. Sessions split at idle gaps over 30 minutes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import scans
 from tessera.operators import sessions as ses
+from tessera.operators import stretches as st
 from tessera.operators import windows as win
 from tessera.session import job_path
 from tessera.sources.files import write_parquet
@@ -53,7 +54,8 @@ def visitor_idle_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def session_durations(spark: SparkSession, root: str) -> DataFrame:
     """Session length in minutes; single-instant sessions default to 15 minutes."""
-    return ses.session_durations(_bounds(sessionized(spark, root)), default=15.0).select(
+    spans = ses.session_spans(sessionized(spark, root), "visitor_id", "event_time_ms")
+    return ses.session_durations(spans, default=15.0).select(
         "session_id", "visitor_id", "duration_min", "duration_or_default")
 
 
@@ -123,6 +125,54 @@ def longest_site_silences(spark: SparkSession, root: str, k: int = 10) -> DataFr
                       F.col("event_time_ms").alias("end_ms"), (F.col("diff1") / 60000).alias("minutes"))
 
 
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """For every item put in a cart: the visitor's next checkout, whether the item was in it, and the views until then.
+
+    A cart without a checkout stays open to the visitor's last event. Views in a span of time are the difference of two running
+    counts, so no event is paired with a cart, however many carts are open at once.
+    """
+    ms, kind = F.col("event_time_ms"), F.col("event")
+    view, checkout = (kind == "view").cast("int"), F.when(kind == "transaction", ms)
+    e = st.with_outside(events(spark, root), ["visitor_id"], F.floor(ms / ses.STRETCH_MS), before={"_earlier": ("sum", view)},
+                        after={"_later": ("sum", view), "_checkout": ("min", checkout)})
+    w = st.inside("event_time_ms")
+    before = F.coalesce(F.sum(view).over(w.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.coalesce("_earlier", F.lit(0))
+    onwards = F.sum(view).over(w.rangeBetween(0, Window.unboundedFollowing)) + F.coalesce("_later", F.lit(0))
+    ends = F.coalesce(F.min(checkout).over(w.rangeBetween(1, Window.unboundedFollowing)), F.col("_checkout"))
+    e = e.select("visitor_id", "item_id", "event", ms.alias("start_ms"), ends.alias("end_ms"), before.alias("before"), onwards.alias("onwards"))
+    carts = e.where("event = 'addtocart'").drop("event").distinct()
+    closing = e.where("event = 'transaction'").groupBy("visitor_id", F.col("start_ms").alias("end_ms")).agg(
+        F.max("before").alias("until"), F.collect_set("item_id").alias("items"))
+    return carts.join(closing, ["visitor_id", "end_ms"], "left").select(
+        "visitor_id", "item_id", "start_ms", "end_ms", ((F.col("end_ms") - F.col("start_ms")) / 60000).alias("minutes"),
+        F.coalesce(F.array_contains("items", F.col("item_id")), F.lit(False)).alias("bought"),
+        F.coalesce(F.col("until") - F.col("before"), F.col("onwards")).alias("views"))
+
+
+def site_load_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the sessions begun, the most sessions open at one moment, and the first such moment.
+
+    A session adds one to the load at its start and takes one off after its end. Running totals of these changes give the load at
+    every moment at which it changes; each hour's first moment is one of them, so hours without a change have a load too.
+    """
+    spans = ses.session_spans(sessionized(spark, root), "visitor_id", "event_time_ms")
+    hour = 3_600_000
+    changes = spans.select(F.inline(F.array(
+        F.struct(F.col("start_ms").alias("ms"), F.lit(1).alias("change"), F.lit(1).alias("start")),
+        F.struct((F.col("end_ms") + 1).alias("ms"), F.lit(-1).alias("change"), F.lit(0).alias("start")))))
+    changes = changes.groupBy("ms").agg(F.sum("change").alias("change"), F.sum("start").alias("started"))
+    span = events(spark, root).agg(*[F.floor(f("event_time_ms") / hour).alias(c) for f, c in ((F.min, "first"), (F.max, "last"))])
+    hours = span.where("first is not null").select(F.explode(F.sequence(F.col("first") * hour, F.col("last") * hour, F.lit(hour).cast("long"))).alias("ms"))
+    hours = hours.select("ms", F.lit(0).alias("change"), F.lit(0).alias("started"), F.lit(True).alias("shown"))
+    points = changes.withColumn("shown", F.lit(False)).unionByName(hours).groupBy("ms").agg(
+        F.sum("change").alias("change"), F.sum("started").alias("started"), F.max("shown").alias("shown"))
+    load = st.running_sum(points, [], F.floor(F.col("ms") / 60_000), ["ms"], F.col("change"), "load")
+    peak = F.min(F.struct((-F.col("load")).alias("less"), "ms"))
+    found = load.groupBy(F.floor(F.col("ms") / hour).alias("hour")).agg(F.sum("started").alias("started"), peak.alias("peak"), F.max("shown").alias("shown"))
+    return found.where("shown").select(F.timestamp_millis(F.col("hour") * hour).alias("hour_start"), "started", (-F.col("peak.less")).alias("peak_sessions"),
+                        F.when(F.col("peak.less") < 0, F.col("peak.ms")).alias("peak_ms"))
+
+
 # --- reference SQL ------------------------------------------------------------
 
 SESSIONIZED_EVENTS_SQL = """
@@ -217,3 +267,29 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY end_ms - start_ms DESC, start_ms) AS INT
 FROM (SELECT LAG(t) OVER (ORDER BY t) AS start_ms, t AS end_ms FROM (SELECT DISTINCT event_time_ms AS t FROM web_events) d)
 WHERE start_ms IS NOT NULL QUALIFY position <= 10
 """
+
+CART_ABANDONMENT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM web_events),
+c AS (SELECT visitor_id, item_id, event_time_ms AS start_ms,
+        (SELECT MIN(t.event_time_ms) FROM e t WHERE t.visitor_id = a.visitor_id AND t.event = 'transaction'
+           AND t.event_time_ms > a.event_time_ms) AS end_ms
+      FROM (SELECT DISTINCT visitor_id, item_id, event_time_ms FROM e WHERE event = 'addtocart') a)
+SELECT visitor_id, item_id, start_ms, end_ms, (end_ms - start_ms) / 60000 AS minutes,
+  EXISTS (SELECT 1 FROM e t WHERE t.visitor_id = c.visitor_id AND t.item_id = c.item_id AND t.event = 'transaction'
+          AND t.event_time_ms = c.end_ms) AS bought,
+  (SELECT COUNT(*) FROM e v WHERE v.visitor_id = c.visitor_id AND v.event = 'view' AND v.event_time_ms >= c.start_ms
+     AND (c.end_ms IS NULL OR v.event_time_ms < c.end_ms)) AS views
+FROM c
+"""
+
+SITE_LOAD_BY_HOUR_SQL = f"""
+WITH s AS (SELECT start_ms, end_ms FROM {_SESSIONS_SQL} x),
+h AS (SELECT unnest(range(lo, hi + 1)) * 3600000 AS h FROM
+        (SELECT MIN(event_time_ms) // 3600000 AS lo, MAX(event_time_ms) // 3600000 AS hi FROM web_events) b),
+p AS (SELECT h, h AS ms FROM h UNION SELECT start_ms // 3600000 * 3600000, start_ms FROM s),
+n AS (SELECT h, ms, (SELECT COUNT(*) FROM s WHERE start_ms <= ms AND end_ms >= ms) AS n FROM p),
+t AS (SELECT h, n, ms FROM n QUALIFY ROW_NUMBER() OVER (PARTITION BY h ORDER BY n DESC, ms) = 1)
+SELECT make_timestamp(h * 1000) AS hour_start, (SELECT COUNT(*) FROM s WHERE start_ms // 3600000 * 3600000 = h) AS started,
+       n AS peak_sessions, CASE WHEN n > 0 THEN ms END AS peak_ms
+FROM t
+"""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators import stretches as st
 from tessera.operators import text as tx
 from tessera.session import job_path
 from tessera.sources.files import write_text_pairs
 from tessera.sources.tables import read_table
 from tessera.streaming.feed import decode_tweets, tweet_columns
 
+MINUTE_US = 60_000_000
+
 
 def audit_log_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every audit-topic message (redeliveries included) parsed into nine typed fields."""
@@ -61,6 +64,19 @@ def audit_operations_report(spark: SparkSession, root: str) -> DataFrame:
         GROUP BY 1, 2""", lines=lines)
 
 
+def audit_failure_trail(spark: SparkSession, root: str) -> DataFrame:
+    """For every storage operation, the last failure before it and the next one after it on any host."""
+    m = audit_log_parse(spark, root).where("log_time is not null").select(
+        "kafka_partition", "msg_offset", "log_time", F.coalesce(F.upper("status") == "FAILED", F.lit(False)).alias("failed"), F.unix_micros("log_time").alias("us"))
+    failure = F.when(F.col("failed"), F.col("us"))
+    m = st.with_outside(m, [], F.floor(F.col("us") / MINUTE_US), before={"_last": ("max", failure)}, after={"_next": ("min", failure)})
+    w = st.inside("us")
+    last = F.coalesce(F.max(failure).over(w.rangeBetween(Window.unboundedPreceding, -1)), F.col("_last"))
+    next_ = F.coalesce(F.min(failure).over(w.rangeBetween(1, Window.unboundedFollowing)), F.col("_next"))
+    return m.select("kafka_partition", "msg_offset", "log_time", "failed", F.timestamp_micros(last).alias("last_failure"),
+                    F.timestamp_micros(next_).alias("next_failure"), ((F.col("us") - last) / 1e6).alias("since_s"), ((next_ - F.col("us")) / 1e6).alias("until_s"))
+
+
 # --- reference SQL ---------------------------------------------------------------
 
 def _audit_field_sql(name: str) -> str:
@@ -115,3 +131,14 @@ SELECT CAST(log_time AS DATE) AS day, action, COUNT(*) AS operations, COUNT(*) F
        CAST(SUM(bytes) AS BIGINT) AS total_bytes, AVG((epoch_us(log_time) - epoch_us(event_time)) / 1e6) AS avg_delay_s
 FROM m GROUP BY 1, 2
 """
+
+AUDIT_FAILURE_TRAIL_SQL = f"""
+WITH m AS (SELECT kafka_partition, msg_offset, log_time, COALESCE(upper(status) = 'FAILED', false) AS failed
+           FROM ({AUDIT_LOG_PARSE_SQL}) p WHERE log_time IS NOT NULL),
+t AS (SELECT log_time, (SELECT MAX(f.log_time) FROM m f WHERE f.failed AND f.log_time < d.log_time) AS last_failure,
+             (SELECT MIN(f.log_time) FROM m f WHERE f.failed AND f.log_time > d.log_time) AS next_failure
+      FROM (SELECT DISTINCT log_time FROM m) d)
+SELECT kafka_partition, msg_offset, m.log_time, failed, last_failure, next_failure,
+       (epoch_us(m.log_time) - epoch_us(last_failure)) / 1e6 AS since_s, (epoch_us(next_failure) - epoch_us(m.log_time)) / 1e6 AS until_s
+FROM m JOIN t USING (log_time)
+"""

@@ -19,9 +19,11 @@ from tessera.functions.columns import parse_time
 from tessera.operators import aggregates as agg
 from tessera.operators import models as mdl
 from tessera.operators import profiling as prof
+from tessera.operators import relational as rel
 from tessera.operators import windows as win
+from tessera.operators.streaks import streaks
 from tessera.session import job_path
-from tessera.sources.files import write_json, write_parquet
+from tessera.sources.files import parse_kv_strict, read_lines, strict_pairs, write_json, write_lines, write_parquet
 from tessera.sources.tables import read_table
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -253,6 +255,35 @@ def cluster_activity(spark: SparkSession, root: str, k: int = 8, out: str | None
     return grouped.select(level.alias("level"), "cluster", "hour", "plays")
 
 
+def listener_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: days with music, the longest run of consecutive ones, and the run that is still going on."""
+    day = F.to_date(parse_time("datetime", TIME_FORMAT))
+    p = read_table(spark, root, "plays").select("customer_id", day.alias("day")).where("day is not null")
+    found = p.groupBy("customer_id").agg(streaks("day").alias("s")).select("customer_id", "s.days", "s.runs.*")
+    goes_on = F.col("last_day") == p.agg(F.max("day")).scalar()
+    return found.select("customer_id", F.col("days").alias("play_days"), F.col("longest").alias("longest_streak"), "longest_start",
+                        F.when(goes_on, F.col("latest")).otherwise(0).alias("current_streak"))
+
+
+def import_listener_file(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Loads a partner's text file of listeners, one line of name=value pairs each.
+
+    A line with a pair that is anything else is rejected whole and kept as it is under ``out``/rejected. The marker ? for a missing value
+    becomes "unknown", and a full stop after a level goes. Also writes the missing values per column (``out``/missing) and
+    a table of level by gender (``out``/level_by_gender), and returns the accepted rows from ``out``/listeners.
+    """
+    lines = read_lines(spark, path)
+    columns = ["customer_id", "gender", "level", "campaign"]
+    write_lines(lines.where(~strict_pairs("value", len(columns))), f"{out}/rejected")
+    rows = parse_kv_strict(lines, columns).withColumn("level", F.regexp_replace("level", r"\.$", ""))
+    write_parquet(prof.missing_profile(rows, "?"), f"{out}/missing")
+    rows = rel.replace_values(rows, {"?": "unknown"}, columns[1:])
+    write_parquet(rows.withColumn("customer_id", F.col("customer_id").try_cast("bigint")), f"{out}/listeners")
+    accepted = spark.read.parquet(f"{out}/listeners")
+    write_parquet(agg.crosstab(accepted, "level", "gender"), f"{out}/level_by_gender")
+    return accepted
+
+
 # --- reference SQL -------------------------------------------------------------
 
 _PLAYS_SQL = """(SELECT *, hour(try_strptime(datetime, '%Y-%m-%d %H:%M:%S')) AS hour
@@ -326,3 +357,13 @@ DAYPART_LONG_SQL = f"""
 SELECT customer_id, daypart, plays FROM {_PROFILE_SQL} p
 UNPIVOT (plays FOR daypart IN (morning, afternoon, evening, night))
 """
+
+LISTENER_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, CAST(try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS DATE) AS day FROM plays
+           WHERE try_strptime(datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+g AS (SELECT customer_id, day, day - CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY day) AS INTEGER) AS run FROM d),
+r AS (SELECT customer_id, MIN(day) AS first, MAX(day) AS last, COUNT(*) AS n FROM g GROUP BY customer_id, run)
+SELECT customer_id, CAST(SUM(n) AS BIGINT) AS play_days, MAX(n) AS longest_streak, arg_max(first, (n, -epoch(first))) AS longest_start,
+       CAST(COALESCE(SUM(n) FILTER (last = (SELECT MAX(day) FROM d)), 0) AS BIGINT) AS current_streak
+FROM r GROUP BY customer_id
+"""

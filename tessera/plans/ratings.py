@@ -178,6 +178,29 @@ def user_genre_tastes(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("movies"), F.avg("rating").alias("avg_rating"))
 
 
+def similar_movies(spark: SparkSession, root: str, k: int = 10, least_common: int = 5) -> DataFrame:
+    """For every movie, the ``k`` others that the same users rated most alike.
+
+    Similarity is the cosine of the movies' ratings. Products are added up before the shuffle, so what is shuffled grows with
+    the pairs of movies, whose number is fixed, and not with users.
+    """
+    r = curated(spark, root).where("rating is not null").select("user_id", "movie_id", F.col("rating").cast("bigint").alias("rating"))
+    one, two = r.alias("one"), r.alias("two")
+    pairs = one.join(two, (F.col("one.user_id") == F.col("two.user_id")) & (F.col("one.movie_id") < F.col("two.movie_id"))).groupBy(
+        F.col("one.movie_id").alias("a"), F.col("two.movie_id").alias("b")).agg(
+        F.count("*").alias("common_raters"), F.sum(F.col("one.rating") * F.col("two.rating")).alias("shared")).where(F.col("common_raters") >= least_common)
+    sizes = r.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("size")).where("size > 0")
+    pairs = pairs.join(sizes.select(F.col("movie_id").alias("a"), F.col("size").alias("size_a")), "a").join(
+        sizes.select(F.col("movie_id").alias("b"), F.col("size").alias("size_b")), "b")
+    alike = F.round(F.col("shared") / F.col("size_a") / F.col("size_b"), 6)
+    both = pairs.select("common_raters", alike.alias("similarity"), F.inline(F.array(
+        F.struct(F.col("a").alias("movie_id"), F.col("b").alias("similar_movie_id")), F.struct(F.col("b").alias("movie_id"), F.col("a").alias("similar_movie_id")))))
+    top = win.top_k_rows(both, ["movie_id"], [F.desc("similarity"), F.asc("similar_movie_id")], k)
+    titles = read_table(spark, root, "movies").select(F.col("movie_id").alias("similar_movie_id"), F.col("title").alias("similar_title"))
+    return top.join(titles, "similar_movie_id", "left").select(
+        "movie_id", F.col("position").cast("int").alias("position"), "similar_movie_id", "similar_title", "common_raters", "similarity")
+
+
 # --- reference SQL ------------------------------------------------------------------
 
 _CURATED_SQL = """(SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating, MAX(rated_at) AS rated_at,
@@ -233,3 +256,15 @@ JOIN (UNPIVOT (SELECT * EXCLUDE (title, release_date) FROM movies) ON COLUMNS(*
   ON g.movie_id = c.movie_id AND g.flag = 1
 GROUP BY c.user_id, g.genre
 """
+
+SIMILAR_MOVIES_SQL = f"""
+WITH r AS (SELECT user_id, movie_id, CAST(rating AS BIGINT) AS rating FROM {_CURATED_SQL} c WHERE rating IS NOT NULL),
+s AS (SELECT movie_id, sqrt(SUM(rating * rating)) AS size FROM r GROUP BY 1),
+p AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, COUNT(*) AS common_raters, SUM(a.rating * b.rating) AS shared
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2 HAVING COUNT(*) >= 5),
+q AS (SELECT p.*, round(shared / least(s.size, t.size) / greatest(s.size, t.size), 6) AS similarity
+      FROM p JOIN s ON s.movie_id = p.movie_id JOIN s t ON t.movie_id = similar_movie_id WHERE s.size > 0 AND t.size > 0),
+k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS position FROM q)
+SELECT k.movie_id, CAST(position AS INTEGER) AS position, similar_movie_id, m.title AS similar_title, common_raters, similarity
+FROM k LEFT JOIN movies m ON m.movie_id = similar_movie_id WHERE position <= 10
+"""

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import MONEY, cents, concat_text, date_prefix
 from tessera.operators import aggregates as agg
+from tessera.operators import models as mdl
 from tessera.operators import profiling as prof
 from tessera.operators import relational as rel
-from tessera.operators import scans
+from tessera.operators import stretches as st
 from tessera.operators import windows as win
 from tessera.session import job_path
 from tessera.sources.files import (read_csv_inferred, read_escaped, read_pairs, write_csv, write_escaped, write_pairs,
@@ -421,22 +422,13 @@ def returning_customer_flags(spark: SparkSession, root: str) -> DataFrame:
 def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per valid order with lines, the customer's cumulative spend by day (ties shared) and by order.
 
-    When a customer holds more than one partition's share of the orders, the running
-    sum is a range-partitioned scan so that customer does not end up in a single task;
-    otherwise a keyed window. The same-day total is the running sum at that day's last
-    order, found per (customer, day).
+    The same-day total is the running sum at that day's last order, found per (customer, day).
     """
     o = valid(orders(spark, root)).select("order_id", "order_customer_id", "order_day")
     per_order = order_totals(lines(spark, root)).join(o, "order_id").select(
         "order_id", "order_customer_id", "order_day", "order_total")
-    if scans.has_hot_key(per_order, ["order_customer_id"]):
-        by_order = scans.finish(scans.with_running_sum(
-            scans.range_layout(per_order, ["order_customer_id"], ["order_day", "order_id"]),
-            ["order_customer_id"], ["order_total"], suffix="_running"))
-    else:
-        w = (Window.partitionBy("order_customer_id").orderBy("order_day", "order_id")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        by_order = per_order.withColumn("order_total_running", F.sum("order_total").over(w))
+    by_order = st.running_sum(per_order, ["order_customer_id"], F.trunc("order_day", "week"), ["order_day", "order_id"],
+                              F.col("order_total"), "order_total_running")
     # Orders of one day share the running total reached by that day's last order.
     day_end = by_order.groupBy("order_customer_id", "order_day").agg(
         F.max_by("order_total_running", "order_id").alias("running_total_day"))
@@ -447,23 +439,12 @@ def customer_running_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Each order with the customer's previous and next order days and the gap in days.
-
-    Like the running spend, a customer with more than one partition's share of the
-    orders switches the lookups to a range-partitioned scan.
-    """
+    """Each order with the customer's previous and next order days and the gap in days."""
     o = orders(spark, root).select("order_id", "order_customer_id", "order_day")
-    if scans.has_hot_key(o, ["order_customer_id"]):
-        laid = scans.range_layout(o, ["order_customer_id"], ["order_day", "order_id"])
-        out = scans.with_lead(scans.with_lag(laid, ["order_customer_id"], ["order_day"]), ["order_customer_id"],
-                              ["order_day"])
-    else:
-        w = Window.partitionBy("order_customer_id").orderBy("order_day", "order_id")
-        out = o.select("*", F.lag("order_day").over(w).alias("prev_order_day"),
-                       F.lead("order_day").over(w).alias("next_order_day"))
-    return scans.finish(out).select(
-        "order_id", "order_customer_id", "order_day", F.col("prev_order_day"), F.col("next_order_day"),
-        F.datediff("order_day", "prev_order_day").cast("int").alias("days_since_prev"))
+    place = ["order_customer_id"], F.trunc("order_day", "week"), ["order_day", "order_id"]
+    out = st.following(st.previous(o, *place, {"order_day": "prev_order_day"}), *place, {"order_day": "next_order_day"})
+    return out.select("order_id", "order_customer_id", "order_day", "prev_order_day", "next_order_day",
+                      F.datediff("order_day", "prev_order_day").cast("int").alias("days_since_prev"))
 
 
 def trailing_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -610,6 +591,44 @@ def customer_file_exchange(spark: SparkSession, root: str, out: str | None = Non
     return reduce(DataFrame.unionByName, received)
 
 
+RETURN_FEATURES = ["many", "recency", "tenure", "gap", "lately", "spend"]
+
+
+def _return_features(per_order: DataFrame, day: str) -> DataFrame:
+    """What each customer's orders before ``day`` tell about the next ones."""
+    day = F.to_date(F.lit(day))
+    log = lambda c: F.log1p(c.cast("double"))
+    found = per_order.where(F.col("order_day") < day).groupBy("order_customer_id").agg(
+        F.count("*").alias("orders"), F.datediff(day, F.max("order_day")).alias("since_last"), F.datediff(day, F.min("order_day")).alias("since_first"),
+        F.count_if(F.col("order_day") >= F.date_sub(day, 90)).alias("last_quarter"), F.sum("order_total").alias("total"))
+    return found.select("order_customer_id", log(F.col("orders")).alias("many"), log(F.col("since_last")).alias("recency"), log(F.col("since_first")).alias("tenure"),
+                        (F.col("orders") / (F.col("since_first") + 30)).alias("gap"), log(F.col("last_quarter")).alias("lately"), log(F.greatest("total", F.lit(0))).alias("spend"))
+
+
+def customer_return_model(spark: SparkSession, root: str, out: str | None = None, learn: str = "2022-07-01", score: str = "2022-10-01",
+                          end: str = "2023-01-01") -> DataFrame:
+    """How likely each customer orders again from ``score`` on and before ``end``, and whether it happened.
+
+    The model learns who came back from ``learn`` on and before ``score``, saves itself under the output folder and scores from there.
+    Where nothing can be learnt, everyone gets the share of those who came back.
+    """
+    path = out or job_path(spark, "customer_return_model", root)
+    o = valid(orders(spark, root)).where("order_day is not null").select("order_id", "order_customer_id", "order_day")
+    per_order = order_totals(lines(spark, root)).join(o, "order_id").where("order_customer_id is not null")
+
+    def with_label(first: str, last: str) -> DataFrame:
+        back = per_order.where((F.col("order_day") >= F.lit(first).cast("date")) & (F.col("order_day") < F.lit(last).cast("date")))
+        back = back.select("order_customer_id", F.lit(1).alias("came")).distinct()
+        return _return_features(per_order, first).join(back, "order_customer_id", "left").withColumn("label", F.coalesce("came", F.lit(0)))
+
+    known, wanted = with_label(learn, score), with_label(score, end)
+    share, n = known.agg(F.avg("label"), F.count("*")).first()
+    if not n or share in (0, 1):
+        return wanted.select("order_customer_id", F.lit(float(share or 0)).alias("probability"), F.col("label").alias("returned"))
+    model = mdl.save_and_reload(mdl.fit_pipeline(known, [], RETURN_FEATURES, mdl.logistic(reg=0.001), scale=True), f"{path}/model")
+    return model.transform(wanted).select("order_customer_id", mdl.positive_probability().alias("probability"), F.col("label").alias("returned"))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ----
 
 _ORDERS_SQL = """(SELECT order_id, order_customer_id, order_status, order_date,

@@ -58,8 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, job: str, *parts: str) -> str:
-    """A folder for one job's output under the shared folder."""
-    return "/".join([shared_dir(spark).rstrip("/"), "outputs", job, *parts])
+    """A folder for one job's output, next to the session's checkpoints: the same for all sessions that share these."""
+    return "/".join([shared_dir(spark).rstrip("/").rpartition("/")[0], "outputs", job, *parts])
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been completed."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -75,6 +75,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def strict_pairs(text: str, count: int, pair_sep: str = ",", kv_sep: str = "=") -> Column:
+    """Whether a line consists of ``count`` pairs of exactly ``key<sep>value``. False for null."""
+    pairs = F.split(F.col(text), _regex_quote(pair_sep), -1)
+    well_formed = F.forall(pairs, lambda p: F.size(F.split(p, _regex_quote(kv_sep), -1)) == 2)
+    return F.coalesce(well_formed & (F.size(pairs) == count), F.lit(False))
+
+
 def parse_kv_strict(lines: DataFrame, columns: list[str], text: str = "value",
                     pair_sep: str = ",", kv_sep: str = "=") -> DataFrame:
     """``k=v,k=v`` lines to columns taken by position.
@@ -82,11 +89,9 @@ def parse_kv_strict(lines: DataFrame, columns: list[str], text: str = "value",
     A line with any pair that is not exactly ``key<sep>value`` is dropped, and so
     is a line with the wrong number of pairs.
     """
-    pair_sep, kv_sep = _regex_quote(pair_sep), _regex_quote(kv_sep)
-    pairs = F.split(F.col(text), pair_sep)
-    well_formed = F.forall(pairs, lambda p: F.size(F.split(p, kv_sep)) == 2)
-    values = F.transform(pairs, lambda p: F.split(p, kv_sep).getItem(1))
-    kept = lines.where(well_formed & (F.size(pairs) == len(columns)))
+    pairs = F.split(F.col(text), _regex_quote(pair_sep), -1)
+    values = F.transform(pairs, lambda p: F.split(p, _regex_quote(kv_sep), -1).getItem(1))
+    kept = lines.where(strict_pairs(text, len(columns), pair_sep, kv_sep))
     return kept.select(*[values.getItem(i).alias(c) for i, c in enumerate(columns)])
 
 
@@ -174,6 +179,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = (),
     writer.parquet(path)
 
 
+def write_lines(lines: DataFrame, path: str, text: str = "value") -> None:
+    """Writes a text column as it is, one line per row, replacing earlier output."""
+    lines.select(F.col(text).alias("value")).write.mode("overwrite").text(path)
+
+
 def write_text_pairs(df: DataFrame, path: str, key: str, value: str) -> None:
     """Writes ``(key,value)`` lines, one per row."""
     line: Column = F.format_string("(%s,%s)", F.col(key), F.col(value))

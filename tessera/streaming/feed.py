@@ -5,27 +5,23 @@ Any streaming DataFrame with those columns works: a Kafka source (see
 :func:`kafka_feed`) or Parquet files arriving in a folder (:func:`file_feed`).
 Windows are by arrival time and aligned to the epoch.
 
-Two output modes:
-
-* default (``late_after=None``): complete mode, each micro-batch replaces the
-  sink with the whole result, so a drained replay leaves the final counts
-  including the newest windows;
-* ``late_after="10 minutes"`` (any interval): a watermark that far behind the
-  latest time seen; each window is emitted once, when the watermark passes its
-  end, into the folder of the micro-batch that finalised it, and its state is
-  then dropped. State stays bounded for a job that runs indefinitely, and rows
-  later than the watermark are not counted.
-
-Either way a replayed micro-batch rewrites the same output, and offsets and
-window state live in the checkpoint folder, so a stopped job resumes where it
-left off without losing or repeating messages.
+Every micro-batch writes what it adds under ``batch_id=<n>``, and results are put together on reading. Counts per window
+are sums over batches. So a late message adds one row for its window, other windows aren't touched, and
+no state is kept that could grow. A batch that is replayed after a failure replaces its own folder, and offsets live
+in the checkpoint folder, so a stopped job resumes where it left off without losing or repeating messages.
+
+With ``late_after="10 minutes"`` (any interval), counts are held back until a watermark that far behind the latest time
+seen passes the end of their window. Each window is then written once, its state is dropped, and rows that come later still aren't
+counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import output_path
@@ -95,30 +91,28 @@ def run_recoverable(writer, checkpoint: str, timeout_seconds: float | None = Non
     return q
 
 
-def _drain(writer, checkpoint: str) -> None:
-    run_recoverable(writer, checkpoint)
+def drain_batches(spark: SparkSession, stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Hands every micro-batch that is due to ``write`` with its number; a replayed batch has the same number."""
+    run_recoverable(stream.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
 
 
-def run_complete(agg: DataFrame, path: str, checkpoint: str,
-                 transform: Callable[[DataFrame], DataFrame] | None = None, append: bool = False) -> None:
-    """Drains a streaming aggregate. In complete mode each batch replaces ``path`` with the
-    whole (optionally transformed) result; in append mode each batch writes the windows it
-    finalised under ``path/batch_id=<n>``, replacing only that folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        target = f"{path}/batch_id={batch_id}" if append else path
-        out.write.mode("overwrite").parquet(target)
-    mode = "append" if append else "complete"
-    _drain(agg.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
+def batch_path(out: str, batch_id: int) -> str:
+    return f"{out}/batch_id={batch_id}"
 
 
-def _read(spark: SparkSession, path: str, append: bool) -> DataFrame:
-    out = spark.read.parquet(path)
-    return out.drop("batch_id") if append else out
+def window_totals(spark: SparkSession, rows: DataFrame, window: Column, keys: Sequence[str], totals: Mapping[str, str], out: str,
+                  checkpoint: str, late_after: str | None = None, time: str = "arrival_ts") -> DataFrame:
+    """Aggregates a stream per window and keys; ``totals`` are counts or sums. Returns window_start, window_end, keys and totals."""
+    def summed(some: DataFrame) -> DataFrame:
+        return some.groupBy(window.alias("window"), *keys).agg(*[F.expr(total).alias(c) for c, total in totals.items()])
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = batch if late_after else summed(batch)
+        part.select("window.*", *keys, *totals).write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-def _late(df: DataFrame, ts: str, late_after: str | None) -> DataFrame:
-    return df.withWatermark(ts, late_after) if late_after else df
+    drain_batches(spark, summed(rows.withWatermark(time, late_after)) if late_after else rows, write, checkpoint)
+    found = spark.read.parquet(out).groupBy(F.col("start").alias("window_start"), F.col("end").alias("window_end"), *keys)
+    return found.agg(*[F.sum(c).alias(c) for c in totals])
 
 
 def tumbling(ts: str, seconds: int):
@@ -129,11 +123,6 @@ def sliding(ts: str, length: int, slide: int):
     return F.window(ts, f"{length} seconds", f"{slide} seconds")
 
 
-def _flat_window(df: DataFrame) -> DataFrame:
-    return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                     *[c for c in df.columns if c != "window"])
-
-
 # --- jobs ----------------------------------------------------------------------
 
 def parse_tweets(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str | None = None) -> DataFrame:
@@ -151,98 +140,84 @@ def parse_tweets(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
         batch.unpersist()
 
-    _drain(decode_tweets(feed).writeStream.foreachBatch(write), ck)
+    drain_batches(spark, decode_tweets(feed), write, ck)
     return spark.read.parquet(f"{out}/parsed").drop("batch_id")
 
 
+COUNT = {"messages": "count(*)"}
+
+
 def count_per_window(spark: SparkSession, feed: DataFrame, out: str, seconds: int = 5,
                      checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Tweet-topic messages (decodable or not) per tumbling arrival window."""
-    t = _late(feed.where(F.col("topic") == "tweets"), "arrival_ts", late_after)
-    agg = t.groupBy(tumbling("arrival_ts", seconds).alias("window")).agg(F.count(F.lit(1)).alias("messages"))
-    run_complete(agg, out, _checkpoint(spark, "tweets_per_window", checkpoint), _flat_window, bool(late_after))
-    return _read(spark, out, bool(late_after))
+    return window_totals(spark, feed.where(F.col("topic") == "tweets"), tumbling("arrival_ts", seconds), [], COUNT, out,
+                         _checkpoint(spark, "tweets_per_window", checkpoint), late_after)
 
 
 def sliding_count(spark: SparkSession, feed: DataFrame, out: str, length: int = 60, slide: int = 5,
                   checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Tweet-topic messages per sliding arrival window."""
-    t = _late(feed.where(F.col("topic") == "tweets"), "arrival_ts", late_after)
-    agg = t.groupBy(sliding("arrival_ts", length, slide).alias("window")).agg(F.count(F.lit(1)).alias("messages"))
-    run_complete(agg, out, _checkpoint(spark, "sliding_tweet_count", checkpoint), _flat_window, bool(late_after))
-    return _read(spark, out, bool(late_after))
+    return window_totals(spark, feed.where(F.col("topic") == "tweets"), sliding("arrival_ts", length, slide), [], COUNT, out,
+                         _checkpoint(spark, "sliding_tweet_count", checkpoint), late_after)
 
 
-def _author_counts(feed: DataFrame, window, late_after: str | None = None) -> DataFrame:
-    tweets = _late(tweet_columns(decode_tweets(feed)).where(F.col("screen_name").isNotNull()), "arrival_ts",
-                   late_after)
-    return tweets.groupBy(window.alias("window"), "screen_name").agg(F.count(F.lit(1)).alias("messages"))
+def _author_counts(spark: SparkSession, feed: DataFrame, window: Column, out: str, checkpoint: str, late_after: str | None) -> DataFrame:
+    tweets = tweet_columns(decode_tweets(feed)).where(F.col("screen_name").isNotNull())
+    return window_totals(spark, tweets, window, ["screen_name"], COUNT, out, checkpoint, late_after)
 
 
 def author_counts_per_window(spark: SparkSession, feed: DataFrame, out: str, seconds: int = 5,
                              checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Messages per author in each tumbling arrival window."""
-    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds), late_after), out,
-                 _checkpoint(spark, "tweets_per_author_window", checkpoint), _flat_window, bool(late_after))
-    return _read(spark, out, bool(late_after))
+    return _author_counts(spark, feed, tumbling("arrival_ts", seconds), out, _checkpoint(spark, "tweets_per_author_window", checkpoint), late_after)
 
 
 def top_authors_per_window(spark: SparkSession, feed: DataFrame, out: str, k: int = 5, seconds: int = 5,
                            checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
-    """The ``k`` most active authors per window, ranked inside each micro-batch."""
-    def rank(batch: DataFrame) -> DataFrame:
-        flat = _flat_window(batch)
-        w = Window.partitionBy("window_start").orderBy(F.col("messages").desc(), F.col("screen_name").asc())
-        return (flat.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-                .select("window_start", "position", "screen_name", "messages"))
-    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds), late_after), out,
-                 _checkpoint(spark, "top_authors_per_window", checkpoint), rank, bool(late_after))
-    return _read(spark, out, bool(late_after))
+    """The ``k`` most active authors per window."""
+    counts = _author_counts(spark, feed, tumbling("arrival_ts", seconds), out, _checkpoint(spark, "top_authors_per_window", checkpoint), late_after)
+    w = Window.partitionBy("window_start").orderBy(F.col("messages").desc(), F.col("screen_name").asc())
+    return counts.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k).select(
+        "window_start", "position", "screen_name", "messages")
 
 
 def flagged_authors_per_window(spark: SparkSession, feed: DataFrame, out: str, min_count: int = 1,
                                prefix: str = "daily", seconds: int = 5, checkpoint: str | None = None,
                                late_after: str | None = None) -> DataFrame:
     """Authors seen more than ``min_count`` times in a window, or whose name starts with ``prefix`` (any case)."""
-    def flag(batch: DataFrame) -> DataFrame:
-        flat = _flat_window(batch).select(
-            "window_start", "screen_name", "messages", (F.col("messages") > min_count).alias("repeat_flag"),
-            F.lower("screen_name").startswith(prefix.lower()).alias("prefix_flag"))
-        return flat.where(F.col("repeat_flag") | F.col("prefix_flag"))
-    run_complete(_author_counts(feed, tumbling("arrival_ts", seconds), late_after), out,
-                 _checkpoint(spark, "flagged_authors_per_window", checkpoint), flag, bool(late_after))
-    return _read(spark, out, bool(late_after))
+    counts = _author_counts(spark, feed, tumbling("arrival_ts", seconds), out, _checkpoint(spark, "flagged_authors_per_window", checkpoint), late_after)
+    return counts.select(
+        "window_start", "screen_name", "messages", (F.col("messages") > min_count).alias("repeat_flag"),
+        F.lower("screen_name").startswith(prefix.lower()).alias("prefix_flag")).where("repeat_flag or prefix_flag")
 
 
 def words_per_window(spark: SparkSession, feed: DataFrame, out: str, seconds: int = 5,
                      checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
     """Raw single-space-separated words per tumbling window (no case folding)."""
-    tweets = _late(tweet_columns(decode_tweets(feed)).where(F.col("text").isNotNull()), "arrival_ts", late_after)
+    tweets = tweet_columns(decode_tweets(feed)).where(F.col("text").isNotNull())
     words = tweets.select("arrival_ts", F.explode(F.split("text", " ")).alias("word")).where(F.col("word") != "")
-    agg = words.groupBy(tumbling("arrival_ts", seconds).alias("window"), "word").agg(
-        F.count(F.lit(1)).alias("occurrences"))
-    run_complete(agg, out, _checkpoint(spark, "tweet_words_per_window", checkpoint),
-                 lambda b: _flat_window(b).select("window_start", "word", "occurrences"), bool(late_after))
-    return _read(spark, out, bool(late_after))
+    return window_totals(spark, words, tumbling("arrival_ts", seconds), ["word"], {"occurrences": "count(*)"}, out,
+                         _checkpoint(spark, "tweet_words_per_window", checkpoint), late_after).drop("window_end")
 
 
 def sliding_author_counts(spark: SparkSession, feed: DataFrame, out: str, length: int = 60, slide: int = 5,
                           checkpoint: str | None = None, late_after: str | None = None) -> DataFrame:
-    """Rolling per-author counts over sliding windows; state survives restarts via the checkpoint."""
-    run_complete(_author_counts(feed, sliding("arrival_ts", length, slide), late_after), out,
-                 _checkpoint(spark, "sliding_author_counts", checkpoint), _flat_window, bool(late_after))
-    return _read(spark, out, bool(late_after))
+    """Rolling per-author counts over sliding windows."""
+    return _author_counts(spark, feed, sliding("arrival_ts", length, slide), out, _checkpoint(spark, "sliding_author_counts", checkpoint), late_after)
 
 
 def merged_counts(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str | None = None) -> DataFrame:
-    """Per-batch (5 s tumbling) and rolling (60 s sliding by 5 s) totals written to one sink,
-    labelled by ``kind``."""
-    ck = _checkpoint(spark, "merged_stream_counts", checkpoint)
-    t = feed.where(F.col("topic") == "tweets")
-    for kind, window in [("batch", tumbling("arrival_ts", 5)), ("rolling", sliding("arrival_ts", 60, 5))]:
-        agg = t.groupBy(window.alias("window")).agg(F.count(F.lit(1)).alias("messages"))
-        run_complete(agg, f"{out}/kind={kind}", f"{ck}/{kind}", _flat_window)
-    return spark.read.parquet(out).select("kind", "window_start", "window_end", "messages")
+    """Per-batch (5 s tumbling) and rolling (60 s sliding by 5 s) totals from one pass over the stream, labelled by ``kind``."""
+    tweets = feed.where(F.col("topic") == "tweets").select("arrival_ts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kinds = [batch.groupBy(window.alias("window")).agg(F.count(F.lit(1)).alias("messages")).select(F.lit(kind).alias("kind"), "window.*", "messages")
+                 for kind, window in (("batch", tumbling("arrival_ts", 5)), ("rolling", sliding("arrival_ts", 60, 5)))]
+        kinds[0].union(kinds[1]).write.mode("overwrite").parquet(batch_path(out, batch_id))
+
+    drain_batches(spark, tweets, write, _checkpoint(spark, "merged_stream_counts", checkpoint))
+    return spark.read.parquet(out).groupBy("kind", F.col("start").alias("window_start"), F.col("end").alias("window_end")).agg(
+        F.sum("messages").alias("messages"))
 
 
 DEVICE_SCHEMA = ("device_id bigint, device_type string, ip string, cca3 string, cn string, temp bigint, "
@@ -258,11 +233,53 @@ def device_file_counts(spark: SparkSession, folder: str, out: str, max_files_per
     """
     s = (spark.readStream.schema(DEVICE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
          .option("mode", "PERMISSIVE").json(folder))
-    good = _late(s.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
-        "reading_ts", F.timestamp_seconds("timestamp")), "reading_ts", late_after)
-    agg = good.groupBy("cca3", F.window("reading_ts", "1 hour").alias("window")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("avg_temp"))
-    run_complete(agg, out, _checkpoint(spark, "device_file_stream_counts", checkpoint),
-                 lambda b: b.select("cca3", F.col("window.start").alias("window_start"), "readings", "avg_temp"),
-                 bool(late_after))
-    return _read(spark, out, bool(late_after))
+    good = s.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
+        "reading_ts", F.timestamp_seconds("timestamp"))
+    totals = {"readings": "count(*)", "temp_sum": "sum(temp)", "temps": "count(temp)"}
+    found = window_totals(spark, good, F.window("reading_ts", "1 hour"), ["cca3"], totals, out,
+                          _checkpoint(spark, "device_file_stream_counts", checkpoint), late_after, "reading_ts")
+    return found.select("cca3", "window_start", "readings", F.try_divide("temp_sum", "temps").alias("avg_temp"))
+
+
+class LinksInText:
+    """Table function: the links of a text, one row each."""
+
+    def eval(self, text: str):
+        position = 0
+        for part in re.split(r"[\x20\t\r\n]+", text or ""):
+            link = re.match(r"(?i)https?://([^/\\?#]*)", part)
+            if link:
+                position += 1
+                yield position, part, link[1].rpartition("@")[2].partition(":")[0].lower()
+
+
+def register_links(spark: SparkSession) -> None:
+    """Lets SQL text call ``links_in(text)`` as a table: position, url and domain, one row per link."""
+    spark.udtf.register("links_in", F.udtf(LinksInText, returnType="position int, url string, domain string"))
+
+
+def watch_links(spark: SparkSession, feed: DataFrame, out: str, allowed: Sequence[str], checkpoint: str | None = None,
+                topic: str = "tweets-with-foreign-links") -> DataFrame:
+    """Links in tweets that aren't retweets, each with whether its domain is, or lies under, one of ``allowed``.
+
+    Tweets with a link that isn't allowed are also written as messages (topic, key, value) for ``topic``, under ``out``/messages.
+    """
+    register_links(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # only texts that may hold a link reach Python
+        some = batch.where("decoded and not startswith(j.text, 'RT @') and j.text rlike '(?i)https?://'")
+        tweets = some.select("kafka_partition", "msg_offset", F.col("j.id").alias("tweet_id"), F.get_json_object("j.user", "$.screen_name").alias("screen_name"),
+                             "msg_key", "msg_value", F.col("j.text").alias("text"))
+        found = batch.sparkSession.sql("SELECT t.*, l.* FROM {tweets} t, LATERAL links_in(t.text) l", tweets=tweets)
+        domain = F.col("domain")
+        found = found.withColumn("allowed", reduce(Column.__or__, [(domain == d) | F.endswith(domain, F.lit(f".{d}")) for d in allowed], F.lit(False))).persist()
+        found.drop("msg_key", "msg_value", "text").write.mode("overwrite").parquet(batch_path(f"{out}/links", batch_id))
+        foreign = found.where("not allowed").select("kafka_partition", "msg_offset", F.lit(topic).alias("topic"), F.col("msg_key").alias("key"),
+                                                    F.col("msg_value").alias("value")).distinct()
+        foreign.select("topic", "key", "value").write.mode("overwrite").parquet(batch_path(f"{out}/messages", batch_id))
+        found.unpersist()
+
+    drain_batches(spark, decode_tweets(feed), write, _checkpoint(spark, "tweet_link_watch", checkpoint))
+    return spark.read.parquet(f"{out}/links").select(
+        "kafka_partition", "msg_offset", "position", "tweet_id", "screen_name", "url", "domain", "allowed")

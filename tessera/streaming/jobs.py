@@ -1,50 +1,44 @@
-"""Stream queries over the message-log table.
+"""Stream queries over the captured message log.
 
-A file stream needs a folder of arriving files, so these functions first replay
-``feed_messages`` (or the device values) into a folder as several files in
-arrival order, then run the library's stream jobs on that folder.
+A stream needs messages that arrive. So the log, which is a table here, is first laid out as a folder of files in arrival
+order, once for each state of the table; the jobs then read that folder as a file stream. With Kafka,
+:func:`tessera.streaming.feed.kafka_feed` takes the place of the folder. Outputs and checkpoints are named after the folder, so a
+query that is stopped and called again goes on where it was.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import output_path
+from tessera.session import is_written, output_path
 from tessera.sources.tables import read_table
-from tessera.streaming import feed
+from tessera.streaming import alarms, feed
 
-REPLAY_FILES = 8
 
+def _laid_out(spark: SparkSession, root: str, kind: str, messages: Callable[[DataFrame], DataFrame], form: str) -> tuple[str, str]:
+    """The folder with the log's files, and a name for the state of the table that they hold."""
+    log = read_table(spark, root, "feed_messages")
+    files = log.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    name = f"{files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0:x}"
+    path = output_path(spark, kind, name)
+    if not is_written(spark, path):
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = log.repartitionByRange(parts, "arrival_ts").sortWithinPartitions("arrival_ts")
+        messages(rows).write.mode("overwrite").format(form).save(path)
+    return path, name
 
-def _key(sf_dir: str) -> str:
-    return hashlib.sha1(sf_dir.encode()).hexdigest()[:12]
 
+def _files_per_batch(spark: SparkSession) -> int:
+    return max(2, spark.sparkContext.defaultParallelism // 2)
 
-def replay_feed(spark: SparkSession, sf_dir: str) -> str:
-    """Writes the message log as Parquet files ordered by arrival time; returns the folder."""
-    path = output_path(spark, "feed_replay", _key(sf_dir))
-    m = read_table(spark, sf_dir, "feed_messages")
-    m.repartitionByRange(REPLAY_FILES, "arrival_ts").sortWithinPartitions("arrival_ts").write.mode(
-        "overwrite").parquet(path)
-    return path
 
-
-def replay_device_json(spark: SparkSession, sf_dir: str) -> str:
-    """Writes the device-topic message values as JSON-lines files; returns the folder."""
-    path = output_path(spark, "device_json_replay", _key(sf_dir))
-    m = read_table(spark, sf_dir, "feed_messages").where(F.col("topic") == "devices")
-    (m.repartitionByRange(REPLAY_FILES, "arrival_ts").sortWithinPartitions("arrival_ts")
-     .select(F.col("msg_value").alias("value")).write.mode("overwrite").text(path))
-    return path
-
-
-def _run(spark: SparkSession, sf_dir: str, job: str, fn, **kw) -> DataFrame:
-    source = feed.file_feed(spark, replay_feed(spark, sf_dir))
-    base = output_path(spark, job, _key(sf_dir) + "-" + hashlib.sha1(str(id(source)).encode()).hexdigest()[:6])
-    return fn(spark, source, f"{base}/out", checkpoint=f"{base}/checkpoint", **kw)
+def _run(spark: SparkSession, root: str, job: str, fn: Callable[..., DataFrame], **options) -> DataFrame:
+    path, name = _laid_out(spark, root, "feed_replay", lambda rows: rows, "parquet")
+    source = feed.file_feed(spark, path, _files_per_batch(spark))
+    return fn(spark, source, output_path(spark, job, name, "out"), checkpoint=output_path(spark, job, name, "checkpoint"), **options)
 
 
 def tweet_stream_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,9 +78,19 @@ def merged_stream_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def device_file_stream_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    folder = replay_device_json(spark, sf_dir)
-    base = output_path(spark, "device_file_stream_counts", _key(sf_dir))
-    return feed.device_file_counts(spark, folder, f"{base}/out", checkpoint=f"{base}/checkpoint-{id(folder)}")
+    path, name = _laid_out(spark, sf_dir, "device_json_replay", lambda rows: rows.where("topic = 'devices'").select(F.col("msg_value").alias("value")), "text")
+    job = "device_file_stream_counts"
+    return feed.device_file_counts(spark, path, output_path(spark, job, name, "out"), _files_per_batch(spark), output_path(spark, job, name, "checkpoint"))
+
+
+def tweet_link_watch(spark: SparkSession, sf_dir: str, allowed: tuple[str, ...] = ("t.example",)) -> DataFrame:
+    """Links in tweets and whether their domain is allowed; offending tweets are passed on."""
+    return _run(spark, sf_dir, "tweet_link_watch", feed.watch_links, allowed=allowed)
+
+
+def device_co2_alarms(spark: SparkSession, sf_dir: str, limit: int = 1400) -> DataFrame:
+    """CO2 alarms per device, kept right as late readings arrive."""
+    return _run(spark, sf_dir, "device_co2_alarms", alarms.watch_levels, limit=limit)
 
 
 # --- reference SQL over the same table --------------------------------------------
@@ -167,3 +171,28 @@ r AS (SELECT json_extract_string(v, '$.cca3') AS cca3,
 SELECT cca3, date_trunc('hour', ts) AS window_start, CAST(COUNT(*) AS BIGINT) AS readings, AVG(temp) AS avg_temp
 FROM r GROUP BY 1, 2
 """
+
+TWEET_LINK_WATCH_SQL = rf"""
+WITH w AS (SELECT *, regexp_split_to_array(text, '[ \t\r\n]+') AS parts FROM {_DECODED_SQL} d WHERE text IS NOT NULL AND NOT starts_with(text, 'RT @')),
+l AS (SELECT kafka_partition, msg_offset, tweet_id, screen_name, list_filter(parts, lambda p: regexp_matches(p, '^(?i)https?://')) AS urls FROM w),
+u AS (SELECT * EXCLUDE (urls), unnest(urls) AS url, unnest(range(1, len(urls) + 1)) AS position FROM l),
+h AS (SELECT *, lower(regexp_extract(regexp_replace(regexp_extract(url, '^[^/]*//([^/\\?#]*)', 1), '^.*@', ''), '^[^:]*')) AS domain FROM u)
+SELECT kafka_partition, msg_offset, CAST(position AS INTEGER) AS position, tweet_id, screen_name, url, domain,
+       domain = 't.example' OR ends_with(domain, '.t.example') AS allowed
+FROM h
+"""
+
+DEVICE_CO2_ALARMS_SQL = """
+WITH j AS (SELECT CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS v
+           FROM feed_messages WHERE topic = 'devices'),
+r AS (SELECT CAST(json_extract(v, '$.device_id') AS BIGINT) AS device_id,
+             make_timestamp(CAST(json_extract(v, '$.timestamp') AS BIGINT) * 1000000) AS ts,
+             MAX(TRY_CAST(json_extract_string(v, '$.c02_level') AS BIGINT)) AS level
+      FROM j WHERE json_type(v, '$.device_id') IN ('BIGINT', 'UBIGINT') AND json_type(v, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+        AND TRY_CAST(json_extract_string(v, '$.c02_level') AS BIGINT) IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, COUNT(*) FILTER (level < 1400) OVER (PARTITION BY device_id ORDER BY ts) AS lows,
+             MIN(CASE WHEN level < 1400 THEN ts END) OVER (PARTITION BY device_id ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_low
+      FROM r)
+SELECT device_id, MIN(ts) AS start_ts, MIN(next_low) AS end_ts, COUNT(*) AS high_times, MAX(level) AS peak_level
+FROM g WHERE level >= 1400 GROUP BY device_id, lows
+"""

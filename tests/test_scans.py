@@ -49,26 +49,6 @@ def test_unkeyed_lag_and_running_sum(spark):
         assert rows[t] == ((t - 1) % 7 if t else None, running)
 
 
-def test_split_and_keyed_paths_agree_on_events(spark, small):
-    from tessera.operators import sessions as ses
-    from tessera.sources.tables import read_table
-
-    events = read_table(spark, small, "web_events").distinct()
-    cols = ["visitor_id", "event_time_ms", "event", "item_id", "transaction_id"]
-    for fn, extra in [(ses.sessionize, ["session_id", "session_number"]), (ses.inactivity_gaps, ["minutes_since_prev"])]:
-        args = (events, "visitor_id", "event_time_ms", 1_800_000) if fn is ses.sessionize else (
-            events, "visitor_id", "event_time_ms", ["event", "item_id", "transaction_id"])
-        split = fn(*args, split_hot_keys=True).select(*cols, *extra).collect()
-        keyed = fn(*args, split_hot_keys=False).select(*cols, *extra).collect()
-        assert sorted(map(tuple, split), key=repr) == sorted(map(tuple, keyed), key=repr)
-
-
-def test_hot_key_detection(spark):
-    assert scans.has_hot_key(_skewed(spark), ["k"], num_partitions=8)
-    even = spark.range(0, 800).select((F.col("id") % 100).alias("k"))
-    assert not scans.has_hot_key(even, ["k"], num_partitions=8)
-
-
 def test_ranked_quantiles_equal_numpy(spark):
     import numpy as np
 
@@ -88,17 +68,6 @@ def test_ranked_quantiles_equal_numpy(spark):
     assert "d" not in ranked
 
 
-def test_holdout_paths_agree(spark, small):
-    from tessera.operators import features as feat
-    from tessera.plans import ratings
-
-    c = ratings.curated(spark, small)
-    cols = ["user_id", "movie_id", "position", "part"]
-    split = feat.holdout_per_user(c, "user_id", ["rated_at", "movie_id"], 1, 10, split_hot_keys=True).select(*cols)
-    keyed = feat.holdout_per_user(c, "user_id", ["rated_at", "movie_id"], 1, 10, split_hot_keys=False).select(*cols)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, keyed.collect()))
-
-
 def test_global_lags_cross_small_partitions(spark):
     vals = [float((i * 13) % 17) for i in range(40)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "t int, v double")
