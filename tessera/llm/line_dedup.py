@@ -1,16 +1,12 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by their runs of 12 characters. Sketches of these are banded; lines that meet in a
-band are candidates, and their full sets of runs are compared. Equal and similar lines form
-components, of each of which the first line by document and place stays.
+Lines are compared by their runs of 12 characters. Sketches of these are banded, and lines that meet in a band are
+candidates. Of each bucket, all lines are compared with the most central one by their full sets of runs; others only where
+that comparison leaves a link possible (see :mod:`tessera.llm.near_dedup`), so families of many similar
+lines don't become pairs. Equal and similar lines form components, of each of which the first line by document and place stays.
 
-A line is first compared with the first and the previous one of its buckets, which links nearly all
-copies at the cost of rows, not pairs. Lines of buckets that still hold several components are then
-searched for the links that this left out: similar lines share one of their rarest runs, so only lines
-that meet in one of these are paired.
-
-Lines too short for a run are copies only if they are equal. Blank lines, brackets and other lines under
-``LEAST_BYTES`` without a letter or digit give a text its form, and always stay.
+Lines too short for a run are copies only if they are equal. Blank lines, brackets, rules and other lines without a letter or
+digit give a text its form, and always stay.
 """
 
 from __future__ import annotations
@@ -19,197 +15,100 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
-from tessera.llm.near_dedup import band_keys, fast_sketch
+from tessera.llm.near_dedup import band_keys, fast_sketch, linked_groups, meetings
+from tessera.llm.tables import bind
 from tessera.llm.text_blocks import blocks, offsets, prefix_sums, run_hashes
 from tessera.session import scratch_path, shared_dir
 
-LEAST_BYTES, RUN = 40, 12
+RUN = 12
 BANDS, ROWS = 16, 4
 KEYS = [f"k{i}" for i in range(BANDS)]
-MARK_WORDS = 1 << 20
-NODE = "struct<h1: long, h2: long>"
-BITS = [f"b{i}" for i in range(4)]
+NAME = ["h1", "h2"]
 
 #: Letters, digits and all bytes of characters beyond ASCII.
 SPEAKS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
-def _lines(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Bytes of a block; start, end, text and place in its text of each line that can be a copy; its two hashes; prefix sums."""
-    raw, at = offsets(block.column("text"))
-    cut = np.zeros(len(raw) + 1, bool)
-    cut[at] = True
-    cut[1:] |= raw == 10
-    start = np.flatnonzero(cut[:-1])
-    end = np.append(start[1:], len(raw))
-    end = end - (raw[end - 1] == 10) if len(raw) else end
-    text = np.searchsorted(at, start, "right") - 1
-    place = np.arange(len(start)) - np.searchsorted(start, at[text], "left")
-    if len(start):
-        taken = (end - start >= LEAST_BYTES) | np.logical_or.reduceat(SPEAKS[raw], start)
-        start, end, text, place = start[taken], end[taken], text[taken], place[taken]
-    sums = prefix_sums(raw)
-    names = [run_hashes(s, start, end).view(np.int64) for s in (sums, prefix_sums(raw, 1))]
-    return raw, start, end, text, place, *names, sums
-
-
-def _runs(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of RUN bytes in each line, one line after the other, and their number per line."""
-    sizes = end - start - RUN + 1
-    first = np.repeat(start - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
-    return run_hashes(sums, first, first + RUN), sizes
+class Lines:
+    """The lines of a block of texts that can be copies, by their bytes."""
+
+    def __init__(self, texts: pa.Array):
+        raw, at = offsets(texts)
+        cut = np.zeros(len(raw) + 1, bool)
+        cut[at] = True
+        cut[1:] |= raw == 10
+        start = np.flatnonzero(cut[:-1])
+        end = np.append(start[1:], len(raw))
+        end = end - (raw[end - 1] == 10) if len(raw) else end
+        text = np.searchsorted(at, start, "right") - 1
+        place = np.arange(len(start)) - np.searchsorted(start, at[text], "left")
+        speaks = np.logical_or.reduceat(SPEAKS[raw], start) if len(start) else np.zeros(0, bool)
+        self.start, self.end, self.text, self.place = (x[speaks] for x in (start, end, text, place))
+        self.sums = prefix_sums(raw)
+        self.names = [run_hashes(s, self.start, self.end).view(np.int64) for s in (self.sums, prefix_sums(raw, 1))]
+        self.characters = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
+        self.first = np.searchsorted(self.characters, self.start)
+        self.sizes = np.maximum(np.searchsorted(self.characters, self.end) - self.first - RUN + 1, 0)  # runs per line
+
+    def runs(self, which: np.ndarray) -> np.ndarray:
+        """Hashes of all runs of RUN characters in the lines ``which``, one line after the other."""
+        sizes = self.sizes[which]
+        begin = np.repeat(self.first[which] - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+        return run_hashes(self.sums, self.characters[begin], self.characters[begin + RUN])
 
 
 def _signed(docs: DataFrame) -> DataFrame:
     """(h1, h2, k0, ...): the name and band keys of each distinct line that has a run."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, limit=1 << 20):
-            _, start, end, _, _, h1, h2, sums = _lines(block)
-            long_ = end - start >= RUN
-            start, end, h1, h2 = start[long_], end[long_], h1[long_], h2[long_]
-            keys = band_keys(fast_sketch(*_runs(sums, start, end), BANDS * ROWS), BANDS, ROWS)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (h1, h2, *np.ascontiguousarray(keys.T))], ["h1", "h2", *KEYS])
+            lines = Lines(block.column("text"))
+            _, once = np.unique(lines.names[0], return_index=True)
+            once = once[lines.sizes[once] > 0]
+            keys = band_keys(fast_sketch(lines.runs(once), lines.sizes[once], BANDS * ROWS), BANDS, ROWS)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*[h[once] for h in lines.names], *np.ascontiguousarray(keys.T))], [*NAME, *KEYS])
 
-    names = ", ".join(f"{k} long" for k in ("h1", "h2", *KEYS))
-    return docs.select(F.col("text").cast("string")).mapInArrow(work, names).groupBy("h1", "h2").agg(*[F.min(k).alias(k) for k in KEYS])
+    names = ", ".join(f"{k} long" for k in (*NAME, *KEYS))
+    return docs.select(F.col("text").cast("string")).mapInArrow(work, names).groupBy(*NAME).agg(*[F.min(k).alias(k) for k in KEYS])
 
 
 def _placed(docs: DataFrame) -> DataFrame:
     """(doc_id, line, h1, h2) of every line that can be a copy."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            _, _, _, text, place, h1, h2, _ = _lines(block)
-            yield pa.RecordBatch.from_arrays([block.column("doc_id").take(pa.array(text)), pa.array(place), pa.array(h1), pa.array(h2)],
-                                             ["doc_id", "line", "h1", "h2"])
+            lines = Lines(block.column("text"))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id").take(pa.array(lines.text)), *[pa.array(x) for x in (lines.place, *lines.names)]],
+                                             ["doc_id", "line", *NAME])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, "doc_id long, line long, h1 long, h2 long")
 
 
-def _marks(names: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which each named line has its bit, to pass over most other lines early."""
-    word, bit = F.pmod("h1", F.lit(MARK_WORDS)), F.expr("shiftleft(1L, cast(pmod(h2, 64) as int))")
-    marks = np.zeros(MARK_WORDS, np.int64)
-    found = names.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return marks
-
-
-def _texts_of(docs: DataFrame, names: DataFrame) -> DataFrame:
-    """(node, line): the text of each line in ``names`` (h1, h2)."""
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(names))  # 8 bytes for each of MARK_WORDS
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets_of(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """(node, shingles): the distinct runs of each line in ``names`` (h1, h2). Texts are read again; lines travel as text."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            raw, start, end, _, _, h1, h2, _ = _lines(block)
-            hit = (marks.value[h1 % MARK_WORDS] >> (h2 % 64) & 1).astype(bool)
-            data = raw.tobytes()
-            lines = pa.array([data[a:b] for a, b in zip(start[hit].tolist(), end[hit].tolist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(h1[hit]), pa.array(h2[hit]), lines], ["h1", "h2", "line"])
-
-    lines = docs.select(F.col("text").cast("string")).mapInArrow(work, "h1 long, h2 long, line binary")
-    return lines.join(names, ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"]).select(_node(), "line")
-
-
-def _run_set(line: bytes) -> np.ndarray:
-    sums = prefix_sums(np.frombuffer(line, np.uint8))
-    first = np.arange(len(sums) - RUN)
-    return np.unique(run_hashes(sums, first, first + RUN))
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (node, other) whose lines, in ``texts`` (node, line), share at least ``percent`` of their runs."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                a, b = _run_set(x), _run_set(y)
-                both = np.sort(np.concatenate([a, b]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["node", "other"]).filter(pa.array(keep, pa.bool_()))
-
-    both = pairs.join(texts.withColumnRenamed("line", "x"), "node").join(
-        texts.select(F.col("node").alias("other"), F.col("line").alias("y")), "other")
-    return both.select("node", "other", "x", "y").mapInArrow(work, f"node {NODE}, other {NODE}")
-
-
-def _unsettled(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """(node, component) of the lines in buckets that hold several components, and more lines than were all compared with each other."""
-    stars = pairs.where("is_hub").select("node", F.col("other").alias("hub"))
-    stars = stars.union(stars.select(F.col("hub").alias("node"), "hub").distinct())
-    named = stars.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = named.groupBy("hub").agg(F.min("component").alias("c0"), F.max("component").alias("c1"), F.count("*").alias("members"))
-    return named.join(mixed.where("c0 != c1 and members > 3").select("hub"), "hub", "left_semi").select("node", "component").distinct()
-
-
-def _run_counts(lines: DataFrame) -> np.ndarray:
-    """How many runs of the lines fall on each of MARK_WORDS places; a run is at most as frequent as its place."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(MARK_WORDS, np.int64)
-        for block in blocks(batches, "line"):
-            runs = np.concatenate([_run_set(x) for x in block.column("line").to_pylist()])
-            total += np.bincount((runs % MARK_WORDS).view(np.int64), minlength=MARK_WORDS)
-        place = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
-
-    counts = np.zeros(MARK_WORDS, np.int64)
-    found = lines.select("line").mapInArrow(work, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts[found["place"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def _rare_runs(lines: DataFrame, percent: int) -> DataFrame:
-    """(node, component, n, b0, ..., run): for each line the number of its runs, their parities, and its rarest runs.
-
-    Lines of n runs that share ``percent`` of them with another share one of their n - ceil(percent n) + 1 first runs in any order that
-    holds for all lines; by rarity, few others do. Runs that only one line has are left out. The 256 parities tell for each last byte of
-    a hash whether an odd number of runs has it: two lines differ in at least as many runs as parities.
-    """
-    counts = lines.sparkSession.sparkContext.broadcast(_run_counts(lines))  # 8 bytes for each of MARK_WORDS
+            lines = Lines(block.column("text"))
+            _, once = np.unique(lines.names[0], return_index=True)
+            once = once[lines.sizes[once] > 0]
+            data = offsets(block.column("text"))[0].tobytes()
+            texts = [data[a:b] for a, b in zip(lines.start[once].tolist(), lines.end[once].tolist())]
+            yield pa.RecordBatch.from_arrays([*[pa.array(h[once]) for h in lines.names], pa.array(texts, pa.binary())], [*NAME, "line"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "line"):
-            sizes, bits, rare = [], [], []
-            for line in block.column("line").to_pylist():
-                runs = _run_set(line)
-                often = counts.value[(runs % MARK_WORDS).view(np.int64)]
-                first = np.argsort(often, kind="stable")[:len(runs) + percent * len(runs) // -100 + 1]
-                rare.append(runs[first[often[first] > 1]])
-                sizes.append(len(runs))
-                bits.append(np.packbits(np.bincount((runs % 256).view(np.int64), minlength=256) & 1).view(np.int64))
-            row = pa.array(np.repeat(np.arange(len(rare)), [len(r) for r in rare]))
-            known = [block.column("node"), block.column("component"), pa.array(sizes, pa.int64()), *[pa.array(b) for b in np.array(bits).T.copy()]]
-            yield pa.RecordBatch.from_arrays([*[x.take(row) for x in known], pa.array(np.concatenate(rare).view(np.int64))],
-                                             ["node", "component", "n", *BITS, "run"])
-
-    bits = ", ".join(f"{b} long" for b in BITS)
-    return lines.select("node", "component", "line").mapInArrow(work, f"node {NODE}, component {NODE}, n long, {bits}, run long")
-
-
-def _meetings(rare: DataFrame, percent: int) -> DataFrame:
-    """(node, other, c1, c2): lines of different components that share a rare run and, by size and parities, may be similar."""
-    one, two = (rare.select("run", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "component", "n", *BITS)]) for k in "12")
-    apart = F.greatest(sum(F.bit_count(F.col(f"{b}_1").bitwiseXOR(F.col(f"{b}_2"))) for b in BITS), F.abs(F.col("n_1") - F.col("n_2")))
-    both = F.col("n_1") + F.col("n_2")
-    return one.join(two, "run").where(
-        (F.col("node_1") < F.col("node_2")) & (F.col("component_1") != F.col("component_2"))
-        & (100 * (both - apart) >= percent * (both + apart))).select(
-        F.col("node_1").alias("node"), F.col("node_2").alias("other"), F.col("component_1").alias("c1"), F.col("component_2").alias("c2")).distinct()
+            lines = Lines(block.column("line").cast(pa.string()))
+            sizes = lines.sizes
+            runs, owner = lines.runs(np.arange(len(sizes))), np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((runs, owner))
+            runs, owner = runs[order], owner[order]
+            new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))[:len(runs)]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(sizes)))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([block.column("node"), pa.ListArray.from_arrays(ends, runs[new].view(np.int64))], ["node", "shingles"])
 
-
-def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
-    """``groups`` (node, component) after joining the components a and b of each row in ``joined``; a line without links is its own."""
-    names = connected_components(joined).select(F.col("node").alias("component"), F.col("component").alias("whole"))
-    renamed = groups.join(names, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
-    return renamed.union(names.select("component", "whole")).distinct()
-
-
-def _node(a: str = "h1", b: str = "h2") -> Column:
-    return F.struct(F.col(a).alias("h1"), F.col(b).alias("h2")).alias("node")
+    found = docs.select(F.col("text").cast("string")).mapInArrow(cut, "h1 long, h2 long, line binary").join(names, NAME, "left_semi")
+    return found.dropDuplicates(NAME).select(F.struct(*NAME).alias("node"), "line").mapInArrow(work, "node struct<h1: long, h2: long>, shingles array<long>")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -222,35 +121,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    spread = _signed(docs).select("h1", "h2", F.explode(F.array(*KEYS)).alias("key"))
-    bucket = Window.partitionBy("key").orderBy("h1", "h2")
-    met = spread.select(_node(), F.struct(F.first("h1").over(bucket).alias("h1"), F.first("h2").over(bucket).alias("h2")).alias("hub"),
-                        F.struct(F.lag("h1").over(bucket).alias("h1"), F.lag("h2").over(bucket).alias("h2")).alias("last"))
-    others = F.array(F.struct(F.col("hub").alias("other"), F.lit(True).alias("is_hub")), F.struct(F.col("last").alias("other"), F.lit(False).alias("is_hub")))
-    others = F.when(F.col("hub") == F.col("last"), F.slice(others, 1, 1)).otherwise(others)
-    pairs = met.where("last.h1 is not null").select("node", F.inline(others)).groupBy("node", "other").agg(F.max("is_hub").alias("is_hub"))
-    path = scratch_path(spark, "line-pairs")
-    pairs.write.parquet(path)  # from the size of a table, Spark knows whether it can be sent to all tasks
-    pairs = spark.read.parquet(path)
-    wanted = pairs.select("node.*").union(pairs.select("other.*")).distinct()
+    met = meetings(_signed(docs).select(F.struct(*NAME).alias("node"), F.explode(F.array(*KEYS)).alias("key"))).checkpoint()
     path = scratch_path(spark, "line-names")
-    wanted.write.parquet(path)
-    texts = _texts_of(docs, spark.read.parquet(path)).checkpoint()
-    groups = connected_components(_similar(pairs, texts, percent), "node", "other")
-    unsettled = texts.join(_unsettled(pairs, groups), "node").checkpoint()
-    if not unsettled.isEmpty():
-        maybe = _meetings(_rare_runs(unsettled, percent), percent).checkpoint()
-        more = maybe.join(_similar(maybe, unsettled.select("node", "line"), percent), ["node", "other"])
-        groups = _merged(groups, more.select(F.col("c1").alias("a"), F.col("c2").alias("b")))
-    groups = groups.select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2"))
+    met.select("node.*").distinct().write.parquet(path)  # from the size of a table, Spark knows whether it can be sent to all tasks
+    groups = linked_groups(met, _sets_of(docs, spark.read.parquet(path)).checkpoint(), percent)
     path = scratch_path(spark, "line-groups")
-    groups.write.parquet(path)
+    groups.select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2")).write.parquet(path)
 
-    lines = _placed(docs).where("doc_id is not null").join(spark.read.parquet(path), ["h1", "h2"], "left").select(
+    lines = _placed(docs).where("doc_id is not null").join(spark.read.parquet(path), NAME, "left").select(
         "doc_id", "line", F.coalesce("c1", "h1").alias("h1"), F.coalesce("c2", "h2").alias("h2")).checkpoint()
     spot = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 40).cast("decimal(15,0)") + F.col("line")
-    first = lines.groupBy("h1", "h2").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first < last").drop("last")
-    return lines.join(first, ["h1", "h2"]).where(spot > F.col("first")).groupBy("doc_id").agg(
+    first = lines.groupBy(*NAME).agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first < last").drop("last")
+    return lines.join(first, NAME).where(spot > F.col("first")).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("line")).alias("lines"))
 
 
@@ -265,6 +147,4 @@ def remove_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def _at(lines: Column, places: Column) -> Column:
-    from tessera.llm.tables import bind
-
     return bind(lines, lambda x: F.transform(places, lambda i: F.get(x, i.cast("int"))))

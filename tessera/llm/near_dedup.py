@@ -72,21 +72,25 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[list[np.ndarray], list[by
 
 
 def sketch_documents(docs: DataFrame, words: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(doc_id, n_shingles, node, keys): set size, digest of the set, and band keys per document."""
+    """(doc_id, name, n_shingles, node, keys): hash of the text, set size, digest of the set, and band keys per document."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets, nodes = shingle_sets(block.column("text"), words)
             sizes = np.fromiter(map(len, sets), np.int64, len(sets))
             sketch = fast_sketch(np.concatenate([*sets, np.zeros(0, np.uint64)]), sizes, bands * rows)
             yield pa.RecordBatch.from_arrays([
-                block.column("doc_id"), pa.array(sizes), pa.array(nodes, pa.binary()), _lists(band_keys(sketch, bands, rows))], ["doc_id", "n_shingles", "node", "keys"])
+                block.column("doc_id"), block.column("name"), pa.array(sizes), pa.array(nodes, pa.binary()), _lists(band_keys(sketch, bands, rows))],
+                ["doc_id", "name", "n_shingles", "node", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        work, "doc_id long, n_shingles long, node binary, keys array<long>")
+    return _named(docs).mapInArrow(work, "doc_id long, name long, n_shingles long, node binary, keys array<long>")
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("name", F.xxhash64("text"))
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) of the documents named in ``wanted`` (doc_id, node); texts are read again."""
+    """(node, shingles) of the texts named in ``wanted`` (name, node); texts are read again."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets, nodes = shingle_sets(block.column("text"), words)
@@ -95,10 +99,8 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.ListArray.from_arrays(at, data)],
                                              ["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = texts.join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(work, "node binary, shingles array<long>")
-    # an id may stand on several rows with other texts
-    return found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    found = _named(docs).join(wanted.select("name"), "name", "left_semi").select("text").mapInArrow(work, "node binary, shingles array<long>")
+    return found.dropDuplicates(["node"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -129,32 +131,40 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     shared_dir(docs.sparkSession)
     seen = sketch_documents(docs, words, bands, rows).checkpoint()
     classes = seen.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
-    spread = classes.select("node", "doc_id", "n", F.explode("keys").alias("key"))
-    crowded = spread.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    met = spread.join(crowded, "key").checkpoint()
+        F.min("doc_id").alias("doc_id"), F.min("name").alias("name"), F.first("keys").alias("keys"))
+    met = meetings(classes.select("node", "name", F.explode("keys").alias("key"))).checkpoint()
+    sets = _shingles_of(docs, met.select("name", "node").distinct(), words).checkpoint()
+    groups = linked_groups(met, sets, percent)
+
+    named = classes.select("node", "doc_id").join(groups, "node")
+    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    linked = named.join(names, "component").select("node", "component_id")
+    alone = classes.select("node", F.col("doc_id").alias("own_id"))
+    out = seen.select("doc_id", "n_shingles", "node").join(alone, "node", "left").join(linked, "node", "left")
+    out = out.select("doc_id", "n_shingles", F.coalesce("component_id", "own_id", "doc_id").alias("component_id"))
+    return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def meetings(spread: DataFrame) -> DataFrame:
+    """The rows of ``spread`` (node, key and others) whose key several nodes have, with their number as ``members``."""
+    return spread.join(spread.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
 
+
+def linked_groups(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component): nodes that links join, where a link is a pair that met and whose sets are ``percent`` the same.
+
+    Takes ``met`` (node, key, members) from :func:`meetings` and the ``sets`` (node, shingles) of its nodes.
+    """
     # The member that meets most others is likeliest the text that the others were copied from.
-    central = met.groupBy("node").agg(F.sum("members").alias("weight"), F.first("doc_id").alias("doc_id"))
+    central = met.groupBy("node").agg(F.sum("members").alias("weight"))
     members = met.select("key", "node").join(central, "node")
     hubs = members.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
-    sets = _shingles_of(docs, central, words).checkpoint()
     stars = _compared(members.join(hubs, "key").select(F.col("node").alias("a"), "b").distinct(), sets).checkpoint()
     links = stars.where(_similar("shared", "n", "n_b", percent)).select("a", "b")
     groups = connected_components(links).checkpoint()
-
     rest = _compared(_open_pairs(stars, groups, percent), sets)
     more = rest.where(_similar("shared", "n", "n_b", percent)).select("a", "b").checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(links.union(more)).checkpoint()
-
-    named = classes.select("node", "doc_id").join(groups, "node")
-    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = named.join(names, "component").select("node", "component_id")
-    alone = classes.select("node", F.col("doc_id").alias("own_id"))
-    out = seen.select("doc_id", "n_shingles", "node").join(alone, "node", "left").join(linked, "node", "left")
-    out = out.select("doc_id", "n_shingles", F.coalesce("component_id", "own_id", "doc_id").alias("component_id"))
-    return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    return groups if more.isEmpty() else connected_components(links.union(more)).checkpoint()
 
 
 def _open_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:

@@ -268,3 +268,42 @@ def test_pipeline_keeps_columns_and_good_documents(spark, small):
         docs = stage(spark, docs, small)
         assert docs.columns == columns, name
     assert docs.where(F.size(F.split("text", r"\s+")) > 0).count() > 100
+
+
+def test_lines_are_compared_by_characters(spark):
+    """Runs count characters, so what is alike doesn't depend on how many bytes a script takes."""
+    draw = random.Random(4)
+    letters = [chr(0x4E00 + i) for i in range(3000)]
+    line = draw.choices(letters, k=100)
+    near, far = list(line), list(line)
+    near[50] = "x"
+    far[30], far[60] = "x", "y"
+    texts = ["".join(line), "".join(near), "".join(far), "=" * 50, "=" * 50, "=" * 5]
+
+    def runs(t):
+        return {t[i:i + 12] for i in range(len(t) - 11)}
+
+    alike = {i for i in (1, 2) if len(runs(texts[0]) & runs(texts[i])) >= 0.8 * len(runs(texts[0]) | runs(texts[i]))}
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=75)
+    assert alike == set() and {r["doc_id"] for r in found.collect()} == {1}
+
+
+def test_rows_without_an_id_link_others(spark):
+    base = [f"w{i}" for i in range(100)]
+    texts = [(1, base), (None, [*base, *[f"v{i}" for i in range(8)]]), (2, [*base[8:], *[f"v{i}" for i in range(8)]])]
+    found = near_dedup.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string"), 3, 85)
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(1, 1), (2, 1), (None, 1)}
+
+
+def test_word_ids_equal_the_library(tokenizer):
+    """Letters that the tokenizer takes apart, marks, blanks of all kinds and the names of special tokens."""
+    from tokenizers import Tokenizer
+
+    draw = random.Random(6)
+    letters = [chr(c) for c in (*range(0x20, 0x600), *range(0x900, 0x980), *range(0x2000, 0x2040), *range(0xFB1D, 0xFB50)) if chr(c).isprintable()]
+    texts = ["DAKİ. GELDİ... it's. 1,000.", "<|endoftext|>. x<|startoftext|>,", "", None]
+    texts += ["".join(draw.choices(letters if i % 2 else list("abAB .,!?'s1İक़"), k=draw.randint(1, 30))) for i in range(3000)]
+    ids, at = token_ids.WordEncoder(tokenizer).encode(pa.array(texts), 2)
+    library = Tokenizer.from_file(tokenizer)
+    for i, text in enumerate(texts):
+        assert ids[at[i]:at[i + 1]].tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 2]
