@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.near_dedup import band_keys, fast_sketch, linked_groups, meetings
+from tessera.llm.near_dedup import band_keys, fast_sketch, linked_groups
 from tessera.llm.tables import bind
 from tessera.llm.text_blocks import blocks, offsets, prefix_sums, run_hashes
 from tessera.session import scratch_path, shared_dir
@@ -85,30 +85,51 @@ def _placed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, "doc_id long, line long, h1 long, h2 long")
 
 
-def _sets_of(docs: DataFrame, names: DataFrame) -> DataFrame:
-    """(node, shingles): the distinct runs of each line in ``names`` (h1, h2). Texts are read again; lines travel as text."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts_of(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """(node, line): the text of each line in ``names`` (h1, h2), for which the documents are read again."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             lines = Lines(block.column("text"))
             _, once = np.unique(lines.names[0], return_index=True)
             once = once[lines.sizes[once] > 0]
             data = offsets(block.column("text"))[0].tobytes()
-            texts = [data[a:b] for a, b in zip(lines.start[once].tolist(), lines.end[once].tolist())]
-            yield pa.RecordBatch.from_arrays([*[pa.array(h[once]) for h in lines.names], pa.array(texts, pa.binary())], [*NAME, "line"])
+            texts = [data[a:b].decode() for a, b in zip(lines.start[once].tolist(), lines.end[once].tolist())]
+            yield pa.RecordBatch.from_arrays([*[pa.array(h[once]) for h in lines.names], pa.array(texts, pa.string())], [*NAME, "line"])
+
+    found = docs.select(F.col("text").cast("string")).mapInArrow(work, "h1 long, h2 long, line string").join(names, NAME, "left_semi")
+    return found.dropDuplicates(NAME).select(F.struct(*NAME).alias("node"), "line")
+
+
+def _run_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct runs of each line."""
+    lines = Lines(texts)
+    runs = lines.runs(np.arange(len(lines.sizes))).view(np.int64)
+    return [np.unique(part) for part in np.split(runs, np.cumsum(lines.sizes)[:-1])]
 
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of lines with what :func:`linked_groups` asks for. Lines travel as text, which is much smaller than their runs."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "line"):
-            lines = Lines(block.column("line").cast(pa.string()))
-            sizes = lines.sizes
-            runs, owner = lines.runs(np.arange(len(sizes))), np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((runs, owner))
-            runs, owner = runs[order], owner[order]
-            new = np.append(True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1]))[:len(runs)]
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(sizes)))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([block.column("node"), pa.ListArray.from_arrays(ends, runs[new].view(np.int64))], ["node", "shingles"])
+        for batch in batches:
+            for block in blocks([batch], "x"):
+                x, y = _run_sets(block.column("x")), _run_sets(block.column("y"))
+                rest = [np.setdiff1d(a, b, assume_unique=True) for a, b in zip(x, y)]
+                n, n_b, left = (np.array([len(s) for s in sets], np.int32) for sets in (x, y, rest))
+                ends = np.concatenate([[0], np.cumsum(left)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([block.column("a"), block.column("b"), *[pa.array(v) for v in (n, n_b, n - left)],
+                                                  pa.ListArray.from_arrays(ends, np.concatenate([*rest, np.zeros(0, np.int64)]))], ["a", "b", "n", "n_b", "shared", "rest"])
+
+    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(
+        texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
+    node = "struct<h1: long, h2: long>"
+    return both.select("a", "b", "x", "y").mapInArrow(work, f"a {node}, b {node}, n int, n_b int, shared int, rest array<long>")
+
 
-    found = docs.select(F.col("text").cast("string")).mapInArrow(cut, "h1 long, h2 long, line binary").join(names, NAME, "left_semi")
-    return found.dropDuplicates(NAME).select(F.struct(*NAME).alias("node"), "line").mapInArrow(work, "node struct<h1: long, h2: long>, shingles array<long>")
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as a table. From its size, Spark knows before a join whether it can be sent to all tasks."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -121,14 +142,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    met = meetings(_signed(docs).select(F.struct(*NAME).alias("node"), F.explode(F.array(*KEYS)).alias("key"))).checkpoint()
-    path = scratch_path(spark, "line-names")
-    met.select("node.*").distinct().write.parquet(path)  # from the size of a table, Spark knows whether it can be sent to all tasks
-    groups = linked_groups(met, _sets_of(docs, spark.read.parquet(path)).checkpoint(), percent)
-    path = scratch_path(spark, "line-groups")
-    groups.select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2")).write.parquet(path)
-
-    lines = _placed(docs).where("doc_id is not null").join(spark.read.parquet(path), NAME, "left").select(
+    signed = _signed(docs).checkpoint()
+    crowded = signed.select(F.explode(F.array(*KEYS)).alias("key")).groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    spread = signed.select(F.struct(*NAME).alias("node"), F.explode(F.array(*KEYS)).alias("key"))
+    met = spread.join(_written(crowded, "line-keys"), "key").checkpoint()
+    texts = _texts_of(docs, _written(met.select("node.*").distinct(), "line-names")).checkpoint()
+    groups = linked_groups(met, lambda pairs: _compared(pairs, texts), percent)
+    groups = _written(groups.select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2")), "line-groups")
+
+    lines = _placed(docs).where("doc_id is not null").join(groups, NAME, "left").select(
         "doc_id", "line", F.coalesce("c1", "h1").alias("h1"), F.coalesce("c2", "h2").alias("h2")).checkpoint()
     spot = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 40).cast("decimal(15,0)") + F.col("line")
     first = lines.groupBy(*NAME).agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first < last").drop("last")

@@ -15,7 +15,7 @@ comparison with the hub leaves a link possible at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         F.min("doc_id").alias("doc_id"), F.min("name").alias("name"), F.first("keys").alias("keys"))
     met = meetings(classes.select("node", "name", F.explode("keys").alias("key"))).checkpoint()
     sets = _shingles_of(docs, met.select("name", "node").distinct(), words).checkpoint()
-    groups = linked_groups(met, sets, percent)
+    groups = linked_groups(met, lambda pairs: _compared(pairs, sets), percent)
 
     named = classes.select("node", "doc_id").join(groups, "node")
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -150,19 +150,20 @@ def meetings(spread: DataFrame) -> DataFrame:
     return spread.join(spread.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
 
 
-def linked_groups(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_groups(met: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component): nodes that links join, where a link is a pair that met and whose sets are ``percent`` the same.
 
-    Takes ``met`` (node, key, members) from :func:`meetings` and the ``sets`` (node, shingles) of its nodes.
+    Takes ``met`` (node, key, members) from :func:`meetings`. ``compare`` adds to pairs (a, b) the sizes n and n_b of both sets, the
+    number ``shared`` of common elements, and ``rest``, the elements of a that b lacks.
     """
     # The member that meets most others is likeliest the text that the others were copied from.
     central = met.groupBy("node").agg(F.sum("members").alias("weight"))
     members = met.select("key", "node").join(central, "node")
     hubs = members.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
-    stars = _compared(members.join(hubs, "key").select(F.col("node").alias("a"), "b").distinct(), sets).checkpoint()
+    stars = compare(members.join(hubs, "key").select(F.col("node").alias("a"), "b").distinct()).checkpoint()
     links = stars.where(_similar("shared", "n", "n_b", percent)).select("a", "b")
     groups = connected_components(links).checkpoint()
-    rest = _compared(_open_pairs(stars, groups, percent), sets)
+    rest = compare(_open_pairs(stars, groups, percent))
     more = rest.where(_similar("shared", "n", "n_b", percent)).select("a", "b").checkpoint()
     return groups if more.isEmpty() else connected_components(links.union(more)).checkpoint()
 
