@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.near_dedup import band_keys, fast_sketch, linked_groups
+from tessera.llm.near_dedup import band_keys, fast_sketch, linked_groups, meetings
 from tessera.llm.tables import bind
 from tessera.llm.text_blocks import blocks, offsets, prefix_sums, run_hashes
 from tessera.session import scratch_path, shared_dir
@@ -46,6 +46,7 @@ class Lines:
         text = np.searchsorted(at, start, "right") - 1
         place = np.arange(len(start)) - np.searchsorted(start, at[text], "left")
         speaks = np.logical_or.reduceat(SPEAKS[raw], start) if len(start) else np.zeros(0, bool)
+        self.raw, self.all, self.number = raw, start, np.flatnonzero(speaks)
         self.start, self.end, self.text, self.place = (x[speaks] for x in (start, end, text, place))
         self.sums = prefix_sums(raw)
         self.names = [run_hashes(s, self.start, self.end).view(np.int64) for s in (self.sums, prefix_sums(raw, 1))]
@@ -60,6 +61,12 @@ class Lines:
         return run_hashes(self.sums, self.characters[begin], self.characters[begin + RUN])
 
 
+    def texts(self, which: np.ndarray) -> pa.Array:
+        """The lines ``which``, each with its line break."""
+        at = pa.py_buffer(np.append(self.all, len(self.raw)).astype(np.int64))
+        return pa.Array.from_buffers(pa.large_string(), len(self.all), [None, at, pa.py_buffer(self.raw)]).take(pa.array(self.number[which]))
+
+
 def _signed(docs: DataFrame) -> DataFrame:
     """(h1, h2, k0, ...): the name and band keys of each distinct line that has a run."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,6 +92,29 @@ def _placed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, "doc_id long, line long, h1 long, h2 long")
 
 
+def _shared(spread: DataFrame) -> DataFrame:
+    """The rows of ``spread`` (line, key) whose key another line has too, and a few others.
+
+    Rows are sorted by key over all tasks, so one pass finds equal neighbours, and a frequent key is divided among tasks. Of each
+    task, the first and the last row are kept in any case, since their neighbours are elsewhere.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, met = None, True
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch if waiting is None else pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
+                keys = rows.column("key").to_numpy()
+                same = keys[1:] == keys[:-1]
+                keep = np.append(met, same) | np.append(same, False)
+                yield rows.slice(0, len(keys) - 1).filter(pa.array(keep[:-1]))
+                waiting, met = rows.slice(len(keys) - 1), bool(keep[-1])
+        if waiting is not None:
+            yield waiting
+
+    parts = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spread.repartitionByRange(parts, "key", "line").sortWithinPartitions("key").mapInArrow(work, "line long, key long")
+
+
 def _texts_of(docs: DataFrame, names: DataFrame) -> DataFrame:
     """(node, line): the text of each line in ``names`` (h1, h2), for which the documents are read again."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +122,7 @@ def _texts_of(docs: DataFrame, names: DataFrame) -> DataFrame:
             lines = Lines(block.column("text"))
             _, once = np.unique(lines.names[0], return_index=True)
             once = once[lines.sizes[once] > 0]
-            data = offsets(block.column("text"))[0].tobytes()
-            texts = [data[a:b].decode() for a, b in zip(lines.start[once].tolist(), lines.end[once].tolist())]
-            yield pa.RecordBatch.from_arrays([*[pa.array(h[once]) for h in lines.names], pa.array(texts, pa.string())], [*NAME, "line"])
+            yield pa.RecordBatch.from_arrays([*[pa.array(h[once]) for h in lines.names], lines.texts(once).cast(pa.string())], [*NAME, "line"])
 
     found = docs.select(F.col("text").cast("string")).mapInArrow(work, "h1 long, h2 long, line string").join(names, NAME, "left_semi")
     return found.dropDuplicates(NAME).select(F.struct(*NAME).alias("node"), "line")
@@ -142,10 +170,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    signed = _signed(docs).checkpoint()
-    crowded = signed.select(F.explode(F.array(*KEYS)).alias("key")).groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    spread = signed.select(F.struct(*NAME).alias("node"), F.explode(F.array(*KEYS)).alias("key"))
-    met = spread.join(_written(crowded, "line-keys"), "key").checkpoint()
+    signed = _signed(docs).withColumn("line", F.monotonically_increasing_id()).checkpoint()
+    met = meetings(_shared(signed.select("line", F.explode(F.array(*KEYS)).alias("key"))).withColumnRenamed("line", "node").checkpoint())
+    met = met.withColumnRenamed("node", "line").join(signed.select("line", F.struct(*NAME).alias("node")), "line").drop("line").checkpoint()
     texts = _texts_of(docs, _written(met.select("node.*").distinct(), "line-names")).checkpoint()
     groups = linked_groups(met, lambda pairs: _compared(pairs, texts), percent)
     groups = _written(groups.select("node.*", F.col("component.h1").alias("c1"), F.col("component.h2").alias("c2")), "line-groups")
