@@ -25,6 +25,7 @@ from tessera.session import scratch_path, shared_dir
 
 RUN = 12
 BANDS, ROWS = 16, 4
+MARK_WORDS = 1 << 20
 KEYS = [f"k{i}" for i in range(BANDS)]
 NAME = ["h1", "h2"]
 
@@ -115,13 +116,28 @@ def _shared(spread: DataFrame) -> DataFrame:
     return spread.repartitionByRange(parts, "key", "line").sortWithinPartitions("key").mapInArrow(work, "line long, key long")
 
 
+def _marks(names: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which each named line has its bit, to pass over most other lines before a join.
+
+    It only saves work: the more lines are named, the more others get through to the join as well.
+    """
+    word, bit = F.pmod("h1", F.lit(MARK_WORDS)), F.expr("shiftleft(1L, cast(pmod(h2, 64) as int))")
+    marks = np.zeros(MARK_WORDS, np.int64)
+    found = names.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return marks
+
+
 def _texts_of(docs: DataFrame, names: DataFrame) -> DataFrame:
     """(node, line): the text of each line in ``names`` (h1, h2), for which the documents are read again."""
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(names))  # 8 bytes for each of MARK_WORDS
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             lines = Lines(block.column("text"))
             _, once = np.unique(lines.names[0], return_index=True)
-            once = once[lines.sizes[once] > 0]
+            h1, h2 = (h[once] for h in lines.names)
+            once = once[(marks.value[h1 % MARK_WORDS] >> (h2 % 64) & 1).astype(bool) & (lines.sizes[once] > 0)]
             yield pa.RecordBatch.from_arrays([*[pa.array(h[once]) for h in lines.names], lines.texts(once).cast(pa.string())], [*NAME, "line"])
 
     found = docs.select(F.col("text").cast("string")).mapInArrow(work, "h1 long, h2 long, line string").join(names, NAME, "left_semi")
