@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LONGEST_BLOCK = 64
+
 
 def project(df: DataFrame, exprs: Sequence[Column | str] | None = None,
             rename: Mapping[str, str] | None = None, add: Mapping[str, Column] | None = None,
@@ -92,12 +94,38 @@ def theta_self_join(df: DataFrame, key: str, item: str) -> DataFrame:
 
 
 def left_interval_join(intervals: DataFrame, events: DataFrame, key: str, start: str, end: str,
-                       t: str) -> DataFrame:
-    """Left outer join on key and ``start <= t < end``; a null end is open."""
-    i, e = intervals.alias("i"), events.alias("e")
-    cond = ((F.col(f"i.{key}") == F.col(f"e.{key}")) & (F.col(f"e.{t}") >= F.col(f"i.{start}"))
-            & (F.col(f"i.{end}").isNull() | (F.col(f"e.{t}") < F.col(f"i.{end}"))))
-    return i.join(e, cond, "left")
+                       t: str, unit: int = 3_600) -> DataFrame:
+    """Left outer join on key and ``start <= t < end``; a null end is open. Times are whole numbers.
+
+    Time is cut into stretches of ``unit``. An interval covers few blocks of 1, 2, 4, ... LONGEST_BLOCK stretches, and an event
+    lies in one block of each size, so rows meet by key and block. Long intervals need no search, and a key with many events is
+    dealt over its blocks. Returns the columns of both sides without the events' key; other names must differ. Intervals
+    that are empty or without a key or start stay without events.
+    """
+    levels = range(LONGEST_BLOCK.bit_length())
+    last = events.agg(F.max(t)).first()[0]
+    until = F.coalesce(F.col(end), F.lit(last) + 1)
+    low, high = F.floor(F.col(start) / unit), F.floor((F.least(until, F.lit(last) + 1) - 1) / unit) + 1
+
+    def block(level: int, number: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), number.cast("bigint").alias("number"))
+
+    def blocks(level: int) -> Column:
+        """The blocks of one size: at most one at either end, and all between for the largest."""
+        a, b = F.ceil(low / (1 << level)), F.floor(high / (1 << level))
+        if level == levels[-1]:
+            return F.when(a < b, F.transform(F.sequence(a, b - 1), lambda x: block(level, x)))
+        return F.when(a < b, F.filter(F.array(F.when(a % 2 != 0, block(level, a)), F.when(b % 2 != 0, block(level, b - 1))), lambda x: x.isNotNull()))
+
+    cover = F.flatten(F.array(*[F.coalesce(blocks(level), F.array().cast("array<struct<level: int, number: bigint>>")) for level in levels]))
+    spans = intervals.select(key, start, end).distinct().where(F.col(start) < until).withColumn("_block", F.explode(cover))
+    inside = F.array(*[block(level, F.floor(F.floor(F.col(t) / unit) / (1 << level))) for level in levels])
+    met = spans.join(events.withColumnRenamed(key, "_key").withColumn("_in", F.explode(inside)),
+                     (F.col(key) == F.col("_key")) & (F.col("_block") == F.col("_in")) & (F.col(t) >= F.col(start)) & (F.col(t) < until))
+    same = [c for c in (key, start, end)]
+    met = met.drop("_block", "_in", "_key").withColumnsRenamed({c: f"_{c}" for c in same})
+    on = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]
+    return intervals.join(met, on, "left").drop(*[f"_{c}" for c in same])
 
 
 def band_join(anchors: DataFrame, events: DataFrame, key: str, start: str, t: str,

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import stretches as st
-from tessera.plans.devices import decoded_readings
+from tessera.operators.relational import left_interval_join
+from tessera.plans.devices import decoded_readings, readings
 from tessera.streaming.feed import batch_path, drain_batches
 
 DAY = ["device_id", "day"]
@@ -49,6 +50,17 @@ def co2_alarms(readings: DataFrame, limit: int) -> DataFrame:
     return alarms_of(level_runs(_levels(readings), limit))
 
 
+def alarm_battery_check(spark: SparkSession, root: str, limit: int = 1400, low: int = 1) -> DataFrame:
+    """Every CO2 alarm with the readings of a nearly empty battery while it lasted, to tell failing sensors from bad air.
+
+    One row per alarm and such reading; an alarm without one has a row with null reading_s and battery_level. Times are epoch seconds.
+    """
+    known = readings(spark, root)
+    seconds = [F.unix_seconds(c).alias(f"{c[:-3]}_s") for c in ("start_ts", "end_ts")]
+    weak = known.where(F.col("battery_level") <= low).groupBy("device_id", F.unix_seconds("reading_ts").alias("reading_s")).agg(F.min("battery_level").alias("battery_level"))
+    return left_interval_join(co2_alarms(known, limit).select("device_id", *seconds, "peak_level"), weak, "device_id", "start_s", "end_s", "reading_s", 86_400)
+
+
 def watch_levels(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str, limit: int = 1400) -> DataFrame:
     """Keeps CO2 alarms up to date with a stream of device messages, and returns them all.
 
@@ -75,3 +87,18 @@ def watch_levels(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str
 
 
 RUNS = "device_id bigint, day date, high boolean, start_ts timestamp, times bigint, peak_level bigint, batch_id bigint"
+
+_DEVICE_SQL = """(SELECT CAST(json_extract(v, '$.device_id') AS BIGINT) AS device_id, CAST(json_extract(v, '$.timestamp') AS BIGINT) AS s,
+    TRY_CAST(json_extract_string(v, '$.c02_level') AS BIGINT) AS level, TRY_CAST(json_extract_string(v, '$.battery_level') AS BIGINT) AS battery
+  FROM (SELECT CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS v FROM feed_messages WHERE topic = 'devices') j
+  WHERE json_type(v, '$.device_id') IN ('BIGINT', 'UBIGINT') AND json_type(v, '$.timestamp') IN ('BIGINT', 'UBIGINT'))"""
+
+ALARM_BATTERY_CHECK_SQL = f"""
+WITH r AS (SELECT device_id, s, MAX(level) AS level FROM {_DEVICE_SQL} d WHERE level IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, COUNT(*) FILTER (level < 1400) OVER (PARTITION BY device_id ORDER BY s) AS lows,
+             MIN(CASE WHEN level < 1400 THEN s END) OVER (PARTITION BY device_id ORDER BY s ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_low FROM r),
+a AS (SELECT device_id, MIN(s) AS start_s, MIN(next_low) AS end_s, MAX(level) AS peak_level FROM g WHERE level >= 1400 GROUP BY device_id, lows),
+b AS (SELECT device_id AS device, s AS reading_s, MIN(battery) AS battery_level FROM {_DEVICE_SQL} d WHERE battery <= 1 GROUP BY 1, 2)
+SELECT device_id, start_s, end_s, peak_level, reading_s, battery_level
+FROM a LEFT JOIN b ON device = device_id AND reading_s >= start_s AND (end_s IS NULL OR reading_s < end_s)
+"""
