@@ -151,23 +151,6 @@ def fill_global(df: DataFrame, order: Sequence[str], c: str, direction: str = "f
     return finish(filled.drop("_carry"))
 
 
-def has_hot_key(df: DataFrame, keys: Sequence[str], num_partitions: int | None = None) -> bool:
-    """True when some key holds more rows than one partition's share of the table.
-
-    One counting aggregation (partial counts before its shuffle) returns a single row.
-    Below that share a keyed window is balanced enough; above it, a range layout
-    splits the key. With no key every row is in one group, so the answer is yes.
-    """
-    if not keys:
-        return True
-    spark = df.sparkSession
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                              spark.sparkContext.defaultParallelism)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    row = counts.agg(F.max("_n").alias("top"), F.sum("_n").alias("total")).first()
-    return bool(row["total"]) and row["top"] * n > row["total"]
-
-
 def global_lags(df: DataFrame, order: Sequence[str], c: str, lags: Sequence[int] = (1, 2, 3),
                 diff: bool = True, num_partitions: int | None = None) -> DataFrame:
     """Lags of ``c`` along a whole-table ordering (and ``diff1 = c - lag1``) without a single-task window.

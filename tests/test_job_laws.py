@@ -149,3 +149,24 @@ def test_written_outputs_keep_their_shape(spark, small, tmp_out):
     curated = music.plays_curate(spark, small, out=f"{tmp_out}/plays")
     folders = {p.split("play_date=")[1] for p in glob.glob(f"{tmp_out}/plays/plays/play_date=*")}
     assert folders == {str(r.play_date) for r in curated.select("play_date").distinct().collect()}
+
+
+def test_return_model_ranks_as_well_as_order_counts(spark, mid, tmp_out):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    found = retail.customer_return_model(spark, mid, tmp_out).select("order_customer_id", "probability", F.col("returned").cast("double").alias("returned"))
+    before = retail.valid(retail.orders(spark, mid)).where("order_day < '2022-10-01'").groupBy("order_customer_id").agg(F.count("*").cast("double").alias("orders"))
+    rows = found.join(before, "order_customer_id").cache()
+    area = [BinaryClassificationEvaluator(rawPredictionCol=c, labelCol="returned").evaluate(rows) for c in ("probability", "orders")]
+    assert found.where("probability not between 0 and 1").count() == 0
+    assert area[0] >= area[1] - 0.03, area
+
+
+def test_streaks_in_any_grouped_query(spark):
+    from tessera.operators.streaks import streaks
+
+    days = [("a", "2024-02-28"), ("a", "2024-02-29"), ("a", "2024-03-01"), ("a", "2024-03-01"), ("a", "2024-12-31"), ("a", "2025-01-01"), ("a", None),
+            ("b", "1969-12-31"), ("b", "1970-01-01"), ("b", "1970-01-05"), ("b", "1970-01-06"), ("c", None)]
+    found = spark.createDataFrame(days, "k string, d string").groupBy("k").agg(streaks(F.to_date("d")).alias("s")).select("k", "s.days", "s.runs.*")
+    assert {tuple(map(str, r)) for r in found.collect()} == {
+        ("a", "5", "3", "2024-02-28", "2", "2025-01-01"), ("b", "4", "2", "1969-12-31", "2", "1970-01-06"), ("c", "0", "0", "None", "0", "None")}
