@@ -48,21 +48,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, lon
     """Fits the model to ``labels`` (doc_id, label 0 or 1) of ``docs`` (doc_id, text).
 
     The fit uses a sample of at most ``rows`` texts of each label for the dictionaries and as many for the curve, none over ``longest``
-    bytes. It is chosen by a hash of the id, so reruns agree. Null labels are ignored. Both labels must occur.
+    bytes. It is chosen by a hash of the id, so reruns agree. Null labels are ignored. Without texts of
+    both labels there is nothing to compare, and every text gets the same score: the share of label 1, with one more label of each kind.
     """
     import zstandard
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.octet_length("text").between(1, longest))
     order = F.xxhash64("doc_id", F.lit(7))
     labels = labels.select("doc_id", "label").where("label in (0, 1)")
-    counts = dict(labels.groupBy("label").count().collect())
-    if len(counts) < 2:
-        raise ValueError("labels of both kinds are needed")
+    counts = {0: 0, 1: 0, **dict(labels.groupBy("label").count().collect())}
     sample: dict[int, list[bytes]] = {}
     for label in (0, 1):
         chosen = labels.where(F.col("label") == label).select("doc_id").distinct().orderBy(order, "doc_id").limit(2 * rows)
         found = texts.join(F.broadcast(chosen), "doc_id").orderBy(order, "text").limit(2 * rows)  # at most 2 * rows ids
         sample[label] = [r[0].encode() for r in found.select("text").collect()]
+    if not (sample[0] and sample[1]):
+        return QualityModel(b"", b"", 0.0, float(np.log((counts[1] + 1) / (counts[0] + 1))))
     made = []
     for label in (0, 1):
         half = sample[label][::2]

@@ -307,3 +307,13 @@ def test_word_ids_equal_the_library(tokenizer):
     library = Tokenizer.from_file(tokenizer)
     for i, text in enumerate(texts):
         assert ids[at[i]:at[i + 1]].tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def test_quality_without_both_labels_is_constant(docs, empty, spark):
+    """With nothing to compare, all texts get the share of good labels."""
+    def score(texts, labels):
+        model = quality_classifier.fit_quality(texts, spark.createDataFrame(labels, "doc_id long, label int"))
+        return {round(r["score"], 6) for r in quality_classifier.score_quality(docs, model).collect()}
+
+    assert score(docs, [(i, 1) for i in range(8)]) == {0.9}
+    assert score(docs, []) == score(empty, [(1, 0), (2, 1)]) == score(docs, [(1, None)]) == {0.5}
