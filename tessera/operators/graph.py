@@ -26,15 +26,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.01, iterati
     The result is scaled so the ranks sum to the number of vertices.
 
     Each round is a join of the ranks with the weighted edge table and a
-    ``groupBy`` on the destination; the plan is checkpointed every few rounds so
+    ``groupBy`` on the destination. Edges are partitioned by source once and stay so,
+    and only ranks are shuffled. The plan is checkpointed every few rounds so
     lineage stays short and a lost executor recomputes at most those rounds.
     """
     shared_dir(vertices.sparkSession)
-    v = vertices.select(F.col(vid).alias("id")).distinct()
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranks = vertices.select(F.col(vid).alias("id")).distinct().select("id", F.lit(1.0).alias("rank")).checkpoint(eager=True)
+    v = ranks.select("id")
     e = edges.select("src", "dst").distinct()
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w")).persist()
-    ranks = v.select("id", F.lit(1.0).alias("rank")).checkpoint(eager=True)
+    weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w")).repartition(parts, "src").persist()
     for i in range(1, iterations + 1):
         contrib = (weighted.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))

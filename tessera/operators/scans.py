@@ -92,17 +92,17 @@ def with_lead(laid: DataFrame, keys: Sequence[str], cols: Sequence[str], prefix:
 def with_running_sum(laid: DataFrame, keys: Sequence[str], cols: Sequence[str], suffix: str = "_cum") -> DataFrame:
     """Adds row-by-row cumulative sums of ``cols`` within each key, in layout order.
 
-    The carry for a partition is the sum of its first key's rows in earlier
-    partitions: the last-key totals of the earlier partitions that end with that key.
+    The carry for a partition is the total so far of the key that the partition before it
+    ends with, if its own first row has that key. Totals run over one row per partition.
     """
     w = _local(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = laid.withColumns({f"{c}{suffix}": F.sum(c).over(w) for c in cols})
-    tail = F.struct(_key(keys).alias("k"), *[F.col(f"{c}{suffix}").alias(c) for c in cols])
-    edges = local.groupBy(PID).agg(F.min_by(_key(keys), MID).alias("_fk"), F.max_by(tail, MID).alias("_lt"))
-    a, b = edges.alias("a"), edges.alias("b")
-    offsets = (a.join(b, F.col("b._lt.k").eqNullSafe(F.col("a._fk")) & (F.col(f"b.{PID}") < F.col(f"a.{PID}")), "left")
-               .groupBy(F.col(f"a.{PID}").alias(PID), F.col("a._fk").alias("_fk"))
-               .agg(*[F.sum(F.col(f"b._lt.{c}")).alias(f"_off_{c}") for c in cols]))
+    edges = local.groupBy(PID).agg(F.min_by(_key(keys), MID).alias("_fk"), F.max_by(_key(keys), MID).alias("_lk"),
+                                   *[F.max_by(f"{c}{suffix}", MID).alias(f"_off_{c}") for c in cols])
+    same_key, all_parts = Window.partitionBy("_lk").orderBy(PID), Window.orderBy(PID)
+    totals = edges.withColumns({f"_off_{c}": F.sum(f"_off_{c}").over(same_key) for c in cols})
+    goes_on = F.lag("_lk").over(all_parts).eqNullSafe(F.col("_fk"))
+    offsets = totals.select(PID, "_fk", *[F.when(goes_on, F.lag(f"_off_{c}").over(all_parts)).alias(f"_off_{c}") for c in cols])
     joined = local.join(F.broadcast(offsets), PID)
     first_key = _key(keys).eqNullSafe(F.col("_fk"))
     out = joined.withColumns({

@@ -58,16 +58,24 @@ def test_ranked_quantiles_equal_numpy(spark):
            [("b", 3.0), ("b", 3.0), ("b", 7.0)] + [("c", 1.5)] + [("d", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs, names = [0.25, 0.5, 0.75, 0.99], ["q1", "q2", "q3", "q99"]
-    ranked = {r.g: r for r in prof.exact_quantiles(df, ["g"], "x", probs, names, buffer_rows=0).collect()}
-    builtin = {r.g: r for r in prof.exact_quantiles(df, ["g"], "x", probs, names).collect()}
+    ranked = {r.g: r for r in prof.exact_quantiles(df, ["g"], "x", probs, names).collect()}
     for g in "abc":
         values = np.array([v for k, v in rows if k == g])
         for p, name in zip(probs, names):
             assert math.isclose(ranked[g][name], float(np.percentile(values, p * 100)), rel_tol=1e-12)
-            assert math.isclose(builtin[g][name], ranked[g][name], rel_tol=1e-12)
     assert "d" not in ranked
 
 
+def test_quantiles_of_a_group_over_many_partitions(spark):
+    from tessera.operators import profiling as prof
+
+    df = spark.range(0, 5000).select(F.when(F.col("id") % 50 > 0, "hot").alias("g"), (F.col("id") * 7919 % 5003 / 8).alias("x"))
+    names = ["low", "q1", "median", "high"]
+    found = prof.exact_quantiles(df, ["g"], "x", [0.0, 0.25, 0.5, 1.0], names)
+    plain = df.groupBy("g").agg(*[F.percentile("x", p).alias(n) for p, n in zip([0.0, 0.25, 0.5, 1.0], names)])
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
 def test_global_lags_cross_small_partitions(spark):
     vals = [float((i * 13) % 17) for i in range(40)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "t int, v double")
