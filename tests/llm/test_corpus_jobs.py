@@ -122,6 +122,14 @@ def test_shards_split_only_groups_that_do_not_fit(spark):
     assert set(found.groupby("shard")["size"].sum()) <= {74900, 75000, 75100}
 
 
+def test_shards_where_every_document_is_linked(spark):
+    texts = [f"{i % 700:0{20 + i % 700 % 90}}" for i in range(2100)]
+    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).toPandas()
+    sizes, spread = found.groupby("shard")["size"].sum(), found.groupby("text_crc32")["shard"].nunique()
+    assert len(found) == 2100 and sizes.max() - sizes.min() <= 2 * found["size"].max()
+    assert (spread > 1).sum() < 8
+
+
 def test_mix_meets_targets(docs):
     found = mixing.mix_sources(docs, (3, 1, 2), 1.5, 2.0)
     rows = found.toPandas()
