@@ -5,6 +5,9 @@ spread over as many tasks as it has stretches. Ordinary windows cover what lies
 stretches of its key count through their totals, in a table with one row for each key and stretch. Rows
 are shuffled once, and the plan is the same for any distribution of keys.
 
+What follows a row is what precedes it in the opposite order: Spark carries a frame that starts at the first row along, but works
+out one that ends at the last row anew for every row, which takes the square of their number.
+
 :func:`with_outside` adds the totals, :func:`inside` is the window over a stretch, and :func:`previous`,
 :func:`following` and :func:`running_sum` put both together.
 """
@@ -36,8 +39,8 @@ def with_outside(rows: DataFrame, keys: Sequence[str], stretch: Column, before:
     before, after = before or {}, after or {}
     marked = rows.withColumn(STRETCH, F.struct(*[F.col(k) for k in keys], stretch.alias("_at")))
     totals = marked.groupBy(STRETCH).agg(*[COMBINED[how](x).alias(c) for c, (how, x) in (*before.items(), *after.items())])
-    key = Window.partitionBy(*[F.col(f"{STRETCH}.{k}") for k in keys]).orderBy(F.col(f"{STRETCH}._at"))
-    spans = [(before, key.rowsBetween(Window.unboundedPreceding, -1)), (after, key.rowsBetween(1, Window.unboundedFollowing))]
+    key, at = Window.partitionBy(*[F.col(f"{STRETCH}.{k}") for k in keys]), F.col(f"{STRETCH}._at")
+    spans = [(side, key.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)) for side, order in ((before, at.asc()), (after, at.desc()))]
     outside = totals.select(STRETCH, *[COMBINED[how](c).over(span).alias(c) for columns, span in spans for c, (how, _) in columns.items()])
     return marked.join(outside, STRETCH)
 

@@ -70,9 +70,9 @@ def audit_failure_trail(spark: SparkSession, root: str) -> DataFrame:
         "kafka_partition", "msg_offset", "log_time", F.coalesce(F.upper("status") == "FAILED", F.lit(False)).alias("failed"), F.unix_micros("log_time").alias("us"))
     failure = F.when(F.col("failed"), F.col("us"))
     m = st.with_outside(m, [], F.floor(F.col("us") / MINUTE_US), before={"_last": ("max", failure)}, after={"_next": ("min", failure)})
-    w = st.inside("us")
-    last = F.coalesce(F.max(failure).over(w.rangeBetween(Window.unboundedPreceding, -1)), F.col("_last"))
-    next_ = F.coalesce(F.min(failure).over(w.rangeBetween(1, Window.unboundedFollowing)), F.col("_next"))
+    earlier, later = (st.inside(order).rangeBetween(Window.unboundedPreceding, -1) for order in (F.asc("us"), F.desc("us")))
+    last = F.coalesce(F.max(failure).over(earlier), F.col("_last"))
+    next_ = F.coalesce(F.min(failure).over(later), F.col("_next"))
     return m.select("kafka_partition", "msg_offset", "log_time", "failed", F.timestamp_micros(last).alias("last_failure"),
                     F.timestamp_micros(next_).alias("next_failure"), ((F.col("us") - last) / 1e6).alias("since_s"), ((next_ - F.col("us")) / 1e6).alias("until_s"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators import features as feat
 from tessera.operators import sessions as ses
 from tessera.operators import stretches as st
+from tessera.plans import messages
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,10 @@ def test_one_key_is_dealt_by_stretch(spark, rows):
     """No window over all rows of a key: only totals are gathered by key."""
     plan = st.running_sum(rows, ["k"], F.floor(F.col("t") / 100), ["t", "i"], F.col("v"), "s")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window") == 2 and "Aggregate" in plan
+
+
+@pytest.mark.parametrize("job", [messages.audit_failure_trail])
+def test_no_frame_is_worked_out_anew_for_every_row(spark, small, job):
+    """Frames that end at a group's last row take the square of its rows."""
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
