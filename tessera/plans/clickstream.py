@@ -135,10 +135,10 @@ def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     view, checkout = (kind == "view").cast("int"), F.when(kind == "transaction", ms)
     e = st.with_outside(events(spark, root), ["visitor_id"], F.floor(ms / ses.STRETCH_MS), before={"_earlier": ("sum", view)},
                         after={"_later": ("sum", view), "_checkout": ("min", checkout)})
-    w = st.inside("event_time_ms")
-    before = F.coalesce(F.sum(view).over(w.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.coalesce("_earlier", F.lit(0))
-    onwards = F.sum(view).over(w.rangeBetween(0, Window.unboundedFollowing)) + F.coalesce("_later", F.lit(0))
-    ends = F.coalesce(F.min(checkout).over(w.rangeBetween(1, Window.unboundedFollowing)), F.col("_checkout"))
+    up, down = st.inside(ms.asc()), st.inside(ms.desc())
+    before = F.coalesce(F.sum(view).over(up.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.coalesce("_earlier", F.lit(0))
+    onwards = F.sum(view).over(down.rangeBetween(Window.unboundedPreceding, 0)) + F.coalesce("_later", F.lit(0))
+    ends = F.coalesce(F.min(checkout).over(down.rangeBetween(Window.unboundedPreceding, -1)), F.col("_checkout"))
     e = e.select("visitor_id", "item_id", "event", ms.alias("start_ms"), ends.alias("end_ms"), before.alias("before"), onwards.alias("onwards"))
     carts = e.where("event = 'addtocart'").drop("event").distinct()
     closing = e.where("event = 'transaction'").groupBy("visitor_id", F.col("start_ms").alias("end_ms")).agg(

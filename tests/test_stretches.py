@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators import features as feat
 from tessera.operators import sessions as ses
 from tessera.operators import stretches as st
-from tessera.plans import messages
+from tessera.plans import clickstream, messages
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,7 @@ def test_one_key_is_dealt_by_stretch(spark, rows):
     assert plan.count("Window") == 2 and "Aggregate" in plan
 
 
-@pytest.mark.parametrize("job", [messages.audit_failure_trail])
+@pytest.mark.parametrize("job", [messages.audit_failure_trail, clickstream.cart_abandonment])
 def test_no_frame_is_worked_out_anew_for_every_row(spark, small, job):
     """Frames that end at a group's last row take the square of its rows."""
     plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString().lower()
