@@ -8,7 +8,7 @@ model is fitted with NumPy only:
 * the series is differenced ``d`` times and seasonally ``D`` times;
 * AR, seasonal AR, MA and seasonal MA coefficients (and a mean when there is no
   differencing) minimise the conditional sum of squares (Box and Jenkins), with
-  a bounded Nelder-Mead search;
+  a bounded Nelder-Mead search that takes all orders of a series together;
 * every candidate is scored on the same observations, so AICs compare;
 * forecasts run the full difference-and-ARMA recursion forward with future
   shocks at zero; bounds use the psi weights of the model.
@@ -93,74 +93,117 @@ def residuals(y: np.ndarray, params: Sequence[float], order: Sequence[int], s: i
     return e
 
 
-def n_params(order: Sequence[int]) -> int:
-    p, d, q, P, D, Q = order
-    return p + P + q + Q + (1 if d + D == 0 else 0)
-
-
-def _unpack(z: np.ndarray, order: Sequence[int]) -> np.ndarray:
-    """Maps unbounded search variables to parameters: coefficients through tanh, the mean as is."""
-    k = n_params(order) - (1 if order[1] + order[4] == 0 else 0)
-    out = np.array(z, dtype=float)
-    out[:k] = BOUND * np.tanh(out[:k])
-    return out
-
-
-def nelder_mead(f, x0: np.ndarray, iterations: int = 400, tol: float = 1e-10) -> np.ndarray:
-    """Minimises ``f`` from ``x0`` with the Nelder-Mead simplex method."""
-    n = len(x0)
-    simplex = [x0] + [x0 + np.eye(n)[i] * (0.5 if x0[i] == 0 else 0.5 * abs(x0[i]) + 0.1) for i in range(n)]
-    values = [f(x) for x in simplex]
-    for _ in range(iterations * max(1, n)):
-        order_idx = np.argsort(values)
-        simplex = [simplex[i] for i in order_idx]
-        values = [values[i] for i in order_idx]
-        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
+def nelder_mead(f, x0: np.ndarray, size: np.ndarray, iterations: int = 400, tol: float = 1e-10) -> np.ndarray:
+    """Minimises many functions at once, each from its row of ``x0`` with a Nelder-Mead simplex of its own.
+
+    Function i has the first ``size[i]`` columns as variables. ``f(points, which)`` returns the values of the functions
+    ``which``, each at its row of ``points``. A function whose simplex has settled takes no further part.
+    """
+    n, k = x0.shape
+    corner = np.arange(k + 1)
+    corners = np.repeat(x0[:, None], k + 1, axis=1)
+    corners[:, corner[1:], corner[:-1]] += np.where(x0 == 0, 0.5, 0.5 * np.abs(x0) + 0.1)
+
+    def values_at(points: np.ndarray, which: np.ndarray) -> np.ndarray:
+        found = f(points.reshape(-1, k), np.repeat(which, k + 1)).reshape(-1, k + 1)
+        return np.where(corner <= size[which, None], found, np.inf)
+
+    live = np.arange(n)
+    values = values_at(corners, live)
+    for turn in range(iterations * max(1, k)):
+        rank = np.argsort(values[live], axis=1, kind="stable")
+        corners[live] = np.take_along_axis(corners[live], rank[:, :, None], 1)
+        values[live] = np.take_along_axis(values[live], rank, 1)
+        lowest, highest = values[live, 0], values[live, size[live]]
+        live = live[(highest - lowest > tol * (np.abs(lowest) + tol)) & (turn < iterations * size[live])]
+        if not live.size:
             break
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        xr = centroid + (centroid - worst)
-        fr = f(xr)
-        if fr < values[0]:
-            xe = centroid + 2.0 * (centroid - worst)
-            fe = f(xe)
-            simplex[-1], values[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (worst - centroid)
-            fc = f(xc)
-            if fc < values[-1]:
-                simplex[-1], values[-1] = xc, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (x - best) for x in simplex[1:]]
-                values = [values[0]] + [f(x) for x in simplex[1:]]
-    return simplex[int(np.argmin(values))]
+        last = size[live]
+        worst, lowest, highest = corners[live, last], values[live, 0], values[live, last]
+        centroid = np.einsum("ijk,ij->ik", corners[live], corner < last[:, None]) / last[:, None]
+        point = centroid + (centroid - worst)
+        value = f(point, live)
+        further = value < lowest
+        again = np.flatnonzero(further | (value >= values[live, last - 1]))
+        other = centroid[again] + np.where(further[again], 2.0, -0.5)[:, None] * (centroid[again] - worst[again])
+        found = f(other, live[again])
+        better = found < np.where(further[again], value[again], highest[again])
+        point[again[better]], value[again[better]] = other[better], found[better]
+        shrinks = np.zeros(len(live), bool)
+        shrinks[again[~better]] = ~further[again[~better]]
+        moved, shrunk = live[~shrinks], live[shrinks]
+        corners[moved, size[moved]], values[moved, size[moved]] = point[~shrinks], value[~shrinks]
+        if shrunk.size:
+            best = corners[shrunk, :1]
+            corners[shrunk] = best + 0.5 * (corners[shrunk] - best)
+            values[shrunk] = values_at(corners[shrunk], shrunk)
+    return corners[np.arange(n), np.argmin(values, axis=1)]
+
+
+def _undo_average(e: np.ndarray, coefs: np.ndarray, lag: int) -> None:
+    """Turns each row of ``e`` into its shocks, given what it adds of earlier ones: ``coefs[:, i]`` times that ``(i + 1) * lag`` back."""
+    if coefs.shape[1] == 1:
+        # 1 / (1 - cB) = (1 + cB)(1 + c^2 B^2)(1 + c^4 B^4)..., so the steps double
+        c = -coefs
+        while lag < e.shape[1]:
+            e[:, lag:] += c * e[:, :-lag]
+            c, lag = c * c, 2 * lag
+    elif coefs.shape[1]:
+        for t in range(lag, e.shape[1]):
+            for i in range(min(coefs.shape[1], t // lag)):
+                e[:, t] -= coefs[:, i] * e[:, t - (i + 1) * lag]
+
+
+def fit_orders(y: np.ndarray, orders: Sequence[Sequence[int]], s: int, first: int) -> list[dict]:
+    """Fits every order to one series; scores residuals from index ``first`` on, the same for every order.
+
+    The searches advance together, so that each NumPy call serves all orders.
+    """
+    p, d, q, P, D, Q = np.array(orders).T
+    parts = np.column_stack([p, P, q, Q, d + D == 0]).astype(int)  # as polynomials() takes them
+    starts = np.cumsum([0, *parts.max(axis=0)])
+    size = parts.sum(axis=1)
+    # where each order's parameters stand among those of all orders; the column after these takes the rest
+    place = np.full((len(parts), max(1, size.max())), starts[-1])
+    for row, counts in zip(place, parts):
+        row[:counts.sum()] = [starts[j] + i for j, c in enumerate(counts) for i in range(c)]
+    is_mean = (place == starts[-1] - 1) & (parts[:, 4:] == 1)
+    series = np.array([np.convolve(y, difference_polynomial(a, b, s))[:len(y)] for a, b in zip(d, D)])
+    defined = np.arange(len(y)) >= (p + d + s * (P + D))[:, None]
+
+    def params_of(z: np.ndarray, which: np.ndarray) -> np.ndarray:
+        return np.where(is_mean[which], z, BOUND * np.tanh(z))
+
+    def sse_of(z: np.ndarray, which: np.ndarray) -> np.ndarray:
+        every = np.zeros((len(z), starts[-1] + 1))
+        np.put_along_axis(every, place[which], params_of(z, which), 1)
+        phi, Phi, theta, Theta, mu = np.split(every[:, :-1], starts[1:-1], axis=1)
+        x = series[which] - mu.sum(axis=1, keepdims=True)
+        e = x.copy()
+        for i in range(phi.shape[1]):
+            e[:, i + 1:] -= phi[:, i:i + 1] * x[:, :-i - 1]
+        for i in range(Phi.shape[1]):
+            e[:, s:] -= Phi[:, i:i + 1] * e[:, :-s]
+        e *= defined[which]
+        _undo_average(e, theta, 1)
+        for i in range(Theta.shape[1]):
+            _undo_average(e, Theta[:, i:i + 1], s)
+        return np.einsum("ij,ij->i", e[:, first:], e[:, first:])
+
+    every = np.arange(len(parts))
+    z = nelder_mead(sse_of, np.where(is_mean, np.mean(y), 0.0), size)
+    n = len(y) - first
+    fits = []
+    for k, params, sse in zip(size, params_of(z, every), sse_of(z, every)):
+        sigma2 = float(sse) / n
+        aic = n * math.log(sigma2) + 2 * (int(k) + 1) if sigma2 > 0 else float("-inf")
+        fits.append({"params": params[:k], "sse": float(sse), "n": n, "sigma2": sigma2, "aic": aic})
+    return fits
 
 
 def fit(y: np.ndarray, order: Sequence[int], s: int, first: int) -> dict:
-    """Fits one order; scores residuals from index ``first`` on, the same for every order."""
-    k = n_params(order)
-    has_mean = order[1] + order[4] == 0
-
-    def sse_of(params: np.ndarray) -> float:
-        e = residuals(y, params, order, s)[first:]
-        return float(np.dot(e, e))
-
-    if k == 0:
-        params = np.zeros(0)
-    else:
-        z0 = np.zeros(k)
-        if has_mean:
-            z0[-1] = float(np.mean(y))
-        z = nelder_mead(lambda z: sse_of(_unpack(z, order)), z0)
-        params = _unpack(z, order)
-    sse = sse_of(params)
-    n = len(y) - first
-    sigma2 = sse / n
-    aic = n * math.log(sigma2) + 2 * (k + 1) if sigma2 > 0 else float("-inf")
-    return {"params": params, "sse": sse, "n": n, "sigma2": sigma2, "aic": aic}
+    """Fits one order; see :func:`fit_orders`."""
+    return fit_orders(y, [order], s, first)[0]
 
 
 def forecast(y: np.ndarray, params: np.ndarray, order: Sequence[int], s: int, steps: int,
@@ -209,6 +252,11 @@ PREDICTION_SCHEMA = ("series string, kind string, step int, t bigint, actual dou
                      "lower double, upper double, order_name string")
 
 
+def _spread(series: DataFrame, key: str) -> DataFrame:
+    """Deals series to all cores. They are few bytes but long work, and Spark would put them into few tasks by their size."""
+    return series.repartition(4 * series.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def search_orders(series: DataFrame, key: str, time: str, value: str, period: int,
                   grid: Sequence[Sequence[int]] | None = None, min_length: int | None = None) -> DataFrame:
     """Fits every order of ``grid`` to each series and returns one row per (series, order).
@@ -225,25 +273,21 @@ def search_orders(series: DataFrame, key: str, time: str, value: str, period: in
         pdf = pdf.sort_values(time)
         name = str(pdf[key].iloc[0])
         vals = pdf[value].to_numpy(dtype=float)
+        usable = len(vals) >= need and np.all(np.isfinite(vals)) and np.all(vals > 0)
+        fits = fit_orders(np.log10(vals), orders, period, first) if usable else [None] * len(orders)
         rows = []
-        for o in orders:
-            base = {"series": name, "p": o[0], "d": o[1], "q": o[2], "sp": o[3], "sd": o[4], "sq": o[5],
-                    "period": period}
-            if len(vals) < need or np.any(~np.isfinite(vals)) or np.any(vals <= 0):
-                rows.append({**base, "ok": False, "aic": None, "sse": None, "n_obs": int(len(vals)), "params": [],
+        for o, r in zip(orders, fits):
+            row = {"series": name, "p": o[0], "d": o[1], "q": o[2], "sp": o[3], "sd": o[4], "sq": o[5], "period": period}
+            if r is None:
+                rows.append({**row, "ok": False, "aic": None, "sse": None, "n_obs": int(len(vals)), "params": [],
                              "error": "series too short or not positive"})
-                continue
-            try:
-                r = fit(np.log10(vals), o, period, first)
-                rows.append({**base, "ok": bool(np.isfinite(r["aic"])), "aic": float(r["aic"]), "sse": r["sse"],
+            else:
+                rows.append({**row, "ok": bool(np.isfinite(r["aic"])), "aic": float(r["aic"]), "sse": r["sse"],
                              "n_obs": r["n"], "params": [float(x) for x in r["params"]], "error": None})
-            except (FloatingPointError, ValueError, OverflowError) as exc:
-                rows.append({**base, "ok": False, "aic": None, "sse": None, "n_obs": int(len(vals)), "params": [],
-                             "error": str(exc)})
         return pd.DataFrame(rows)
 
     keyed = series.select(F.col(key).cast("string").alias(key), time, value)
-    return keyed.groupBy(key).applyInPandas(run, SEARCH_SCHEMA)
+    return _spread(keyed, key).groupBy(key).applyInPandas(run, SEARCH_SCHEMA)
 
 
 def best_orders(candidates: DataFrame) -> DataFrame:
@@ -290,4 +334,4 @@ def backtest_and_forecast(series: DataFrame, orders: DataFrame, key: str, time:
                          "order_name": name})
         return pd.DataFrame(rows, columns=[f.split(" ")[0] for f in PREDICTION_SCHEMA.split(", ")])
 
-    return joined.groupBy("series").applyInPandas(run, PREDICTION_SCHEMA)
+    return _spread(joined, "series").groupBy("series").applyInPandas(run, PREDICTION_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.operators import forecast as fc
 from tessera.plans import devices
@@ -53,3 +54,16 @@ def test_latest_best_run_per_device(spark):
     runs = spark.createDataFrame(rows, devices.RUN_LOG_SCHEMA)
     got = {r.device_id: (r.run_id, r.order_name) for r in devices.latest_best_runs(runs).collect()}
     assert got == {1: ("b", "(0,1,0)x(0,0,0,7)"), 2: ("a", "(0,0,1)x(0,0,0,7)")}
+
+
+def test_orders_fitted_together_score_as_the_recursion_does():
+    y = 1.3 + np.convolve(np.random.default_rng(5).normal(0, 0.03, 90), [1, 0.5])[:90]
+    orders = [*fc.order_grid(), (2, 0, 2, 1, 0, 2)]
+    for order, found in zip(orders, fc.fit_orders(y, orders, 7, 16)):
+        assert np.isclose(found["sse"], np.sum(fc.residuals(y, found["params"], order, 7)[16:] ** 2))
+        assert np.isclose(found["sse"], fc.fit(y, order, 7, 16)["sse"])
+
+
+def test_short_series_are_fitted_on_many_cores(spark):
+    series = spark.range(400).selectExpr("id % 40 AS k", "id AS t", "5D AS v")
+    assert fc.search_orders(series, "k", "t", "v", 7).select(F.spark_partition_id()).distinct().count() > 4
