@@ -67,3 +67,14 @@ def test_orders_fitted_together_score_as_the_recursion_does():
 def test_short_series_are_fitted_on_many_cores(spark):
     series = spark.range(400).selectExpr("id % 40 AS k", "id AS t", "5D AS v")
     assert fc.search_orders(series, "k", "t", "v", 7).select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_daily_series_are_stored_once_for_all_fits(spark, tmp_out):
+    """Readings are made up for the test: one a day from one device, with a day missing."""
+    days = spark.range(45).where("id <> 20").selectExpr(
+        "'devices' AS topic", "0 AS kafka_partition", "id AS msg_offset", "timestamp_seconds(id * 86400) AS arrival_ts", "'1' AS msg_key",
+        "to_json(named_struct('device_id', 1, 'timestamp', id * 86400, 'temp', 20 + id * 7 % 5)) AS msg_value")
+    days.write.parquet(f"{tmp_out}/in/feed_messages.parquet")
+    found = devices.device_latest_best_run(spark, f"{tmp_out}/in", f"{tmp_out}/out", f"{tmp_out}/log").collect()
+    assert [r.device_id for r in found] == [1]
+    assert spark.read.parquet(f"{tmp_out}/out/series").select("t").distinct().count() == 45
