@@ -81,16 +81,16 @@ def join_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
     return other.join(grouped, list(on or keys), how)
 
 
-def theta_self_join(df: DataFrame, key: str, item: str) -> DataFrame:
-    """Pairs of distinct items sharing a key, each unordered pair once (``a.item < b.item``).
+def theta_self_join(df: DataFrame, key: str, item: str, **totals: Column) -> DataFrame:
+    """Pairs of distinct items sharing a key, each unordered pair once (``item_a < item_b``).
 
-    Items are de-duplicated per key first, so repeated lines do not repeat pairs.
+    A key's items are gathered into one set, so repeated lines do not repeat pairs, and rows are shuffled and sorted only
+    once. ``totals`` are aggregates over all rows of the key, added to each of its pairs.
     """
-    items = df.select(key, item).distinct()
-    a, b = items.alias("a"), items.alias("b")
-    return (a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col(f"a.{item}") < F.col(f"b.{item}")))
-            .select(F.col(f"a.{key}").alias(key), F.col(f"a.{item}").alias(f"{item}_a"),
-                    F.col(f"b.{item}").alias(f"{item}_b")))
+    a, b = f"{item}_a", f"{item}_b"
+    sets = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(item).alias("_items"), *[x.alias(c) for c, x in totals.items()])
+    first = sets.select(key, F.explode("_items").alias(a), "_items", *totals)
+    return first.select(key, a, F.explode(F.filter("_items", lambda x: x > F.col(a))).alias(b), *totals)
 
 
 def left_interval_join(intervals: DataFrame, events: DataFrame, key: str, start: str, end: str,
