@@ -162,6 +162,11 @@ def test_return_model_ranks_as_well_as_order_counts(spark, mid, tmp_out):
     assert area[0] >= area[1] - 0.03, area
 
 
+def test_return_model_reads_order_lines_once(spark, small, tmp_out):
+    found = retail.customer_return_model(spark, small, tmp_out)
+    assert found.inputFiles() and not [f for f in found.inputFiles() if "order_lines" in f]
+
+
 def test_streaks_in_any_grouped_query(spark):
     from tessera.operators.streaks import streaks
 
