@@ -9,7 +9,7 @@ What follows a row is what precedes it in the opposite order: Spark carries a fr
 out one that ends at the last row anew for every row, which takes the square of their number.
 
 :func:`with_outside` adds the totals, :func:`inside` is the window over a stretch, and :func:`previous`,
-:func:`following` and :func:`running_sum` put both together.
+:func:`following`, :func:`neighbours` and :func:`running_sum` put both together.
 """
 
 from __future__ import annotations
@@ -45,23 +45,29 @@ def with_outside(rows: DataFrame, keys: Sequence[str], stretch: Column, before:
     return marked.join(outside, STRETCH)
 
 
-def _neighbour(rows: DataFrame, keys: Sequence[str], stretch: Column, order: Sequence[str], columns: Mapping[str, str], back: bool) -> DataFrame:
-    row = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], *[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
-    side = {"_near": ("max" if back else "min", row)}
-    found = with_outside(rows, keys, stretch, **{"before" if back else "after": side})
-    near = F.coalesce((F.lag if back else F.lead)(row).over(inside(*order)), F.col("_near"))
-    found = found.withColumn("_near", near).withColumns({name: F.col(f"_near.v{i}") for i, name in enumerate(columns.values())})
-    return found.drop("_near", STRETCH)
+def neighbours(rows: DataFrame, keys: Sequence[str], stretch: Column, order: Sequence[str], earlier: Mapping[str, str], later: Mapping[str, str]) -> DataFrame:
+    """Adds values of the key's previous row (``earlier``) and next row (``later``); both map column names to new ones.
+
+    Null where there is no such row.
+    """
+    def row(columns: Mapping[str, str]) -> Column:
+        return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], *[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
+
+    sides = [(columns, name, step) for columns, name, step in ((earlier, "_earlier", F.lag), (later, "_later", F.lead)) if columns]
+    found = with_outside(rows, keys, stretch, {"_earlier": ("max", row(earlier))} if earlier else None, {"_later": ("min", row(later))} if later else None)
+    found = found.withColumns({name: F.coalesce(step(row(columns)).over(inside(*order)), F.col(name)) for columns, name, step in sides})
+    found = found.withColumns({new: F.col(f"{name}.v{i}") for columns, name, _ in sides for i, new in enumerate(columns.values())})
+    return found.drop("_earlier", "_later", STRETCH)
 
 
 def previous(rows: DataFrame, keys: Sequence[str], stretch: Column, order: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Adds values of the key's previous row: ``columns`` maps their names to new ones. Null for a key's first row."""
-    return _neighbour(rows, keys, stretch, order, columns, back=True)
+    return neighbours(rows, keys, stretch, order, columns, {})
 
 
 def following(rows: DataFrame, keys: Sequence[str], stretch: Column, order: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Like :func:`previous`, for the key's next row."""
-    return _neighbour(rows, keys, stretch, order, columns, back=False)
+    return neighbours(rows, keys, stretch, order, {}, columns)
 
 
 def running_sum(rows: DataFrame, keys: Sequence[str], stretch: Column, order: Sequence[str], value: Column, name: str) -> DataFrame:

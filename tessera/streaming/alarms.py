@@ -30,17 +30,30 @@ def level_runs(levels: DataFrame, limit: int) -> DataFrame:
     return marked.groupBy(*DAY, "run", "high").agg(F.min("reading_ts").alias("start_ts"), F.count("*").alias("times"), F.max("level").alias("peak_level")).drop("run")
 
 
-def alarms_of(runs: DataFrame) -> DataFrame:
-    """One row per alarm: device_id, start_ts, end_ts (null while it lasts), high_times and peak_level."""
-    place = ["device_id"], F.trunc("day", "month"), ["start_ts"]
-    runs = st.following(st.previous(runs, *place, {"high": "was_high"}), *place, {"start_ts": "next_ts", "high": "stays_high"})
+def alarms_of(runs: DataFrame, keys: tuple[str, ...] = ("device_id",)) -> DataFrame:
+    """One row per alarm: ``keys``, start_ts, end_ts (null while it lasts), high_times and peak_level."""
+    place = keys, F.trunc("day", "month"), ["start_ts"]
+    runs = st.neighbours(runs, *place, {"high": "was_high"}, {"start_ts": "next_ts", "high": "stays_high"})
     begins = (F.col("high") & ~F.coalesce("was_high", F.lit(False))).cast("int")
     numbered = st.running_sum(runs, *place, begins, "alarm").where("high")
-    return numbered.groupBy("device_id", "alarm").agg(
+    return numbered.groupBy(*keys, "alarm").agg(
         F.min("start_ts").alias("start_ts"), F.max(F.when(~F.col("stays_high"), F.col("next_ts"))).alias("end_ts"),
         F.sum("times").alias("high_times"), F.max("peak_level").alias("peak_level")).drop("alarm")
 
 
+def runs_around(runs: DataFrame, touched: DataFrame) -> DataFrame:
+    """The runs that alarms on the ``touched`` days (device_id, day) can consist of.
+
+    These are, per device, all from the last untouched day with a low level before those days to the first one after them.
+    """
+    span = touched.groupBy("device_id").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    near = runs.join(span, "device_id")
+    calm = near.where("not high").groupBy("device_id").agg(
+        F.max(F.when(F.col("day") < F.col("_first"), F.col("day"))).alias("_from"), F.min(F.when(F.col("day") > F.col("_last"), F.col("day"))).alias("_until"))
+    found = runs.join(span.join(calm, "device_id", "left"), "device_id")
+    return found.where("day >= coalesce(_from, day) and day <= coalesce(_until, day)").drop("_first", "_last", "_from", "_until")
+
+
 def _levels(readings: DataFrame) -> DataFrame:
     return readings.groupBy("device_id", F.to_date("reading_ts").alias("day"), "reading_ts").agg(F.max("c02_level").alias("level")).where("level is not null")
 
@@ -70,22 +83,30 @@ def watch_levels(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str
     def current(before: int) -> DataFrame:
         """Runs of each device and day as the latest of the batches so far has them."""
         runs = spark.read.schema(RUNS).parquet(f"{out}/runs").where(F.col("batch_id") < before)
-        return runs.join(runs.groupBy(*DAY).agg(F.max("batch_id").alias("batch_id")), [*DAY, "batch_id"]).drop("batch_id")
+        latest = F.max("batch_id").over(Window.partitionBy(*DAY))
+        return runs.withColumn("_latest", latest).where("batch_id = _latest").drop("batch_id", "_latest")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _levels(decoded_readings(batch)).write.mode("overwrite").parquet(batch_path(f"{out}/levels", batch_id))
-        levels = spark.read.parquet(f"{out}/levels").where(F.col("batch_id") <= batch_id)
+        levels = spark.read.schema(LEVELS).parquet(f"{out}/levels").where(F.col("batch_id") <= batch_id)
         touched = levels.where(F.col("batch_id") == batch_id).select(*DAY).distinct()
         known = levels.join(touched, DAY, "left_semi").groupBy(*DAY, "reading_ts").agg(F.max("level").alias("level"))
         level_runs(known, limit).write.mode("overwrite").parquet(batch_path(f"{out}/runs", batch_id))
-        old, new = (alarms_of(current(n).join(touched.select("device_id").distinct(), "device_id", "left_semi")) for n in (batch_id, batch_id + 1))
-        changes = new.exceptAll(old).withColumn("change", F.lit("raised")).union(old.exceptAll(new).withColumn("change", F.lit("withdrawn")))
-        changes.write.mode("overwrite").parquet(batch_path(f"{out}/changes", batch_id))
+        # alarms before and after the batch are worked out together; those found in both still hold
+        new = spark.read.schema(RUNS).parquet(f"{out}/runs").where(F.col("batch_id") == batch_id).drop("batch_id")
+        old = runs_around(current(batch_id), touched).join(touched.withColumn("_touched", F.lit(True)), DAY, "left")
+        sides = F.when(F.col("_touched"), F.array(F.lit("withdrawn"))).otherwise(F.array(F.lit("withdrawn"), F.lit("raised")))
+        both = old.withColumn("change", F.explode(sides)).drop("_touched").unionByName(new.withColumn("change", F.lit("raised"))).persist()
+        found = alarms_of(both, ("change", "device_id"))
+        changes = found.groupBy(*[c for c in found.columns if c != "change"]).agg(F.min("change").alias("change"), F.count("*").alias("_sides"))
+        changes.where("_sides = 1").drop("_sides").write.mode("overwrite").parquet(batch_path(f"{out}/changes", batch_id))
+        both.unpersist()
 
     drain_batches(spark, feed.where("topic = 'devices'"), write, checkpoint)
     return alarms_of(current(1 << 62))
 
 
+LEVELS = "device_id bigint, day date, reading_ts timestamp, level bigint, batch_id bigint"
 RUNS = "device_id bigint, day date, high boolean, start_ts timestamp, times bigint, peak_level bigint, batch_id bigint"
 
 _DEVICE_SQL = """(SELECT CAST(json_extract(v, '$.device_id') AS BIGINT) AS device_id, CAST(json_extract(v, '$.timestamp') AS BIGINT) AS s,

@@ -66,6 +66,31 @@ def test_alarms_equal_a_walk_through_all_times(spark):
     assert alarms.co2_alarms(decoded_readings(log.limit(0)), 1400).count() == 0
 
 
+def test_a_batch_works_out_alarms_only_around_its_days(spark):
+    day = lambda d: dt.date(2025, 3, d)
+    runs = spark.createDataFrame([(i, day(d), high) for i in (1, 2) for d, high in enumerate([False, True, False, True, True, True, False, True], 1)],
+                                 "device_id long, day date, high boolean")
+    found = alarms.runs_around(runs, spark.createDataFrame([(1, day(5))], "device_id long, day date"))
+    assert sorted((r.device_id, r.day.day) for r in found.collect()) == [(1, d) for d in range(3, 8)]
+
+
+def test_changes_add_up_to_the_alarms_that_hold(spark, tmp_path):
+    draw = random.Random(2)
+    rows = [_reading(i, draw.randrange(0, 20_000, 60), draw.choice([900, 1400, 1500, 1600]), draw.choice([1, 2])) for i in range(160)]
+    src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
+    for part in (rows[:80], rows[80:110], rows[110:]):
+        _arrive(spark, src, part)
+        found = alarms.watch_levels(spark, feed.file_feed(spark, src), out, ck)
+    columns = ["device_id", "start_ts", "end_ts", "high_times", "peak_level"]
+    told = [(json.loads(r[5])["device_id"], r[3], json.loads(r[5])["c02_level"]) for r in rows]
+    assert sorted(map(tuple, found.select(columns).collect())) == _expected(told, 1400)
+    held = {}
+    for r in spark.read.parquet(f"{out}/changes").collect():
+        key = tuple(r[c] for c in columns)
+        held[key] = held.get(key, 0) + (1 if r.change == "raised" else -1)
+    assert sorted(k for k, n in held.items() if n) == _expected(told, 1400) and set(held.values()) <= {0, 1}
+
+
 def test_links_in_text_gives_no_one_or_many_rows(spark):
     feed.register_links(spark)
     texts = spark.createDataFrame([(1, "nothing http:/x"), (2, None), (3, "see HTTPS://me:pw@A.example:80/x?y"), (4, "http://b.example#z\thttp:// http://b.example\\q")], "i int, t string")
