@@ -1,14 +1,14 @@
 """Per-series seasonal ARIMA: order search, backtest and forecast.
 
-Each series is one group of a ``groupBy(...).applyInPandas`` call, so the
-cluster fits many series in parallel while one task holds one series (its
-length is bounded by the calendar, one value per period). Inside a task the
-model is fitted with NumPy only:
+Series are dealt into groups of a few for ``groupBy(...).applyInPandas``, so the
+cluster fits many groups in parallel while one call holds only the series of its
+group (their length is bounded by the calendar, one value per period). Inside a
+task the models are fitted with NumPy only:
 
 * the series is differenced ``d`` times and seasonally ``D`` times;
 * AR, seasonal AR, MA and seasonal MA coefficients (and a mean when there is no
   differencing) minimise the conditional sum of squares (Box and Jenkins), with
-  a bounded Nelder-Mead search that takes all orders of a series together;
+  a bounded Nelder-Mead search that takes all orders of all series of a group together;
 * every candidate is scored on the same observations, so AICs compare;
 * forecasts run the full difference-and-ARMA recursion forward with future
   shocks at zero; bounds use the psi weights of the model.
@@ -18,15 +18,16 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 BOUND = 0.98
 Z95 = 1.959963984540054
+TOGETHER = 16  # series of a group
 
 
 def order_grid(max_order: int = 1) -> list[tuple[int, int, int, int, int, int]]:
@@ -155,9 +156,14 @@ def _undo_average(e: np.ndarray, coefs: np.ndarray, lag: int) -> None:
 
 
 def fit_orders(y: np.ndarray, orders: Sequence[Sequence[int]], s: int, first: int) -> list[dict]:
-    """Fits every order to one series; scores residuals from index ``first`` on, the same for every order.
+    """Fits every order to one series; see :func:`fit_series`."""
+    return fit_series([y] * len(orders), orders, s, first)
 
-    The searches advance together, so that each NumPy call serves all orders.
+
+def fit_series(values: Sequence[np.ndarray], orders: Sequence[Sequence[int]], s: int, first: int) -> list[dict]:
+    """Fits each of ``orders`` to the series at its place in ``values``; scores residuals from index ``first`` on, whatever the order.
+
+    The searches advance together, so that each NumPy call serves all of them. Series may differ in length.
     """
     p, d, q, P, D, Q = np.array(orders).T
     parts = np.column_stack([p, P, q, Q, d + D == 0]).astype(int)  # as polynomials() takes them
@@ -168,8 +174,13 @@ def fit_orders(y: np.ndarray, orders: Sequence[Sequence[int]], s: int, first: in
     for row, counts in zip(place, parts):
         row[:counts.sum()] = [starts[j] + i for j, c in enumerate(counts) for i in range(c)]
     is_mean = (place == starts[-1] - 1) & (parts[:, 4:] == 1)
-    series = np.array([np.convolve(y, difference_polynomial(a, b, s))[:len(y)] for a, b in zip(d, D)])
-    defined = np.arange(len(y)) >= (p + d + s * (P + D))[:, None]
+    length = np.array([len(y) for y in values])
+    series = np.zeros((len(parts), length.max()))
+    for row, y, a, b in zip(series, values, d, D):
+        row[:len(y)] = np.convolve(y, difference_polynomial(a, b, s))[:len(y)]
+    defined = np.arange(length.max()) >= (p + d + s * (P + D))[:, None]
+    # shocks after the end of a shorter series don't count
+    ended = np.arange(length.max()) >= length[:, None] if length.min() < length.max() else None
 
     def params_of(z: np.ndarray, which: np.ndarray) -> np.ndarray:
         return np.where(is_mean[which], z, BOUND * np.tanh(z))
@@ -188,13 +199,14 @@ def fit_orders(y: np.ndarray, orders: Sequence[Sequence[int]], s: int, first: in
         _undo_average(e, theta, 1)
         for i in range(Theta.shape[1]):
             _undo_average(e, Theta[:, i:i + 1], s)
+        if ended is not None:
+            e[ended[which]] = 0
         return np.einsum("ij,ij->i", e[:, first:], e[:, first:])
 
     every = np.arange(len(parts))
-    z = nelder_mead(sse_of, np.where(is_mean, np.mean(y), 0.0), size)
-    n = len(y) - first
+    z = nelder_mead(sse_of, np.where(is_mean, np.array([np.mean(y) for y in values])[:, None], 0.0), size)
     fits = []
-    for k, params, sse in zip(size, params_of(z, every), sse_of(z, every)):
+    for n, k, params, sse in zip((length - first).tolist(), size, params_of(z, every), sse_of(z, every)):
         sigma2 = float(sse) / n
         aic = n * math.log(sigma2) + 2 * (int(k) + 1) if sigma2 > 0 else float("-inf")
         fits.append({"params": params[:k], "sse": float(sse), "n": n, "sigma2": sigma2, "aic": aic})
@@ -252,9 +264,14 @@ PREDICTION_SCHEMA = ("series string, kind string, step int, t bigint, actual dou
                      "lower double, upper double, order_name string")
 
 
-def _spread(series: DataFrame, key: str) -> DataFrame:
-    """Deals series to all cores. They are few bytes but long work, and Spark would put them into few tasks by their size."""
-    return series.repartition(4 * series.sparkSession.sparkContext.defaultParallelism, key)
+def _dealt(series: DataFrame, key: str) -> GroupedData:
+    """Series in groups of about TOGETHER, or of fewer where some cores would have none.
+
+    Series are few bytes but long work, so Spark would put them into few tasks by their size.
+    """
+    n = series.select(key).distinct().count()
+    groups = max(4 * series.sparkSession.sparkContext.defaultParallelism, n // TOGETHER)
+    return series.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(groups))).repartition(groups, "_group").groupBy("_group")
 
 
 def search_orders(series: DataFrame, key: str, time: str, value: str, period: int,
@@ -270,24 +287,24 @@ def search_orders(series: DataFrame, key: str, time: str, value: str, period: in
     need = min_length or first + 8
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time)
-        name = str(pdf[key].iloc[0])
-        vals = pdf[value].to_numpy(dtype=float)
-        usable = len(vals) >= need and np.all(np.isfinite(vals)) and np.all(vals > 0)
-        fits = fit_orders(np.log10(vals), orders, period, first) if usable else [None] * len(orders)
+        every = [(str(g[key].iloc[0]), g[value].to_numpy(dtype=float)) for _, g in pdf.sort_values(time).groupby(key, dropna=False)]
+        usable = [len(vals) >= need and np.all(np.isfinite(vals)) and np.all(vals > 0) for _, vals in every]
+        logs = [np.log10(vals) for (_, vals), ok in zip(every, usable) if ok]
+        fits = iter(fit_series([y for y in logs for _ in orders], orders * len(logs), period, first) if logs else [])
         rows = []
-        for o, r in zip(orders, fits):
+        for ((name, vals), ok), o in itertools.product(zip(every, usable), orders):
             row = {"series": name, "p": o[0], "d": o[1], "q": o[2], "sp": o[3], "sd": o[4], "sq": o[5], "period": period}
-            if r is None:
-                rows.append({**row, "ok": False, "aic": None, "sse": None, "n_obs": int(len(vals)), "params": [],
-                             "error": "series too short or not positive"})
-            else:
+            if ok:
+                r = next(fits)
                 rows.append({**row, "ok": bool(np.isfinite(r["aic"])), "aic": float(r["aic"]), "sse": r["sse"],
                              "n_obs": r["n"], "params": [float(x) for x in r["params"]], "error": None})
+            else:
+                rows.append({**row, "ok": False, "aic": None, "sse": None, "n_obs": int(len(vals)), "params": [],
+                             "error": "series too short or not positive"})
         return pd.DataFrame(rows)
 
     keyed = series.select(F.col(key).cast("string").alias(key), time, value)
-    return _spread(keyed, key).groupBy(key).applyInPandas(run, SEARCH_SCHEMA)
+    return _dealt(keyed, key).applyInPandas(run, SEARCH_SCHEMA)
 
 
 def best_orders(candidates: DataFrame) -> DataFrame:
@@ -306,32 +323,30 @@ def backtest_and_forecast(series: DataFrame, orders: DataFrame, key: str, time:
     keyed = series.select(F.col(key).cast("string").alias("series"), F.col(time).alias("_t"), F.col(value).alias("_v"))
     joined = keyed.join(orders.select("series", "p", "d", "q", "sp", "sd", "sq", "period"), "series")
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t")
-        o = tuple(int(pdf[c].iloc[0]) for c in ["p", "d", "q", "sp", "sd", "sq"])
-        s = int(pdf["period"].iloc[0])
+    def predicted(name: str, pdf: pd.DataFrame, o: tuple, s: int, y: np.ndarray, tested: dict | None, final: dict) -> Iterator[dict]:
         t = pdf["_t"].to_numpy(dtype=np.int64)
-        y = np.log10(pdf["_v"].to_numpy(dtype=float))
-        first = 2 * s + 2
+        for kind, r, known, ahead in (("backtest", tested, len(y) - holdout, holdout), ("forecast", final, len(y), steps)):
+            if r is None:
+                continue
+            pred, se = forecast(y[:known], r["params"], o, s, ahead, r["sigma2"])
+            for h in range(ahead):
+                yield {"series": name, "kind": kind, "step": h + 1, "t": int(t[known + h] if kind == "backtest" else t[-1] + h + 1),
+                       "actual": float(10 ** y[known + h]) if kind == "backtest" else None, "predicted": float(10 ** pred[h]),
+                       "lower": float(10 ** (pred[h] - Z95 * se[h])), "upper": float(10 ** (pred[h] + Z95 * se[h])),
+                       "order_name": order_name(o, s)}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        name = order_name(o, s)
-        series_name = str(pdf["series"].iloc[0])
-        if len(y) - holdout > first + 2:
-            train = y[:-holdout]
-            r = fit(train, o, s, first)
-            pred, se = forecast(train, r["params"], o, s, holdout, r["sigma2"])
-            for h in range(holdout):
-                rows.append({"series": series_name, "kind": "backtest", "step": h + 1, "t": int(t[len(train) + h]),
-                             "actual": float(10 ** y[len(train) + h]), "predicted": float(10 ** pred[h]),
-                             "lower": float(10 ** (pred[h] - Z95 * se[h])), "upper": float(10 ** (pred[h] + Z95 * se[h])),
-                             "order_name": name})
-        r = fit(y, o, s, first)
-        pred, se = forecast(y, r["params"], o, s, steps, r["sigma2"])
-        for h in range(steps):
-            rows.append({"series": series_name, "kind": "forecast", "step": h + 1, "t": int(t[-1] + h + 1),
-                         "actual": None, "predicted": float(10 ** pred[h]),
-                         "lower": float(10 ** (pred[h] - Z95 * se[h])), "upper": float(10 ** (pred[h] + Z95 * se[h])),
-                         "order_name": name})
+        for s, alike in pdf.sort_values("_t").groupby("period"):
+            s, first = int(s), 2 * int(s) + 2
+            every = [(str(name), g, tuple(int(g[c].iloc[0]) for c in ["p", "d", "q", "sp", "sd", "sq"]), s, np.log10(g["_v"].to_numpy(dtype=float)))
+                     for name, g in alike.groupby("series")]
+            long = [len(y) - holdout > first + 2 for *_, y in every]
+            tests = [(y[:len(y) - holdout], o) for (_, _, o, _, y), ok in zip(every, long) if ok]
+            fits = fit_series(*zip(*tests, *[(y, o) for _, _, o, _, y in every]), s, first)
+            tested = iter(fits[:len(tests)])
+            for one, ok, final in zip(every, long, fits[len(tests):]):
+                rows += predicted(*one, next(tested) if ok else None, final)
         return pd.DataFrame(rows, columns=[f.split(" ")[0] for f in PREDICTION_SCHEMA.split(", ")])
 
-    return _spread(joined, "series").groupBy("series").applyInPandas(run, PREDICTION_SCHEMA)
+    return _dealt(joined, "series").applyInPandas(run, PREDICTION_SCHEMA)

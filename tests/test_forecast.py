@@ -78,3 +78,24 @@ def test_daily_series_are_stored_once_for_all_fits(spark, tmp_out):
     found = devices.device_latest_best_run(spark, f"{tmp_out}/in", f"{tmp_out}/out", f"{tmp_out}/log").collect()
     assert [r.device_id for r in found] == [1]
     assert spark.read.parquet(f"{tmp_out}/out/series").select("t").distinct().count() == 45
+
+
+def test_series_fitted_together_get_the_fits_they_get_alone():
+    rng = np.random.default_rng(8)
+    series = [1.3 + np.cumsum(rng.normal(0, 0.02, n)) for n in (60, 90, 75)]
+    orders = [(1, 0, 1, 0, 1, 1), (0, 1, 1, 0, 0, 1), (1, 0, 0, 1, 0, 0)]
+    for y, order, found in zip(series, orders, fc.fit_series(series, orders, 7, 16)):
+        alone = fc.fit(y, order, 7, 16)
+        assert found["n"] == alone["n"] and np.isclose(found["sse"], alone["sse"]) and np.allclose(found["params"], alone["params"], atol=1e-4)
+
+
+def test_few_calls_serve_many_series(spark):
+    """Calls that hold several series are what keeps the time for thousands of them low."""
+    n = 40 * spark.sparkContext.defaultParallelism * fc.TOGETHER // 8
+    sizes = fc._dealt(spark.range(n).select(F.col("id").cast("string").alias("k")), "k").count().toPandas()["count"]
+    assert sizes.sum() == n and sizes.mean() > fc.TOGETHER / 2
+
+
+def test_device_messages_are_read_once_for_the_daily_series(spark, small):
+    plan = devices.forecast_series(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
