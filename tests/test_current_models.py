@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.ml import PipelineModel
+
 from tessera.operators import aggregates as agg
 from tessera.operators import features as feat
 from tessera.operators import profiling as prof
@@ -51,3 +53,30 @@ def test_box_stats_of_null_group_and_of_all_rows(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("a", None)], "k string, x double")
     assert {r.k: (r.n, r["median"]) for r in prof.box_stats(df, ["k"], "x").collect()} == {None: (2, 2.0), "a": (1, 2.0)}
     assert [(r.n, r["median"], r.outliers) for r in prof.box_stats(df, [], "x").collect()] == [(3, 2.0, 0)]
+
+
+def test_language_model_trains_on_counts_in_no_more_tasks_than_cores(spark, tmp_out, monkeypatch):
+    """Texts are made up for the test."""
+    rows = [(i, f"{'the cat' if i % 2 else 'le chat'} {i % 7}", "en" if i % 2 else "fr", "web") for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(40).write.parquet(f"{tmp_out}/in/documents.parquet")
+    seen = []
+
+    class Watched(documents.Pipeline):
+        def fit(self, dataset, params=None):
+            seen.append((dataset.columns, dataset.rdd.getNumPartitions()))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(documents, "Pipeline", Watched)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        scores = {r.doc_id: r for r in documents.document_language_scores(spark, f"{tmp_out}/in", out=f"{tmp_out}/out").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(scores) == 200 and all((r.p_en > r.p_fr) == (i % 2 == 1) for i, r in scores.items())
+    columns, tasks = seen[0]
+    assert "tokens" not in columns and tasks <= spark.sparkContext.defaultParallelism
+
+    saved = PipelineModel.load(f"{tmp_out}/out/model")
+    given = spark.createDataFrame([("en", ["the", "cat", "1"])], "lang string, tokens array<string>")
+    assert abs(max(saved.transform(given).first()["probability"]) - scores[1].p_en) < 1e-9
